@@ -1,0 +1,29 @@
+"""The whole vault as unevaluated DataFrames, as it stands after one load into empty tables.
+
+Reports that only read the vault use these frames when no stored vault exists; Catalyst
+then plans staging-to-report as one query and prunes everything the report does not need.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from vaultline.functions.keys import stamp_audit_columns
+from vaultline.operators import vault
+from vaultline.specs import (DESCRIPTIVE_SATELLITES, HUBS, LINKS, Run)
+
+
+def lazy_vault(staging: dict[str, DataFrame], run: Run) -> dict[str, DataFrame]:
+    frames: dict[str, DataFrame] = {}
+    for hub in HUBS:
+        frames[hub.table] = stamp_audit_columns(vault.hub_rows(staging[hub.source], hub), run)
+    for link in LINKS:
+        frames[link.table] = stamp_audit_columns(
+            vault.link_rows(staging[link.source], frames, link), run)
+    for sat in DESCRIPTIVE_SATELLITES:
+        frames[sat.table] = stamp_audit_columns(vault.satellite_rows(staging[sat.source], sat), run)
+    frames["s_admins"] = stamp_audit_columns(
+        vault.admin_satellite_rows(frames["l_admins"], frames["h_groups"]), run)
+    frames["s_auth_history"] = stamp_audit_columns(
+        vault.auth_history_rows(staging["group_log"], frames["h_users"], frames["h_groups"]), run)
+    return frames
