@@ -273,7 +273,7 @@ def time_to_first_message(spark: SparkSession, data_dir: str) -> DataFrame:
               .where(F.col("message_ts") >= F.col("first_add"))
               .groupBy("group_id", "user_id", "first_add")
               .agg(F.min("message_ts").alias("first_message")))
-    hours = F.expr("timestampdiff(MICROSECOND, first_add, first_message)") / F.lit(3.6e9)
+    hours = F.timestamp_diff("MICROSECOND", "first_add", "first_message") / F.lit(3.6e9)
     delays = firsts.select("group_id", "user_id", hours.alias("hours"))
     return (first_add.join(delays, ["group_id", "user_id"], "left")
             .groupBy("group_id")
