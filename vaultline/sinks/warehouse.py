@@ -104,6 +104,13 @@ class Warehouse:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(self.path(table)))
 
+    def batch_rows(self, table: str, ddl: str, batch: str) -> DataFrame:
+        """Rows of one batch of a batch table (empty if none)."""
+        df = self._read(table, f"{ddl}, batch STRING")
+        if df is None:
+            return self.spark.createDataFrame([], ddl)
+        return df.where(F.col("batch") == batch).drop("batch")
+
     def batches(self, table: str) -> DataFrame:
         df = self._read(table, "batch STRING")
         if df is None:
