@@ -212,15 +212,15 @@ FROM (SELECT file, line_no, line AS raw_line, regexp_full_match(line, '(?:{field
               AND NOT regexp_full_match(line, '\\s*')) t) f)"""
 
 
-def _stage_sql(name: str) -> str:
+def stage_sql(name: str) -> str:
     spec = STAGING[name]
     return f"SELECT {', '.join(spec.columns)} FROM {parsed_lines_sql(spec)} p WHERE reason IS NULL"
 
 
-STAGE_USERS_SQL = _stage_sql("users")
-STAGE_GROUPS_SQL = _stage_sql("groups")
-STAGE_DIALOGS_SQL = _stage_sql("dialogs")
-STAGE_GROUP_LOG_SQL = _stage_sql("group_log")
+STAGE_USERS_SQL = stage_sql("users")
+STAGE_GROUPS_SQL = stage_sql("groups")
+STAGE_DIALOGS_SQL = stage_sql("dialogs")
+STAGE_GROUP_LOG_SQL = stage_sql("group_log")
 
 CAPTURE_REJECTS_SQL = "\nUNION ALL\n".join(
     f"SELECT file, line_no, raw_line, reason FROM {parsed_lines_sql(s)} p WHERE reason IS NOT NULL"

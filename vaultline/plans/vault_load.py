@@ -112,9 +112,15 @@ def write_unresolved(staging: dict[str, DataFrame], wh: Warehouse, run: Run, lin
                    f"{run.tag}-{'-'.join(s.table for s in links)}")
 
 
+def count_rows(frames, name: str = "rows") -> DataFrame:
+    """(table, <name>) for (table name, DataFrame) pairs, as one union of global counts."""
+    return audits.union_all(df.agg(F.count(F.lit(1)).alias(name)).select(F.lit(t).alias("table"), name)
+                            for t, df in frames)
+
+
 def table_counts(spark: SparkSession, wh: Warehouse, tables, name: str = "rows") -> DataFrame:
     """(table, rows) for the given vault tables, as they stand now."""
-    return spark.createDataFrame([(t, wh.vault_rows(t)) for t in tables], f"table STRING, {name} BIGINT")
+    return count_rows([(t, wh.vault(t)) for t in tables], name)
 
 
 # ---------------------------------------------------------------- jobs over a new warehouse
@@ -358,7 +364,7 @@ UNRESOLVED_LINK_ROWS_SQL = "\nUNION ALL\n".join([
     _unresolved_sql("l_user_group_activity", "group_log", "group_id", "user_id", "chat_groups", "chat_users"),
 ])
 
-_TABLE_SQL = {
+TABLE_SQL = {
     "h_users": LOAD_HUB_USERS_SQL, "h_groups": LOAD_HUB_GROUPS_SQL, "h_dialogs": LOAD_HUB_DIALOGS_SQL,
     "l_admins": LOAD_LINK_ADMINS_SQL, "l_groups_dialogs": LOAD_LINK_GROUPS_DIALOGS_SQL,
     "l_user_message": LOAD_LINK_USER_MESSAGE_SQL, "l_user_group_activity": LOAD_LINK_USER_GROUP_ACTIVITY_SQL,
@@ -369,9 +375,9 @@ _TABLE_SQL = {
 }
 
 BUILD_CORE_VAULT_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{t}' AS \"table\", count(*) AS rows FROM ({_TABLE_SQL[t]})" for t in CORE_VAULT_TABLES)
+    f"SELECT '{t}' AS \"table\", count(*) AS rows FROM ({TABLE_SQL[t]})" for t in CORE_VAULT_TABLES)
 BUILD_ACTIVITY_VAULT_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{t}' AS \"table\", count(*) AS rows FROM ({_TABLE_SQL[t]})" for t in ACTIVITY_STEPS)
+    f"SELECT '{t}' AS \"table\", count(*) AS rows FROM ({TABLE_SQL[t]})" for t in ACTIVITY_STEPS)
 
 
 def _integrity_names() -> list[str]:

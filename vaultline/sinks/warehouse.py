@@ -111,6 +111,20 @@ class Warehouse:
             return self.spark.createDataFrame([], ddl)
         return df.where(F.col("batch") == batch).drop("batch")
 
+    # ------------------------------------------------------------ progress of a run
+
+    def mark_done(self, run_tag: str, step: str) -> None:
+        """Record that ``step`` of run ``run_tag`` has completed."""
+        marker = self.spark.createDataFrame([(step,)], "step STRING")
+        marker.write.mode("overwrite").parquet(f"{self.root}/_progress/run={run_tag}/step={step}")
+
+    def done_steps(self, run_tag: str) -> set[str]:
+        """Steps of run ``run_tag`` recorded as completed (a handful of names)."""
+        df = self._read(f"_progress/run={run_tag}", "step STRING")
+        if df is None:
+            return set()
+        return {r.step for r in df.select("step").distinct().collect()}
+
     def batches(self, table: str) -> DataFrame:
         df = self._read(table, "batch STRING")
         if df is None:
