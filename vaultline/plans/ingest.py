@@ -243,7 +243,7 @@ FROM {parsed_lines_sql(spec)} p"""
     for name, spec in STAGING.items())
 
 
-def _file_counts_sql(entities: Sequence[str]) -> str:
+def file_counts_sql(entities: Sequence[str]) -> str:
     parsed = "\nUNION ALL\n".join(f"SELECT file, reason FROM {parsed_lines_sql(STAGING[e])} p" for e in entities)
     ents = ", ".join(f"'{e}'" for e in entities)
     return f"""
@@ -255,5 +255,5 @@ SELECT file, target, coalesce(loaded, 0) AS loaded, coalesce(rejected, 0) AS rej
 FROM files LEFT JOIN c USING (file)"""
 
 
-LOAD_SOCIAL_STAGING_SQL = _file_counts_sql(("users", "groups", "dialogs"))
-LOAD_GROUP_LOG_STAGING_SQL = ("SELECT file, loaded, rejected FROM (" + _file_counts_sql(("group_log",)) + ") s")
+LOAD_SOCIAL_STAGING_SQL = file_counts_sql(("users", "groups", "dialogs"))
+LOAD_GROUP_LOG_STAGING_SQL = ("SELECT file, loaded, rejected FROM (" + file_counts_sql(("group_log",)) + ") s")

@@ -111,6 +111,13 @@ class Warehouse:
             return self.spark.createDataFrame([], ddl)
         return df.where(F.col("batch") == batch).drop("batch")
 
+    def batch_rows_before(self, table: str, ddl: str, batch: str) -> DataFrame:
+        """Rows of all batches ordered before ``batch`` (batch names sort in arrival order)."""
+        df = self._read(table, f"{ddl}, batch STRING")
+        if df is None:
+            return self.spark.createDataFrame([], ddl)
+        return df.where(F.col("batch") < batch).drop("batch")
+
     # ------------------------------------------------------------ progress of a run
 
     def mark_done(self, run_tag: str, step: str) -> None:
