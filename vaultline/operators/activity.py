@@ -35,16 +35,20 @@ def membership_events(group_log: DataFrame) -> DataFrame:
             .select("group_id", "user_id", "datetime", (event == LEAVE_EVENT).alias("is_leave")))
 
 
-def current_members(group_log: DataFrame) -> DataFrame:
-    """Members per group: pairs whose latest event is a join; at equal times a leave wins.
+def member_pairs(group_log: DataFrame) -> DataFrame:
+    """(group_id, user_id) pairs whose latest event is a join; at equal times a leave wins.
 
     Events without a time cannot be placed and are ignored.
     """
     latest = (membership_events(group_log).where(F.col("datetime").isNotNull())
               .groupBy("group_id", "user_id")
               .agg(F.max(F.struct("datetime", "is_leave")).alias("last")))
-    return (latest.where(~F.col("last.is_leave"))
-            .groupBy("group_id").agg(F.count(F.lit(1)).alias("members")))
+    return latest.where(~F.col("last.is_leave")).select("group_id", "user_id")
+
+
+def current_members(group_log: DataFrame) -> DataFrame:
+    """Member count per group at the end of the log."""
+    return member_pairs(group_log).groupBy("group_id").agg(F.count(F.lit(1)).alias("members"))
 
 
 def membership_spells(group_log: DataFrame) -> DataFrame:
