@@ -17,6 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultline.plans.steps import run_concurrently
 from vaultline.sinks.warehouse import Warehouse, fresh_location
 from vaultline.sources import csv_lines, landing
 from vaultline.sources.extracts import read_extract, read_landing_lines
@@ -33,13 +34,17 @@ def load_landing(lines: DataFrame, wh: Warehouse, entities: Sequence[str], batch
     Accepted rows keep their source file and line number beside the staging columns.
     """
     mine = lines.where(landing.entity_of().isin(*entities))
-    wh.write_batch("landing_preview", landing.preview(mine), batch)
-    for name in entities:
+
+    def load(name: str) -> None:
         spec = STAGING[name]
         parsed = csv_lines.parse_lines(mine, spec).persist(StorageLevel.MEMORY_AND_DISK)
         wh.write_batch(name, parsed.where(F.col("reason").isNull()).select(*spec.columns, "file", "line_no"), batch)
         wh.write_batch(f"{name}_rej", csv_lines.rejected_rows(parsed), batch)
         parsed.unpersist()
+
+    tasks = {name: (lambda name=name: load(name)) for name in entities}
+    tasks["landing_preview"] = lambda: wh.write_batch("landing_preview", landing.preview(mine), batch)
+    run_concurrently(tasks)
     return file_results(mine, wh, entities, batch)
 
 
@@ -116,8 +121,9 @@ def capture_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landing line that fails to load, with the first reason; written to <entity>_rej."""
     lines = read_landing_lines(spark, data_dir)
     wh = Warehouse(spark, fresh_location(spark, "rejects"))
-    for name, spec in STAGING.items():
-        wh.write_batch(f"{name}_rej", csv_lines.rejected_rows(csv_lines.parse_lines(lines, spec)), INGEST_RUN_TAG)
+    run_concurrently({name: (lambda name=name, spec=spec: wh.write_batch(
+        f"{name}_rej", csv_lines.rejected_rows(csv_lines.parse_lines(lines, spec)), INGEST_RUN_TAG))
+        for name, spec in STAGING.items()})
     return reduce(DataFrame.unionByName, (wh.batch_table(f"{name}_rej", REJECT_DDL) for name in STAGING))
 
 

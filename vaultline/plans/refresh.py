@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vaultline.plans import vault_load
 from vaultline.plans.ingest import stage_sql, load_landing, parsed_lines_sql, staging_view
+from vaultline.plans.steps import run_concurrently, waves_for
 from vaultline.plans.vault_load import TABLE_SQL
 from vaultline.sinks.warehouse import Warehouse, fresh_location
 from vaultline.sources.extracts import read_landing_lines
@@ -40,21 +41,34 @@ def refresh(spark: SparkSession, extracts_dir: str, lines: DataFrame, wh: Wareho
     Staging and reject tables report this run's batch; vault tables the rows they hold.
     """
     done = wh.done_steps(run.tag)
+
+    def finished(step: str) -> None:
+        wh.mark_done(run.tag, step)
+
+    def waves():
+        yield ("staging",)
+        yield from waves_for(VAULT_STEPS)
+        yield ("unresolved",)
+
     staging = None
-    for step in STEPS:
-        if step not in done:
+    for wave in waves():
+        todo = [s for s in wave if s not in done]
+        if todo and todo != ["staging"]:
+            # Staging is complete once its step is; read it once for all vault steps.
+            staging = staging or staging_view(spark, extracts_dir, wh)
+        tasks = {}
+        for step in todo:
             if step == "staging":
-                load_landing(lines, wh, tuple(STAGING), run.tag)
+                tasks[step] = lambda: load_landing(lines, wh, tuple(STAGING), run.tag)
+            elif step == "unresolved":
+                tasks[step] = lambda st=staging: vault_load.write_unresolved(
+                    st, wh, run, CORE_LINKS + (L_USER_GROUP_ACTIVITY,))
             else:
-                # Staging is complete once its step is; read it once for all vault steps.
-                staging = staging or staging_view(spark, extracts_dir, wh)
-                if step == "unresolved":
-                    vault_load.write_unresolved(staging, wh, run, CORE_LINKS + (L_USER_GROUP_ACTIVITY,))
-                else:
-                    vault_load.load_step(staging, wh, step, run)
-            wh.mark_done(run.tag, step)
+                tasks[step] = lambda st=staging, step=step: vault_load.load_step(st, wh, step, run)
+        run_concurrently(tasks, on_done=finished)
         if after_step is not None:
-            after_step(step)
+            for step in wave:
+                after_step(step)
     return refresh_counts(spark, wh, run)
 
 
@@ -107,15 +121,11 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vault loaded from the extracts, then again after the landing batch: rows after each run."""
     wh = Warehouse(spark, fresh_location(spark, "incremental"))
     first_run, second_run = Run(datetime(2025, 1, 2), "s3"), Run(datetime(2025, 1, 3), "s3")
-    staging = staging_view(spark, data_dir, wh)
-    for step in VAULT_STEPS:
-        vault_load.load_step(staging, wh, step, first_run)
+    vault_load.load_tables(staging_view(spark, data_dir, wh), wh, VAULT_STEPS, first_run)
     after_first = {r["table"]: r["rows"] for r in
                    vault_load.count_rows([(t, wh.vault(t)) for t in INCREMENTAL_TABLES]).collect()}
     load_landing(read_landing_lines(spark, data_dir), wh, tuple(STAGING), second_run.tag)
-    staging = staging_view(spark, data_dir, wh)
-    for step in VAULT_STEPS:
-        vault_load.load_step(staging, wh, step, second_run)
+    vault_load.load_tables(staging_view(spark, data_dir, wh), wh, VAULT_STEPS, second_run)
     after_second = vault_load.count_rows([(t, wh.vault(t)) for t in INCREMENTAL_TABLES], "rows_after_second")
     first = spark.createDataFrame(list(after_first.items()), "table STRING, rows_after_first BIGINT")
     return first.join(after_second, "table").select("table", "rows_after_first", "rows_after_second")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from vaultline.operators import audits, vault
 from vaultline.plans.sql import hk, link_hk
+from vaultline.plans.steps import run_concurrently, waves_for
 from vaultline.sinks.warehouse import Warehouse, fresh_location
 from vaultline.sources.extracts import read_extracts
 from vaultline.specs import (CORE_LINKS, CORE_VAULT_TABLES, DESCRIPTIVE_SATELLITES, H_DIALOGS, H_GROUPS,
@@ -91,18 +92,22 @@ def load_step(staging: dict[str, DataFrame], wh: Warehouse, table: str, run: Run
         raise ValueError(f"not a vault table: {table}")
 
 
+def load_tables(staging: dict[str, DataFrame], wh: Warehouse, tables, run: Run) -> None:
+    """Load the given vault tables wave by wave; the tables of one wave load concurrently."""
+    for wave in waves_for(tables):
+        run_concurrently({t: (lambda t=t: load_step(staging, wh, t, run)) for t in wave})
+
+
 def load_core_vault(staging: dict[str, DataFrame], wh: Warehouse, run: Run) -> None:
     """Three hubs, three links and six descriptive satellites; unresolved link rows are stored
     in ``unresolved_link_rows`` instead of failing the load."""
-    for table in CORE_STEPS:
-        load_step(staging, wh, table, run)
+    load_tables(staging, wh, CORE_STEPS, run)
     write_unresolved(staging, wh, run, CORE_LINKS)
 
 
 def load_activity_vault(staging: dict[str, DataFrame], wh: Warehouse, run: Run) -> None:
     """The user-group activity link and the membership history satellite."""
-    for table in ACTIVITY_STEPS:
-        load_step(staging, wh, table, run)
+    load_tables(staging, wh, ACTIVITY_STEPS, run)
     write_unresolved(staging, wh, run, (L_USER_GROUP_ACTIVITY,))
 
 
@@ -131,8 +136,7 @@ def _fresh(spark: SparkSession, data_dir: str, name: str) -> tuple[dict[str, Dat
 
 def _load_tables(spark: SparkSession, data_dir: str, name: str, steps, result: str) -> DataFrame:
     staging, wh = _fresh(spark, data_dir, name)
-    for table in steps:
-        load_step(staging, wh, table, DEFAULT_RUN)
+    load_tables(staging, wh, steps, DEFAULT_RUN)
     return wh.vault(result)
 
 
@@ -229,8 +233,7 @@ def build_core_vault(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_activity_vault(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the user and group hubs, then the activity link and history satellite; rows per table."""
     staging, wh = _fresh(spark, data_dir, "activity_vault")
-    load_hub(staging, wh, H_USERS, DEFAULT_RUN)
-    load_hub(staging, wh, H_GROUPS, DEFAULT_RUN)
+    load_tables(staging, wh, ("h_users", "h_groups"), DEFAULT_RUN)
     load_activity_vault(staging, wh, DEFAULT_RUN)
     return table_counts(spark, wh, ("l_user_group_activity", "s_auth_history"))
 
