@@ -25,6 +25,7 @@ CASES = [
     (vl.build_core_vault, vl.BUILD_CORE_VAULT_SQL),
     (vl.build_activity_vault, vl.BUILD_ACTIVITY_VAULT_SQL),
     (vl.audit_vault_integrity, vl.AUDIT_VAULT_INTEGRITY_SQL),
+    (vl.group_conversion_from_vault, vl.GROUP_CONVERSION_FROM_VAULT_SQL),
 ]
 
 
@@ -33,3 +34,10 @@ CASES = [
 def test_load_matches_sql(spark, job, sql, folder):
     data_dir = os.path.join(data_root(), folder)
     assert_same_rows(job(spark, data_dir), sql, data_dir)
+
+
+def test_vault_report_equals_natural_key_report_on_clean_deliveries(spark, sf001):
+    from vaultline.plans import conversion_reports
+    vault_rows = sorted(tuple(r) for r in vl.group_conversion_from_vault(spark, sf001).collect())
+    natural = sorted(tuple(r) for r in conversion_reports.group_conversion(spark, sf001).collect())
+    assert vault_rows == natural

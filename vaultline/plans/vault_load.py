@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.operators import audits, vault
+from vaultline.operators import conversion as conv
 from vaultline.plans.sql import hk, link_hk
 from vaultline.plans.steps import run_concurrently, waves_for
 from vaultline.sinks.warehouse import Warehouse, fresh_location
@@ -396,3 +397,36 @@ def _integrity_names() -> list[str]:
 
 AUDIT_VAULT_INTEGRITY_SQL = ("SELECT check_name, 0::BIGINT AS violations FROM (VALUES "
                              + ", ".join(f"('{n}')" for n in _integrity_names()) + ") v(check_name)")
+
+
+# ---------------------------------------------------------------- the business report from a stored vault
+
+def conversion_over_vault(wh: Warehouse) -> DataFrame:
+    """Group conversion read from stored vault tables: group hub, group-message link and sender
+    link give the writers; activity link and history satellite give the added users."""
+    writers = conv.writers_from_vault(wh.vault("h_groups"), wh.vault("l_groups_dialogs"), wh.vault("l_user_message"))
+    added = conv.added_from_vault(wh.vault("h_groups"), wh.vault("l_user_group_activity"), wh.vault("s_auth_history"))
+    return conv.group_conversion(writers, added)
+
+
+def group_conversion_from_vault(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the whole vault into a new warehouse, then report group conversion by traversing it."""
+    staging, wh = _fresh(spark, data_dir, "vault_report")
+    load_tables(staging, wh, VAULT_TABLES, DEFAULT_RUN)
+    return conversion_over_vault(wh)
+
+
+GROUP_CONVERSION_FROM_VAULT_SQL = f"""
+WITH lgd AS ({LOAD_LINK_GROUPS_DIALOGS_SQL}),
+lum AS ({LOAD_LINK_USER_MESSAGE_SQL}),
+luga AS ({LOAD_LINK_USER_GROUP_ACTIVITY_SQL}),
+sah AS ({LOAD_SAT_AUTH_HISTORY_SQL}),
+w AS (SELECT lgd.hk_group_id, count(DISTINCT lum.hk_user_id) AS writers
+      FROM lgd JOIN lum ON lgd.hk_message_id = lum.hk_message_id GROUP BY 1),
+a AS (SELECT luga.hk_group_id, count(DISTINCT luga.hk_user_id) AS added
+      FROM luga JOIN sah ON luga.hk_l_user_group_activity = sah.hk_l_user_group_activity
+      WHERE sah.event = 'add' GROUP BY 1)
+SELECT hk_group_id, writers AS cnt_users_in_group_with_messages, added AS cnt_added_users,
+       writers / added AS group_conversion
+FROM w JOIN a USING (hk_group_id) ORDER BY group_conversion DESC
+"""
