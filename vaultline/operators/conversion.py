@@ -80,21 +80,27 @@ def known_ids(staging: DataFrame, column: str = "id") -> DataFrame:
     return staging.where(F.col(column).isNotNull()).select(F.col(column).alias("id")).distinct()
 
 
+def id_keys(staging: DataFrame, column: str = "id") -> DataFrame:
+    """Non-null ids of an extract, named ``id``, repeats kept: the build side of an existence
+    check (a semi join), which ignores repeats, so no shuffle is spent removing them."""
+    return staging.where(F.col(column).isNotNull()).select(F.col(column).alias("id"))
+
+
 def known_writer_pairs(dialogs: DataFrame, users: DataFrame, groups: DataFrame) -> DataFrame:
     """Distinct (group_id, user_id): a known user sent a message in a known group."""
     pairs = (dialogs.where(F.col("message_type").isNotNull() & F.col("message_from").isNotNull())
              .select(F.col("message_type").alias("group_id"), F.col("message_from").alias("user_id"))
              .distinct())
-    return (pairs.join(known_ids(users).withColumnRenamed("id", "user_id"), "user_id", "left_semi")
-            .join(known_ids(groups).withColumnRenamed("id", "group_id"), "group_id", "left_semi"))
+    return (pairs.join(id_keys(users).withColumnRenamed("id", "user_id"), "user_id", "left_semi")
+            .join(id_keys(groups).withColumnRenamed("id", "group_id"), "group_id", "left_semi"))
 
 
 def known_added_pairs(group_log: DataFrame, users: DataFrame, groups: DataFrame) -> DataFrame:
     """Distinct (group_id, user_id): a known user has an exact 'add' event in a known group."""
     pairs = (group_log.where((F.col("event") == ADD_EVENT) & F.col("user_id").isNotNull())
              .select("group_id", "user_id").distinct())
-    return (pairs.join(known_ids(users).withColumnRenamed("id", "user_id"), "user_id", "left_semi")
-            .join(known_ids(groups).withColumnRenamed("id", "group_id"), "group_id", "left_semi"))
+    return (pairs.join(id_keys(users).withColumnRenamed("id", "user_id"), "user_id", "left_semi")
+            .join(id_keys(groups).withColumnRenamed("id", "group_id"), "group_id", "left_semi"))
 
 
 def count_per_group(pairs: DataFrame, name: str) -> DataFrame:

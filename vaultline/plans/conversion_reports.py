@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from vaultline.operators import conversion as conv
 from vaultline.plans.sql import hk
-from vaultline.operators.vault import hub_rows
+from vaultline.functions.keys import hash_key
 from vaultline.sources.extracts import read_extracts
-from vaultline.specs import H_GROUPS, Run
+from vaultline.specs import Run
 
 REPORT_RUN = Run(datetime(2025, 1, 2), "s3")
 
@@ -38,15 +38,18 @@ a AS (SELECT group_id, count(*) AS added FROM added_pairs GROUP BY 1)"""
 def _writers_and_added(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Per group key: distinct known writers, and distinct known added users with the group's
     registration time. Counted per staging row, so a re-delivered message that changes its
-    group or sender is never paired across rows."""
+    group or sender is never paired across rows. Group keys are hashed from the few result
+    rows, not from the extract."""
     s = read_extracts(spark, data_dir)
-    hub = hub_rows(s["groups"], H_GROUPS).select("group_id", "hk_group_id", "registration_dt")
     writers = (conv.count_per_group(conv.known_writer_pairs(s["dialogs"], s["users"], s["groups"]),
                                     "cnt_users_in_group_with_messages")
-               .join(hub, "group_id").select("hk_group_id", "cnt_users_in_group_with_messages"))
+               .select(hash_key("group_id").alias("hk_group_id"), "cnt_users_in_group_with_messages"))
+    registered = (s["groups"].where(F.col("id").isNotNull()).groupBy(F.col("id").alias("group_id"))
+                  .agg(F.min("registration_dt").alias("registration_dt")))
     added = (conv.count_per_group(conv.known_added_pairs(s["group_log"], s["users"], s["groups"]),
                                   "cnt_added_users")
-             .join(hub, "group_id").select("hk_group_id", "registration_dt", "cnt_added_users"))
+             .join(registered, "group_id")
+             .select(hash_key("group_id").alias("hk_group_id"), "registration_dt", "cnt_added_users"))
     return writers, added
 
 
@@ -169,8 +172,8 @@ FROM w JOIN a USING (group_id) JOIN p USING (group_id) GROUP BY 1
 def monthly_group_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per group and calendar month: distinct writers and added users that month, and their ratio."""
     s = read_extracts(spark, data_dir)
-    users = conv.known_ids(s["users"]).withColumnRenamed("id", "user_id")
-    groups = conv.known_ids(s["groups"]).withColumnRenamed("id", "group_id")
+    users = conv.id_keys(s["users"]).withColumnRenamed("id", "user_id")
+    groups = conv.id_keys(s["groups"]).withColumnRenamed("id", "group_id")
     msgs = (s["dialogs"].where(F.col("message_type").isNotNull() & F.col("message_from").isNotNull())
             .select(F.col("message_type").alias("group_id"), F.col("message_from").alias("user_id"),
                     F.trunc("message_ts", "month").alias("month")).distinct()
@@ -260,8 +263,8 @@ GROUP BY 1
 def time_to_first_message(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per group: added users, how many wrote after their first add, and the mean delay in hours."""
     s = read_extracts(spark, data_dir)
-    users = conv.known_ids(s["users"]).withColumnRenamed("id", "user_id")
-    groups = conv.known_ids(s["groups"]).withColumnRenamed("id", "group_id")
+    users = conv.id_keys(s["users"]).withColumnRenamed("id", "user_id")
+    groups = conv.id_keys(s["groups"]).withColumnRenamed("id", "group_id")
     first_add = (s["group_log"].where((F.col("event") == conv.ADD_EVENT) & F.col("user_id").isNotNull())
                  .join(users, "user_id", "left_semi").join(groups, "group_id", "left_semi")
                  .groupBy("group_id", "user_id").agg(F.min("datetime").alias("first_add")))

@@ -82,9 +82,6 @@ class Warehouse:
          .sortWithinPartitions(PARTITION, first)
          .write.mode("append").partitionBy(PARTITION).parquet(self.path(table)))
 
-    def vault_rows(self, table: str) -> int:
-        return self.vault(table).count()
-
     # ------------------------------------------------------------ batch tables
 
     def batch_table(self, table: str, ddl: str) -> DataFrame:
@@ -131,9 +128,3 @@ class Warehouse:
         if df is None:
             return set()
         return {r.step for r in df.select("step").distinct().collect()}
-
-    def batches(self, table: str) -> DataFrame:
-        df = self._read(table, "batch STRING")
-        if df is None:
-            return self.spark.createDataFrame([], "batch STRING")
-        return df.select("batch").distinct()
