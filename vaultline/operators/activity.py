@@ -16,13 +16,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaultline.functions.timing import micros_between
+
 JOIN_EVENTS = ("add", "create")
 LEAVE_EVENT = "leave"
 ADD_EVENT = "add"
 
 
 def _micros_between(start: Column, end: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", start, end)
+    return micros_between(start, end)
 
 
 # ---------------------------------------------------------------- membership

@@ -20,6 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultline.functions.timing import epoch_micros, micros_between
 from vaultline.operators.activity import member_pairs
 from vaultline.operators.conversion import ADD_EVENT, known_ids
 
@@ -28,7 +29,7 @@ FEATURES = ("age", "age_known", "account_days", "invited", "is_private", "group_
 
 
 def _days(start: str, end: str) -> F.Column:
-    return F.timestamp_diff("MICROSECOND", F.col(start), F.col(end)) / F.lit(86_400_000_000.0)
+    return micros_between(start, end) / F.lit(86_400_000_000.0)
 
 
 def added_pairs_with_features(users: DataFrame, groups: DataFrame, dialogs: DataFrame,
@@ -79,9 +80,8 @@ class PropensityFit:
 
 def fit_writer_propensity(pairs: DataFrame, train_share: float = 0.8) -> PropensityFit:
     """Train on adds before the ``train_share`` time quantile; report AUC on the later adds."""
-    cutoff_micros = pairs.select(F.unix_micros(F.col("added_at").cast("timestamp")).alias("t")) \
-        .approxQuantile("t", [train_share], 0.001)[0]
-    t = F.unix_micros(F.col("added_at").cast("timestamp"))
+    cutoff_micros = pairs.select(epoch_micros("added_at").alias("t")).approxQuantile("t", [train_share], 0.001)[0]
+    t = epoch_micros("added_at")
     train, test = pairs.where(t < cutoff_micros), pairs.where(t >= cutoff_micros)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="raw_features"),
@@ -104,7 +104,7 @@ def score_current_members(fit: PropensityFit, pairs: DataFrame, group_log: DataF
 
 def weekly_series(events: DataFrame, ts: str, value: F.Column, name: str) -> DataFrame:
     """(group_id, week, <name>) with the weekly aggregate ``value`` of each group."""
-    return (events.groupBy("group_id", F.date_trunc("week", F.col(ts)).cast("date").alias("week"))
+    return (events.groupBy("group_id", F.trunc(F.to_date(ts), "week").alias("week"))
             .agg(value.alias(name)))
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from vaultline.operators import conversion as conv
 from vaultline.plans.sql import hk
 from vaultline.functions.keys import hash_key
+from vaultline.functions.timing import micros_between
 from vaultline.sources.extracts import read_extracts
 from vaultline.specs import Run
 
@@ -276,7 +277,7 @@ def time_to_first_message(spark: SparkSession, data_dir: str) -> DataFrame:
               .where(F.col("message_ts") >= F.col("first_add"))
               .groupBy("group_id", "user_id", "first_add")
               .agg(F.min("message_ts").alias("first_message")))
-    hours = F.timestamp_diff("MICROSECOND", "first_add", "first_message") / F.lit(3.6e9)
+    hours = micros_between("first_add", "first_message") / F.lit(3.6e9)
     delays = firsts.select("group_id", "user_id", hours.alias("hours"))
     return (first_add.join(delays, ["group_id", "user_id"], "left")
             .groupBy("group_id")

@@ -14,12 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vaultline.functions.timing import epoch_micros, from_epoch_micros
 
 
 
-def _ntz_epoch() -> F.Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None,
                  with_position: bool = False) -> DataFrame:
@@ -43,12 +41,12 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trig
 
 def event_time(ntz_col: str) -> F.Column:
     """A wall-clock TIMESTAMP_NTZ as the UTC instant with the same digits, for watermarks and windows."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _ntz_epoch(), F.col(ntz_col)))
+    return F.timestamp_micros(epoch_micros(ntz_col))
 
 
 def wall_clock(instant: F.Column) -> F.Column:
     """The inverse of :func:`event_time`: an instant back to TIMESTAMP_NTZ digits."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _ntz_epoch())
+    return from_epoch_micros(F.unix_micros(instant))
 
 
 def batch_name(epoch_id: int) -> str:
