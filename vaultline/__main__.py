@@ -17,6 +17,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from vaultline.plans import activity_reports, audit_reports, conversion_reports, refresh
+from vaultline.session import configure
 
 REPORTS = {
     "group_conversion": conversion_reports.group_conversion,
@@ -47,7 +48,7 @@ def main(argv: list[str] | None = None) -> None:
     q.add_argument("--out", default=None, help="write the report here as Parquet instead of printing it")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"vaultline-{args.command}").getOrCreate()
+    spark = configure(SparkSession.builder.appName(f"vaultline-{args.command}")).getOrCreate()
     if args.command == "refresh":
         load_dt = datetime.fromisoformat(args.load_dt) if args.load_dt else datetime.now()
         refresh.run_refresh(spark, args.extracts, args.landing, args.warehouse, load_dt, args.load_src).show(100, False)

@@ -119,11 +119,14 @@ def growth_forecast(group_log: DataFrame, dialogs: DataFrame, history_weeks: int
                            .withColumnRenamed("message_type", "group_id"),
                            "message_ts", F.count_distinct("message_from"), "writers")
     weekly = adds.join(writes, ["group_id", "week"], "full")
-    last_week = weekly.agg(F.max("week").alias("last_week"))
-    groups = weekly.select("group_id").distinct()
+    last = weekly.agg(F.max("week")).first()[0]
+    if last is None:
+        return weekly.sparkSession.createDataFrame(
+            [], "group_id BIGINT, week_start DATE, forecast_adds DOUBLE, forecast_writers DOUBLE")
     # A dense trailing window: weeks with no activity count as zero.
-    window = (groups.crossJoin(last_week)
-              .select("group_id", F.explode(F.sequence(F.lit(0), F.lit(history_weeks - 1))).alias("x"), "last_week")
+    window = (weekly.select("group_id").distinct()
+              .select("group_id", F.explode(F.sequence(F.lit(0), F.lit(history_weeks - 1))).alias("x"),
+                      F.lit(last).alias("last_week"))
               .withColumn("week", F.date_sub("last_week", F.lit(7) * (F.lit(history_weeks - 1) - F.col("x")))))
     series = (window.join(weekly, ["group_id", "week"], "left")
               .select("group_id", "x", "last_week", F.coalesce("adds", F.lit(0)).cast("double").alias("adds"),

@@ -140,17 +140,19 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = []
     for name, spec in STAGING.items():
         parsed = csv_lines.parse_lines(lines, spec)
-        counts = parsed.agg(F.count(F.lit(1)).alias("non_blank_lines"),
+        counts = parsed.agg(F.lit(name).alias("entity"), F.count(F.lit(1)).alias("non_blank_lines"),
                             F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"),
                             F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected"))
         keys = (parsed.where(F.col("reason").isNull()).groupBy(F.col(spec.key).alias("k"))
                 .agg(F.count(F.lit(1)).alias("n")))
-        known = read_extract(spark, data_dir, name).select(F.col(spec.key).alias("k"))
-        new_keys = keys.join(known, "k", "left_anti").agg(F.count(F.lit(1)).alias("new_keys"))
-        repeated = keys.agg(F.count(F.when(F.col("n") > 1, 1)).alias("repeated_keys"))
-        frames.append(counts.crossJoin(new_keys).crossJoin(repeated)
-                      .select(F.lit(name).alias("entity"), "non_blank_lines", "accepted", "rejected",
-                              "new_keys", "repeated_keys"))
+        known = (read_extract(spark, data_dir, name).where(F.col(spec.key).isNotNull())
+                 .select(F.col(spec.key).alias("k"), F.lit(True).alias("known")).distinct())
+        key_stats = (keys.join(known, "k", "left")
+                     .agg(F.lit(name).alias("entity"),
+                          F.count(F.when(F.col("known").isNull(), 1)).alias("new_keys"),
+                          F.count(F.when(F.col("n") > 1, 1)).alias("repeated_keys")))
+        frames.append(counts.join(key_stats, "entity")
+                      .select("entity", "non_blank_lines", "accepted", "rejected", "new_keys", "repeated_keys"))
     return reduce(DataFrame.unionByName, frames)
 
 
