@@ -41,3 +41,17 @@ def test_vault_report_equals_natural_key_report_on_clean_deliveries(spark, sf001
     vault_rows = sorted(tuple(r) for r in vl.group_conversion_from_vault(spark, sf001).collect())
     natural = sorted(tuple(r) for r in conversion_reports.group_conversion(spark, sf001).collect())
     assert vault_rows == natural
+
+
+def test_multiset_difference_counts_copies_and_splits_hot_rows(spark):
+    from collections import Counter
+
+    from vaultline.operators.vault import multiset_difference
+    # Rows made up for the test: one row repeated 2500 times, NULLs, and stored copies.
+    rows = [(1, None, "add")] * 2500 + [(2, 5, "leave")] * 3 + [(3, None, None)]
+    stored = [(1, None, "add")] * 700 + [(2, 5, "leave")] * 5 + [(4, 1, "add")]
+    schema = "k BIGINT, f BIGINT, e STRING"
+    got = multiset_difference(spark.createDataFrame(rows, schema), spark.createDataFrame(stored, schema), chunk=64)
+    assert Counter(tuple(r) for r in got.collect()) == Counter({(1, None, "add"): 1800, (3, None, None): 1})
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(k" in plan and "_part" in plan

@@ -152,5 +152,28 @@ def new_auth_history_rows(group_log: DataFrame, h_users: DataFrame, h_groups: Da
                           satellite: DataFrame, run: Run) -> DataFrame:
     """Log rows beyond those already stored, counting repeats (a multiset difference)."""
     rows = auth_history_rows(group_log, h_users, h_groups)
-    fresh = rows.exceptAll(satellite.select(*_payload("s_auth_history")))
+    fresh = multiset_difference(rows, satellite.select(*_payload("s_auth_history")))
     return stamp_audit_columns(fresh, run)
+
+
+def multiset_difference(rows: DataFrame, stored: DataFrame, chunk: int = 100_000) -> DataFrame:
+    """Copies of each distinct row of ``rows`` beyond those already in ``stored`` (NULLs equal).
+
+    Copies are counted with partial aggregation, and the missing copies of a row are
+    generated in chunks of at most ``chunk`` rows that are spread over tasks, so a row
+    repeated a very large number of times never lands in a single task.
+    """
+    cols = rows.columns
+    wanted = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_wanted"))
+    have = stored.groupBy(*cols).agg(F.count(F.lit(1)).alias("_have"))
+    same = [wanted[c].eqNullSafe(have[c]) for c in cols]
+    missing = (wanted.join(have, same, "left")
+               .select(*[wanted[c] for c in cols],
+                       (F.col("_wanted") - F.coalesce(F.col("_have"), F.lit(0))).alias("_missing"))
+               .where(F.col("_missing") > 0))
+    parts = missing.select(*cols, "_missing", F.explode(F.sequence(
+        F.lit(0), ((F.col("_missing") - 1) / F.lit(chunk)).cast("bigint"))).alias("_part"))
+    sized = parts.withColumn("_n", F.least(F.lit(chunk), F.col("_missing") - F.col("_part") * F.lit(chunk)))
+    spread = sized.repartition(*cols, "_part")
+    return spread.select(*cols, F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int"))).alias("_copy")) \
+        .select(*cols)

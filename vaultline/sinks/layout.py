@@ -48,4 +48,6 @@ def compact_calendar_tiers(df: DataFrame, ts_col: str, as_of: date, path: str,
     d = F.to_date(ts_col)
     tiered = df.withColumn("tier", calendar_tier(d, as_of, months, years)) \
                .withColumn("tier_date", calendar_tier_date(d, as_of, months, years))
-    (tiered.repartition("tier_date").write.mode("overwrite").partitionBy("tier_date").parquet(path))
+    # Range-partitioning on (tier_date, time) keeps a year tier from landing in one task.
+    (tiered.repartitionByRange("tier_date", ts_col).sortWithinPartitions("tier_date", ts_col)
+     .write.mode("overwrite").partitionBy("tier_date").parquet(path))
