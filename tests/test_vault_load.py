@@ -55,3 +55,14 @@ def test_multiset_difference_counts_copies_and_splits_hot_rows(spark):
     assert Counter(tuple(r) for r in got.collect()) == Counter({(1, None, "add"): 1800, (3, None, None): 1})
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(k" in plan and "_part" in plan
+
+
+def test_create_vault_tables_makes_empty_typed_tables_once(spark):
+    from vaultline.sinks.warehouse import Warehouse, fresh_location
+    from vaultline.specs import VAULT_TABLES, vault_columns
+    wh = Warehouse(spark, fresh_location(spark, "create"))
+    assert sorted(wh.create_vault_tables()) == sorted(VAULT_TABLES)
+    assert wh.create_vault_tables() == []
+    for t in VAULT_TABLES:
+        df = wh.vault(t)
+        assert wh.exists(t) and df.count() == 0 and df.columns == vault_columns(t)

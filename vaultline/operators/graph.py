@@ -88,7 +88,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     current = edges.checkpoint()
     while True:
         nxt = _small_star(_large_star(current)).checkpoint()
-        unchanged = nxt.subtract(current).isEmpty() and current.subtract(nxt).isEmpty()
+        # Both edge sets are distinct, so they are equal when neither has an edge the other lacks.
+        unchanged = nxt.subtract(current).unionByName(current.subtract(nxt)).isEmpty()
         current = nxt
         if unchanged:
             break

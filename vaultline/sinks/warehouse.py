@@ -82,6 +82,19 @@ class Warehouse:
          .sortWithinPartitions(PARTITION, first)
          .write.mode("append").partitionBy(PARTITION).parquet(self.path(table)))
 
+    def create_vault_tables(self, tables=None) -> list[str]:
+        """Create each missing vault table as an empty table of its declared schema.
+
+        Existing tables are left as they are (nothing is dropped); returns the tables created.
+        """
+        created = []
+        for table in tables or VAULT_DDL:
+            if not self.exists(table):
+                empty = self.spark.createDataFrame([], f"{VAULT_DDL[table]}, {AUDIT_DDL}")
+                self.append_vault(table, empty)
+                created.append(table)
+        return created
+
     # ------------------------------------------------------------ batch tables
 
     def batch_table(self, table: str, ddl: str) -> DataFrame:
