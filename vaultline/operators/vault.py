@@ -44,7 +44,7 @@ def hub_rows(staging: DataFrame, spec: HubSpec) -> DataFrame:
 
 def new_hub_rows(staging: DataFrame, hub: DataFrame, spec: HubSpec, run: Run) -> DataFrame:
     """Hub rows whose business key the hub does not hold yet, stamped for this run."""
-    fresh = hub_rows(staging, spec).join(hub.select(spec.business_key), spec.business_key, "left_anti")
+    fresh = hub_rows(staging, spec).join(hub.select(spec.hash_key), spec.hash_key, "left_anti")
     return stamp_audit_columns(fresh, run)
 
 
@@ -73,17 +73,18 @@ def resolve_pairs(staging: DataFrame, hubs: dict[str, DataFrame], spec: LinkSpec
 
 
 def link_rows(staging: DataFrame, hubs: dict[str, DataFrame], spec: LinkSpec) -> DataFrame:
-    """Link rows of every resolvable pair (both ids present in their hubs)."""
-    first_keys = hubs[spec.first.table].select(F.col(spec.first.business_key).alias("first_id"))
-    second_keys = hubs[spec.second.table].select(F.col(spec.second.business_key).alias("second_id"))
-    pairs = (link_pairs(staging, spec).select("first_id", "second_id")
-             .join(first_keys, "first_id", "left_semi")
-             .join(second_keys, "second_id", "left_semi"))
-    keyed = pairs.select(
+    """Link rows of every resolvable pair (both ids present in their hubs).
+
+    Existence is checked on the hub hash keys, so a hub stored bucketed by its key is read
+    bucket by bucket and only the pairs move.
+    """
+    first_hk, second_hk = spec.first.hash_key, spec.second.hash_key
+    keyed = link_pairs(staging, spec).select(
         link_key("first_id", "second_id").alias(spec.hash_key),
-        hash_key("first_id").alias(spec.first.hash_key),
-        hash_key("second_id").alias(spec.second.hash_key))
-    return keyed.select(*spec.columns)
+        hash_key("first_id").alias(first_hk), hash_key("second_id").alias(second_hk))
+    resolved = (keyed.join(hubs[spec.first.table].select(first_hk), first_hk, "left_semi")
+                .join(hubs[spec.second.table].select(second_hk), second_hk, "left_semi"))
+    return resolved.select(*spec.columns)
 
 
 def new_link_rows(staging: DataFrame, hubs: dict[str, DataFrame], link: DataFrame,
@@ -139,13 +140,13 @@ def new_admin_satellite_rows(l_admins: DataFrame, h_groups: DataFrame, satellite
 
 def auth_history_rows(group_log: DataFrame, h_users: DataFrame, h_groups: DataFrame) -> DataFrame:
     """One row per log row of a known user in a known group, repeats kept, under its link key."""
-    users = h_users.select(F.col(H_USERS.business_key).alias("user_id"))
-    groups = h_groups.select(F.col(H_GROUPS.business_key).alias("group_id"))
-    known = (group_log.where(F.col("group_id").isNotNull() & F.col("user_id").isNotNull())
-             .join(users, "user_id", "left_semi")
-             .join(groups, "group_id", "left_semi"))
-    return known.select(link_key("group_id", "user_id").alias("hk_l_user_group_activity"),
-                        "user_id_from", "event", F.col("datetime").alias("event_dt"))
+    keyed = (group_log.where(F.col("group_id").isNotNull() & F.col("user_id").isNotNull())
+             .select(hash_key("user_id").alias(H_USERS.hash_key), hash_key("group_id").alias(H_GROUPS.hash_key),
+                     "user_id_from", "event", F.col("datetime").alias("event_dt")))
+    known = (keyed.join(h_users.select(H_USERS.hash_key), H_USERS.hash_key, "left_semi")
+             .join(h_groups.select(H_GROUPS.hash_key), H_GROUPS.hash_key, "left_semi"))
+    return known.select(hash_key(H_GROUPS.hash_key, H_USERS.hash_key).alias("hk_l_user_group_activity"),
+                        "user_id_from", "event", "event_dt")
 
 
 def new_auth_history_rows(group_log: DataFrame, h_users: DataFrame, h_groups: DataFrame,

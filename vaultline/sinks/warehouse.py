@@ -1,10 +1,15 @@
 """Where vault, staging and reject tables live, and how they are written.
 
-A warehouse is a folder of Parquet tables. Vault tables are partitioned by
-``load_date`` (the date of ``load_dt``) and sorted by their first column inside each file,
-so a load's rows form their own partition and key lookups skip row groups by min/max.
-Appends go through Spark's file commit protocol: a failed or lost task leaves no rows, and
-a failed job commits nothing, so a load can simply be run again.
+A warehouse is a folder of Parquet tables. Vault tables are partitioned by ``load_date``
+(the date of ``load_dt``) and bucketed and sorted by their hash key (their first column),
+and registered in the session catalog at their location. Joins on the hash key, such as
+the anti join that finds new hub or link keys, then read the stored side bucket by bucket
+and shuffle only the new rows. The bucket count is fixed when a warehouse is first
+written; pass the same count whenever it is opened again.
+
+Staging, reject and other batch tables are plain partitioned Parquet folders. Appends go
+through Spark's file commit protocol: a failed or lost task leaves no rows, and a failed
+job commits nothing, so a load can simply be run again.
 
 Locations for new warehouses are made under the shared folder named by the session's
 ``spark.checkpoint.dir``. Only when that is unset, in a local session, is a folder of the
@@ -13,7 +18,9 @@ local machine used.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
+import threading
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -43,12 +50,19 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/vaultline/{name}-{uuid.uuid4().hex[:12]}"
 
 
+DEFAULT_BUCKETS = 8
+
+
 class Warehouse:
     """Parquet tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
+        self._prefix = "vaultline_" + hashlib.sha1(self.root.encode()).hexdigest()[:12]
+        self._registered: set[str] = set()
+        self._lock = threading.Lock()
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -66,21 +80,34 @@ class Warehouse:
 
     # ------------------------------------------------------------ vault tables
 
+    def catalog_name(self, table: str) -> str:
+        return f"{self._prefix}_{table}"
+
+    def _register(self, table: str) -> str:
+        """Declare the vault table in the session catalog at its location (once per session)."""
+        name = self.catalog_name(table)
+        with self._lock:
+            if table not in self._registered:
+                on_disk = self.exists(table)
+                key = vault_columns(table)[0]
+                self.spark.sql(
+                    f"CREATE TABLE IF NOT EXISTS {name} ({VAULT_DDL[table]}, {AUDIT_DDL}, {PARTITION} DATE) "
+                    f"USING parquet PARTITIONED BY ({PARTITION}) CLUSTERED BY ({key}) SORTED BY ({key}) "
+                    f"INTO {self.buckets} BUCKETS LOCATION '{self.path(table)}'")
+                if on_disk:
+                    self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+                self._registered.add(table)
+        return name
+
     def vault(self, table: str) -> DataFrame:
         """A vault table's rows (empty if never written), audit columns included."""
-        ddl = f"{VAULT_DDL[table]}, {AUDIT_DDL}, {PARTITION} DATE"
-        df = self._read(table, ddl)
-        if df is None:
-            df = self.spark.createDataFrame([], ddl)
-        return df.select(*vault_columns(table))
+        return self.spark.table(self._register(table)).select(*vault_columns(table))
 
     def append_vault(self, table: str, rows: DataFrame) -> None:
-        """Append rows to a vault table, in the partition of their load date."""
-        first = vault_columns(table)[0]
-        (rows.select(*vault_columns(table))
-         .withColumn(PARTITION, F.to_date("load_dt"))
-         .sortWithinPartitions(PARTITION, first)
-         .write.mode("append").partitionBy(PARTITION).parquet(self.path(table)))
+        """Append rows to a vault table, in the partition of their load date and the bucket of their key."""
+        name = self._register(table)
+        (rows.select(*vault_columns(table)).withColumn(PARTITION, F.to_date("load_dt"))
+         .write.insertInto(name))
 
     def create_vault_tables(self, tables=None) -> list[str]:
         """Create each missing vault table as an empty table of its declared schema.
