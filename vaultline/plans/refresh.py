@@ -42,8 +42,11 @@ def refresh(spark: SparkSession, extracts_dir: str, lines: DataFrame, wh: Wareho
     """
     done = wh.done_steps(run.tag)
 
-    def finished(step: str) -> None:
-        wh.mark_done(run.tag, step)
+    def marked(step: str, work: Callable[[], object]) -> Callable[[], None]:
+        def task() -> None:
+            work()
+            wh.mark_done(run.tag, step)
+        return task
 
     def waves():
         yield ("staging",)
@@ -59,13 +62,14 @@ def refresh(spark: SparkSession, extracts_dir: str, lines: DataFrame, wh: Wareho
         tasks = {}
         for step in todo:
             if step == "staging":
-                tasks[step] = lambda: load_landing(lines, wh, tuple(STAGING), run.tag)
+                work = lambda: load_landing(lines, wh, tuple(STAGING), run.tag)
             elif step == "unresolved":
-                tasks[step] = lambda st=staging: vault_load.write_unresolved(
+                work = lambda st=staging: vault_load.write_unresolved(
                     st, wh, run, CORE_LINKS + (L_USER_GROUP_ACTIVITY,))
             else:
-                tasks[step] = lambda st=staging, step=step: vault_load.load_step(st, wh, step, run)
-        run_concurrently(tasks, on_done=finished)
+                work = lambda st=staging, step=step: vault_load.load_step(st, wh, step, run)
+            tasks[step] = marked(step, work)
+        run_concurrently(tasks)
         if after_step is not None:
             for step in wave:
                 after_step(step)
