@@ -66,3 +66,23 @@ def test_point_in_time_job_runs_over_tables(spark):
     df = profile_history.point_in_time_user_profile(spark, data_dir)
     assert df.count() > 0
     assert df.groupBy("hk_user_id").count().where("count > 1").count() == 0
+
+
+def test_effective_versions(spark):
+    first, second, third = (dt.datetime(2025, 1, d) for d in (2, 3, 4))
+    # Satellite rows made up for the test: key 1 changes twice, key 2 has two versions in one load.
+    sat = spark.createDataFrame(
+        [(1, "chile", 30, first), (1, "peru", 31, second), (1, "peru", 32, third),
+         (2, "kenya", 40, first), (2, "KENYA", 40, first)],
+        "hk_user_id BIGINT, country STRING, age BIGINT, load_dt TIMESTAMP_NTZ")
+    got = sorted(tuple(r) for r in profile_history.effective_versions(sat, "hk_user_id", ["country", "age"]).collect())
+    assert got == sorted([(1, "chile", 30, first, second), (1, "peru", 31, second, third), (1, "peru", 32, third, None),
+                          (2, "kenya", 40, first, None), (2, "KENYA", 40, first, None)])
+
+
+def test_user_profile_versions_job(spark):
+    data_dir = os.path.join(data_root(), "sf0.01")
+    df = profile_history.user_profile_versions(spark, data_dir)
+    rows = df.collect()
+    assert rows and all(r.valid_to is None or r.valid_to > r.valid_from for r in rows)
+    assert df.where("valid_to IS NULL").select("hk_user_id").distinct().count() == df.select("hk_user_id").distinct().count()

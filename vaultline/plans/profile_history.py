@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultline.plans import vault_load
@@ -53,3 +53,24 @@ def point_in_time_user_profile(spark: SparkSession, data_dir: str, at: datetime
     for spec in (S_USER_SOCDEM, S_USER_CHATINFO):
         vault_load.load_satellite(staging, wh, spec, SECOND_LOAD)
     return profile_as_of(wh, at)
+
+
+def effective_versions(satellite: DataFrame, key: str, attributes: list[str]) -> DataFrame:
+    """Each stored version with the load it appeared in (valid_from) and the next load that
+    brought a version of the same key (valid_to; NULL while current).
+
+    The window runs over one key's distinct load times only, a handful of rows per key.
+    """
+    loads = satellite.select(key, "load_dt").distinct()
+    nxt = loads.withColumn("valid_to", F.lead("load_dt").over(Window.partitionBy(key).orderBy("load_dt")))
+    return (satellite.select(key, *attributes, "load_dt").join(nxt, [key, "load_dt"])
+            .select(key, *attributes, F.col("load_dt").alias("valid_from"), "valid_to"))
+
+
+def user_profile_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country and age versions of every user key with their validity, over two loads."""
+    wh = Warehouse(spark, fresh_location(spark, "profile_versions"))
+    vault_load.load_step(staging_view(spark, data_dir, wh), wh, "s_user_socdem", FIRST_LOAD)
+    load_landing(read_landing_lines(spark, data_dir), wh, ("users",), SECOND_LOAD.tag)
+    vault_load.load_satellite(staging_view(spark, data_dir, wh), wh, S_USER_SOCDEM, SECOND_LOAD)
+    return effective_versions(wh.vault("s_user_socdem"), "hk_user_id", ["country", "age"])
