@@ -1,7 +1,6 @@
 """Streaming jobs: drained results equal the batch results, also across a stop and restart."""
 
 import os
-import shutil
 
 import pyarrow.parquet as pq
 import pytest

@@ -21,7 +21,7 @@ from vaultline.plans.steps import run_concurrently
 from vaultline.sinks.warehouse import Warehouse, fresh_location
 from vaultline.sources import csv_lines, landing
 from vaultline.sources.extracts import read_extract, read_landing_lines
-from vaultline.specs import REJECT_DDL, STAGING, Run, StagingTable
+from vaultline.specs import REJECT_DDL, STAGING, StagingTable
 
 INGEST_RUN_TAG = "20250102T000000000000"
 

@@ -21,11 +21,8 @@ from vaultline.plans.sql import hk, link_hk
 from vaultline.plans.steps import run_concurrently, waves_for
 from vaultline.sinks.warehouse import Warehouse, fresh_location
 from vaultline.sources.extracts import read_extracts
-from vaultline.specs import (CORE_LINKS, CORE_VAULT_TABLES, DESCRIPTIVE_SATELLITES, H_DIALOGS, H_GROUPS,
-                             H_USERS, HUBS, L_ADMINS, L_GROUPS_DIALOGS, L_USER_GROUP_ACTIVITY,
-                             L_USER_MESSAGE, S_DIALOG_INFO, S_GROUP_NAME, S_GROUP_PRIVATE_STATUS,
-                             S_USER_CHATINFO, S_USER_SOCDEM, HubSpec, LinkSpec, Run, SatelliteSpec,
-                             VAULT_DDL, VAULT_TABLES)
+from vaultline.specs import (CORE_LINKS, CORE_VAULT_TABLES, DESCRIPTIVE_SATELLITES, HUBS, L_USER_GROUP_ACTIVITY,
+                             VAULT_DDL, VAULT_TABLES, HubSpec, LinkSpec, Run, SatelliteSpec)
 
 DEFAULT_RUN = Run(datetime(2025, 1, 2), "s3")
 
