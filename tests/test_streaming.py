@@ -54,7 +54,7 @@ def test_dedup_resumes_across_files_and_restarts(spark, tmp_path):
     time.sleep(1.1)
     pq.write_table(rows.slice(half), feed / "dialogs-0002.parquet")
     jobs.dedup_stream(spark, table_stream(spark, str(feed), "dialogs", with_position=True), wh, checkpoint)
-    got = normalized(tuple(r) for r in wh.batch_table("dialogs_first", jobs.DIALOG_DDL).collect())
+    got = normalized(tuple(r) for r in wh.keyed_table("dialogs_first", jobs.DIALOG_DDL, "message_id").collect())
     assert got == _first_rows_by_position(os.path.join(data_dir, "dialogs.parquet"))
 
 

@@ -155,6 +155,44 @@ class Warehouse:
             return self.spark.createDataFrame([], ddl)
         return df.where(F.col("batch") < batch).drop("batch")
 
+    # ------------------------------------------------------------ keyed batch tables
+
+    def _register_keyed(self, table: str, ddl: str, key: str) -> str:
+        name = self.catalog_name(table)
+        with self._lock:
+            if table not in self._registered:
+                on_disk = self.exists(table)
+                self.spark.sql(
+                    f"CREATE TABLE IF NOT EXISTS {name} ({ddl}, batch STRING) USING parquet PARTITIONED BY (batch) "
+                    f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.buckets} BUCKETS "
+                    f"LOCATION '{self.path(table)}'")
+                if on_disk:
+                    self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+                self._registered.add(table)
+        return name
+
+    def keyed_batches_before(self, table: str, ddl: str, key: str, batch: str) -> DataFrame:
+        """Rows of all batches before ``batch`` of a table bucketed by ``key`` (empty if none)."""
+        name = self._register_keyed(table, ddl, key)
+        return self.spark.table(name).where(F.col("batch") < batch).drop("batch")
+
+    def keyed_table(self, table: str, ddl: str, key: str) -> DataFrame:
+        return self.spark.table(self._register_keyed(table, ddl, key)).drop("batch")
+
+    def write_keyed_batch(self, table: str, ddl: str, key: str, rows: DataFrame, batch: str) -> None:
+        """Replace one batch partition of a table bucketed by ``key``; rerunning a batch replaces it."""
+        name = self._register_keyed(table, ddl, key)
+        view = f"batch_{uuid.uuid4().hex}"
+        columns = ", ".join(c.strip().split(" ")[0] for c in ddl.split(","))
+        # The view lives in the rows' own session (a micro-batch runs in a session of its own);
+        # the table is in the catalog every session shares.
+        session = rows.sparkSession
+        rows.createOrReplaceTempView(view)
+        try:
+            session.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (batch = '{batch}') SELECT {columns} FROM {view}")
+        finally:
+            session.catalog.dropTempView(view)
+
     # ------------------------------------------------------------ progress of a run
 
     def mark_done(self, run_tag: str, step: str) -> None:

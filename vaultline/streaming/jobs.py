@@ -146,12 +146,18 @@ def first_deliveries(batch: DataFrame) -> DataFrame:
 
 
 def dedup_stream(spark: SparkSession, messages: DataFrame, wh: Warehouse, checkpoint: str) -> None:
-    """Keep the first delivery of every message id; ids seen in earlier batches are dropped."""
+    """Keep the first delivery of every message id; ids seen in earlier batches are dropped.
+
+    Kept rows live in a table bucketed by message id, one partition per micro-batch, so
+    checking a batch against every id kept so far reads the store bucket by bucket and
+    shuffles only the batch; a replayed micro-batch replaces its own partition.
+    """
     def each(batch: DataFrame, epoch_id: int) -> None:
         name = batch_name(epoch_id)
-        seen = wh.batch_rows_before("dialogs_first", "message_id BIGINT", name)
-        fresh = first_deliveries(batch).join(seen, "message_id", "left_anti")
-        wh.write_batch("dialogs_first", fresh, name)
+        seen = wh.keyed_batches_before("dialogs_first", DIALOG_DDL, "message_id", name).select("message_id")
+        # Materialized first: Spark does not overwrite a table that the same plan reads.
+        fresh = first_deliveries(batch).join(seen, "message_id", "left_anti").checkpoint()
+        wh.write_keyed_batch("dialogs_first", DIALOG_DDL, "message_id", fresh, name)
     run_each_batch(messages, each, checkpoint).awaitTermination()
 
 
@@ -160,7 +166,7 @@ def stream_dedup_dialogs(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse(spark, fresh_location(spark, "dedup_stream"))
     dedup_stream(spark, table_stream(spark, data_dir, "dialogs", with_position=True), wh,
                  f"{wh.root}/_checkpoints/dedup")
-    return wh.batch_table("dialogs_first", DIALOG_DDL)
+    return wh.keyed_table("dialogs_first", DIALOG_DDL, "message_id")
 
 
 # ---------------------------------------------------------------- hourly counts
