@@ -115,11 +115,23 @@ def satellite_rows(staging: DataFrame, spec: SatelliteSpec) -> DataFrame:
             .distinct())
 
 
+def new_versions(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Rows whose (key, attributes) are not stored yet; attributes compare NULL-safely.
+
+    The key is compared with plain equality (it is never NULL), so a stored side bucketed by
+    the key can be joined without a shuffle when partial co-partitioning is allowed.
+    """
+    attrs = [c for c in rows.columns if c != key]
+    new, old = rows.alias("new"), stored.select(*rows.columns).alias("old")
+    cond = [F.col(f"new.{key}") == F.col(f"old.{key}")]
+    cond += [F.col(f"new.{a}").eqNullSafe(F.col(f"old.{a}")) for a in attrs]
+    return new.join(old, cond, "left_anti")
+
+
 def new_satellite_rows(staging: DataFrame, satellite: DataFrame, spec: SatelliteSpec,
                        run: Run) -> DataFrame:
-    """Versions not stored yet (a NULL-safe set difference), stamped for this run."""
-    columns = _payload(spec.table)
-    fresh = satellite_rows(staging, spec).subtract(satellite.select(*columns))
+    """Versions not stored yet, stamped for this run."""
+    fresh = new_versions(satellite_rows(staging, spec), satellite, spec.parent.hash_key)
     return stamp_audit_columns(fresh, run)
 
 
@@ -134,7 +146,7 @@ def admin_satellite_rows(l_admins: DataFrame, h_groups: DataFrame) -> DataFrame:
 
 def new_admin_satellite_rows(l_admins: DataFrame, h_groups: DataFrame, satellite: DataFrame,
                              run: Run) -> DataFrame:
-    fresh = admin_satellite_rows(l_admins, h_groups).subtract(satellite.select(*_payload("s_admins")))
+    fresh = new_versions(admin_satellite_rows(l_admins, h_groups).distinct(), satellite, "hk_admin_id")
     return stamp_audit_columns(fresh, run)
 
 

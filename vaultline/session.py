@@ -22,6 +22,9 @@ CLUSTER_CONF = {
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.sources.bucketing.enabled": "true",
+    # Lets a join whose keys include a table's bucket key (a satellite's parent key plus its
+    # attributes) read that table bucket by bucket instead of shuffling it.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
 
 
