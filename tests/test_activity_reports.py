@@ -28,3 +28,22 @@ CASES = [
 def test_report_matches_sql(spark, job, sql, folder):
     data_dir = os.path.join(data_root(), folder)
     assert_same_rows(job(spark, data_dir), sql, data_dir)
+
+
+def test_spells_across_days_and_ties(spark):
+    import datetime as dt
+
+    from vaultline.operators.activity import membership_spells
+    d = dt.datetime
+    # Events made up for the test: repeated joins, a stray leave, a join and leave at the same
+    # time, a spell spanning several days and one still open.
+    log = [(1, 7, None, "leave", d(2024, 1, 1, 9)), (1, 7, None, "add", d(2024, 1, 1, 10)),
+           (1, 7, None, "add", d(2024, 1, 2, 10)), (1, 7, None, "leave", d(2024, 1, 5, 8)),
+           (1, 7, None, "create", d(2024, 1, 6, 12)), (1, 7, None, "leave", d(2024, 1, 6, 12)),
+           (1, 7, None, "add", d(2024, 1, 9, 1)), (1, 7, None, "ADD", d(2024, 1, 10, 1)),
+           (2, 7, None, "add", None), (2, 8, None, "add", d(2024, 2, 1))]
+    df = spark.createDataFrame(log, "group_id BIGINT, user_id BIGINT, user_id_from BIGINT, event STRING, "
+                                    "datetime TIMESTAMP_NTZ")
+    got = sorted(tuple(r) for r in membership_spells(df).collect())
+    assert got == [(1, 7, d(2024, 1, 1, 10), d(2024, 1, 5, 8)), (1, 7, d(2024, 1, 6, 12), d(2024, 1, 6, 12)),
+                   (1, 7, d(2024, 1, 9, 1), None), (2, 8, d(2024, 2, 1), None)]

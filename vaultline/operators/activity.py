@@ -55,17 +55,33 @@ def current_members(group_log: DataFrame) -> DataFrame:
 
 def membership_spells(group_log: DataFrame) -> DataFrame:
     """(group_id, user_id, joined_at, left_at): a spell opens at a join while not a member and
-    closes at the next leave; repeated joins and stray leaves are ignored."""
-    events = (membership_events(group_log).where(F.col("datetime").isNotNull()).distinct())
-    order = Window.partitionBy("group_id", "user_id").orderBy("datetime", "is_leave")
-    after = order.rowsBetween(1, Window.unboundedFollowing)
-    marked = events.select(
-        "*",
-        F.lag("is_leave").over(order).alias("prev_is_leave"),
-        F.first(F.when(F.col("is_leave"), F.col("datetime")), ignorenulls=True).over(after).alias("next_leave"))
-    starts = marked.where(~F.col("is_leave") & (F.col("prev_is_leave").isNull() | F.col("prev_is_leave")))
+    closes at the next leave; repeated joins and stray leaves are ignored.
+
+    Each pair's events are ordered within a day; a per-(pair, day) summary carries the kind
+    of the previous day's last event and the first later day with a leave, so no task sorts
+    a pair's whole history.
+    """
+    events = (membership_events(group_log).where(F.col("datetime").isNotNull()).distinct()
+              .withColumn("day", F.to_date("datetime")))
+    pair_day = ["group_id", "user_id", "day"]
+    in_day = Window.partitionBy(*pair_day).orderBy("datetime", "is_leave")
+    local = events.select(
+        "*", F.lag("is_leave").over(in_day).alias("prev_in_day"),
+        F.first(F.when(F.col("is_leave"), F.col("datetime")), ignorenulls=True)
+        .over(in_day.rowsBetween(1, Window.unboundedFollowing)).alias("leave_in_day"))
+    days = (events.groupBy(*pair_day)
+            .agg(F.max(F.struct("datetime", "is_leave")).getField("is_leave").alias("last_is_leave"),
+                 F.min(F.when(F.col("is_leave"), F.col("datetime"))).alias("first_leave")))
+    by_day = Window.partitionBy("group_id", "user_id").orderBy("day")
+    days = days.select(
+        *pair_day, F.lag("last_is_leave").over(by_day).alias("prev_day_last"),
+        F.first("first_leave", ignorenulls=True).over(by_day.rowsBetween(1, Window.unboundedFollowing))
+        .alias("leave_later"))
+    marked = local.join(days, pair_day)
+    prev = F.coalesce(F.col("prev_in_day"), F.col("prev_day_last"))
+    starts = marked.where(~F.col("is_leave") & (prev.isNull() | prev))
     return starts.select("group_id", "user_id", F.col("datetime").alias("joined_at"),
-                         F.col("next_leave").alias("left_at"))
+                         F.coalesce("leave_in_day", "leave_later").alias("left_at"))
 
 
 def daily_membership_changes(group_log: DataFrame) -> DataFrame:
