@@ -47,3 +47,16 @@ def test_spells_across_days_and_ties(spark):
     got = sorted(tuple(r) for r in membership_spells(df).collect())
     assert got == [(1, 7, d(2024, 1, 1, 10), d(2024, 1, 5, 8)), (1, 7, d(2024, 1, 6, 12), d(2024, 1, 6, 12)),
                    (1, 7, d(2024, 1, 9, 1), None), (2, 8, d(2024, 2, 1), None)]
+
+
+def test_late_messages_with_sparse_ids_and_recursive_blocks(spark):
+    import os
+
+    from tests.oracle import assert_same_rows
+    from vaultline.operators.activity import late_messages
+    from vaultline.sources.extracts import read_extract
+    data_dir = os.path.join(data_root(), "odd")
+    dialogs = read_extract(spark, data_dir, "dialogs")
+    # Tiny blocks and a tiny summary limit force two levels of block summaries.
+    df = late_messages(dialogs, 10, block_bits=3, single_task_rows=50)
+    assert_same_rows(df, ar.LATE_MESSAGE_REPORT_SQL, data_dir)

@@ -228,27 +228,43 @@ def dialog_sessions(dialogs: DataFrame, gap_minutes: int = 30) -> DataFrame:
             .select("user_id", "session_start", "session_end", "messages"))
 
 
-def late_messages(dialogs: DataFrame, tolerance_minutes: int = 10, block_bits: int = 20) -> DataFrame:
+def exclusive_prefix_max(df: DataFrame, key: str, value: str, block_bits: int = 20,
+                         single_task_rows: int = 1_000_000) -> DataFrame:
+    """``df`` with ``prior``: the largest ``value`` among rows with a smaller ``key``.
+
+    Keys are cut into fixed blocks of 2**block_bits keys; inside a block a window gives the
+    running maximum, and the maximum of all earlier blocks comes from a per-block summary.
+    When that summary itself is large (sparse keys), it is treated the same way, block by
+    block, so no task ever orders more than one block or ``single_task_rows`` summary rows.
+    """
+    blocked = df.withColumn("_block", F.shiftright(F.col(key), block_bits))
+    in_block = Window.partitionBy("_block").orderBy(key).rangeBetween(Window.unboundedPreceding, -1)
+    local = blocked.withColumn("_local", F.max(value).over(in_block))
+    summary = blocked.groupBy("_block").agg(F.max(value).alias("_block_max"))
+    if summary.count() <= single_task_rows:
+        before = summary.select("_block", F.max("_block_max").over(
+            Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
+    else:
+        blocks = summary.select(F.col("_block").alias("_key"), F.col("_block_max").alias("_value"))
+        before = (exclusive_prefix_max(blocks, "_key", "_value", block_bits, single_task_rows)
+                  .select(F.col("_key").alias("_block"), F.col("prior").alias("_before")))
+    return (local.join(before, "_block")
+            .withColumn("prior", F.greatest("_local", "_before"))
+            .drop("_block", "_local", "_before"))
+
+
+def late_messages(dialogs: DataFrame, tolerance_minutes: int = 10, block_bits: int = 20,
+                  single_task_rows: int = 1_000_000) -> DataFrame:
     """Messages written more than ``tolerance_minutes`` before a message that arrived earlier.
 
-    Arrival order is message id. Ids are cut into fixed blocks of 2**block_bits ids; the
-    running maximum inside a block is a window over that block (bounded size), and the
-    maximum of all earlier blocks comes from a per-block summary, so no task sorts the
-    whole table.
+    Arrival order is message id; the latest earlier time comes from a blocked prefix maximum
+    (see :func:`exclusive_prefix_max`), so no task sorts the whole table.
     """
     pairs = (dialogs.where(F.col("message_ts").isNotNull())
-             .select("message_id", "message_ts").distinct()
-             .withColumn("block", F.shiftright("message_id", block_bits)))
-    in_block = (Window.partitionBy("block").orderBy("message_id")
-                .rangeBetween(Window.unboundedPreceding, -1))
-    local = pairs.withColumn("local_prior", F.max("message_ts").over(in_block))
-    blocks = pairs.groupBy("block").agg(F.max("message_ts").alias("block_max"))
-    blocks = blocks.withColumn("before_block", F.max("block_max").over(
-        Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)))
-    joined = local.join(blocks.select("block", "before_block"), "block")
-    prior = F.greatest("local_prior", "before_block")
+             .select("message_id", "message_ts").distinct())
+    prior = exclusive_prefix_max(pairs, "message_id", "message_ts", block_bits, single_task_rows)
     lag_us = _micros_between(F.col("message_ts"), F.col("prior_max_ts"))
-    return (joined.select("message_id", "message_ts", prior.alias("prior_max_ts"))
+    return (prior.select("message_id", "message_ts", F.col("prior").alias("prior_max_ts"))
             .where(lag_us > F.lit(tolerance_minutes * 60 * 1_000_000))
             .select("message_id", "message_ts", "prior_max_ts", (lag_us / F.lit(1e6)).alias("lag_seconds")))
 
