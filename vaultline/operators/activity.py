@@ -53,16 +53,16 @@ def current_members(group_log: DataFrame) -> DataFrame:
     return member_pairs(group_log).groupBy("group_id").agg(F.count(F.lit(1)).alias("members"))
 
 
-def membership_spells(group_log: DataFrame) -> DataFrame:
-    """(group_id, user_id, joined_at, left_at): a spell opens at a join while not a member and
-    closes at the next leave; repeated joins and stray leaves are ignored.
+def with_neighbours(events: DataFrame) -> DataFrame:
+    """Pair events (group_id, user_id, datetime, is_leave) with ``prev_is_leave``, the kind of
+    the pair's previous event, and ``next_leave``, the time of its next leave, in the order
+    (datetime, joins before leaves).
 
     Each pair's events are ordered within a day; a per-(pair, day) summary carries the kind
     of the previous day's last event and the first later day with a leave, so no task sorts
     a pair's whole history.
     """
-    events = (membership_events(group_log).where(F.col("datetime").isNotNull()).distinct()
-              .withColumn("day", F.to_date("datetime")))
+    events = events.withColumn("day", F.to_date("datetime"))
     pair_day = ["group_id", "user_id", "day"]
     in_day = Window.partitionBy(*pair_day).orderBy("datetime", "is_leave")
     local = events.select(
@@ -77,11 +77,20 @@ def membership_spells(group_log: DataFrame) -> DataFrame:
         *pair_day, F.lag("last_is_leave").over(by_day).alias("prev_day_last"),
         F.first("first_leave", ignorenulls=True).over(by_day.rowsBetween(1, Window.unboundedFollowing))
         .alias("leave_later"))
-    marked = local.join(days, pair_day)
-    prev = F.coalesce(F.col("prev_in_day"), F.col("prev_day_last"))
-    starts = marked.where(~F.col("is_leave") & (prev.isNull() | prev))
+    return (local.join(days, pair_day)
+            .select("group_id", "user_id", "datetime", "is_leave",
+                    F.coalesce("prev_in_day", "prev_day_last").alias("prev_is_leave"),
+                    F.coalesce("leave_in_day", "leave_later").alias("next_leave")))
+
+
+def membership_spells(group_log: DataFrame) -> DataFrame:
+    """(group_id, user_id, joined_at, left_at): a spell opens at a join while not a member and
+    closes at the next leave; repeated joins and stray leaves are ignored."""
+    events = membership_events(group_log).where(F.col("datetime").isNotNull()).distinct()
+    marked = with_neighbours(events)
+    starts = marked.where(~F.col("is_leave") & (F.col("prev_is_leave").isNull() | F.col("prev_is_leave")))
     return starts.select("group_id", "user_id", F.col("datetime").alias("joined_at"),
-                         F.coalesce("leave_in_day", "leave_later").alias("left_at"))
+                         F.col("next_leave").alias("left_at"))
 
 
 def daily_membership_changes(group_log: DataFrame) -> DataFrame:
@@ -96,16 +105,19 @@ def daily_membership_changes(group_log: DataFrame) -> DataFrame:
 
 
 def early_leavers(group_log: DataFrame, within_hours: int = 7 * 24) -> DataFrame:
-    """Per group: added users, those who left within ``within_hours`` of an add, and the share."""
+    """Per group: added users, those who left within ``within_hours`` of an add, and the share.
+
+    Each add is matched only with the first leave at or after it (an add and a leave at the
+    same time count), never with every leave of the user.
+    """
     rows = group_log.where(F.col("user_id").isNotNull())
-    adds = (rows.where(F.col("event") == ADD_EVENT)
-            .select("group_id", "user_id", F.col("datetime").alias("added_at")).distinct())
-    leaves = (rows.where(F.col("event") == LEAVE_EVENT)
-              .select("group_id", "user_id", F.col("datetime").alias("left_at")).distinct())
+    adds = rows.where(F.col("event") == ADD_EVENT)
+    events = (rows.where(F.col("datetime").isNotNull() & F.col("event").isin(ADD_EVENT, LEAVE_EVENT))
+              .select("group_id", "user_id", "datetime", (F.col("event") == LEAVE_EVENT).alias("is_leave"))
+              .distinct())
     limit = F.lit(within_hours * 3600 * 1_000_000)
-    early = (adds.join(leaves, ["group_id", "user_id"])
-             .where((F.col("left_at") >= F.col("added_at"))
-                    & (_micros_between(F.col("added_at"), F.col("left_at")) <= limit))
+    early = (with_neighbours(events)
+             .where(~F.col("is_leave") & (_micros_between(F.col("datetime"), F.col("next_leave")) <= limit))
              .select("group_id", "user_id").distinct().withColumn("early", F.lit(1)))
     per_user = adds.select("group_id", "user_id").distinct().join(early, ["group_id", "user_id"], "left")
     return (per_user.groupBy("group_id")

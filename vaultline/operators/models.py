@@ -24,6 +24,7 @@ from vaultline.functions.timing import epoch_micros, micros_between
 from vaultline.operators.activity import member_pairs
 from vaultline.operators.conversion import ADD_EVENT, known_ids
 
+# prior_messages counts the user's messages on days before the add.
 FEATURES = ("age", "age_known", "account_days", "invited", "is_private", "group_days",
             "prior_messages", "group_adds")
 
@@ -49,14 +50,20 @@ def added_pairs_with_features(users: DataFrame, groups: DataFrame, dialogs: Data
               .agg(F.max(F.col("is_private").cast("double")).alias("is_private"),
                    F.min("registration_dt").alias("group_registered")))
     group_adds = adds.groupBy("group_id").agg(F.log1p(F.count(F.lit(1))).alias("group_adds"))
-    messages = (dialogs.where(F.col("message_from").isNotNull() & F.col("message_ts").isNotNull())
-                .select(F.col("message_from").alias("user_id"), F.col("message_type").alias("in_group"),
-                        "message_ts"))
-    history = (adds.select("group_id", "user_id", "added_at").join(messages, "user_id")
-               .groupBy("group_id", "user_id")
-               .agg(F.sum((F.col("message_ts") < F.col("added_at")).cast("int")).alias("before"),
-                    F.max(((F.col("in_group") == F.col("group_id"))
-                           & (F.col("message_ts") >= F.col("added_at"))).cast("int")).alias("wrote")))
+    sent = dialogs.where(F.col("message_from").isNotNull() & F.col("message_ts").isNotNull())
+    # Messages per user and day: an add meets at most one row per active day of its user.
+    per_day = (sent.groupBy(F.col("message_from").alias("user_id"), F.to_date("message_ts").alias("day"))
+               .agg(F.count(F.lit(1)).alias("n")))
+    before = (adds.select("group_id", "user_id", "added_at").join(per_day, "user_id")
+              .where(F.col("day") < F.to_date("added_at"))
+              .groupBy("group_id", "user_id").agg(F.sum("n").alias("before")))
+    # The latest message of each user in each group: one row per pair.
+    last_in_group = (sent.where(F.col("message_type").isNotNull())
+                     .groupBy(F.col("message_type").alias("group_id"), F.col("message_from").alias("user_id"))
+                     .agg(F.max("message_ts").alias("last_ts")))
+    wrote = (adds.select("group_id", "user_id", "added_at").join(last_in_group, ["group_id", "user_id"])
+             .select("group_id", "user_id", (F.col("last_ts") >= F.col("added_at")).cast("int").alias("wrote")))
+    history = before.join(wrote, ["group_id", "user_id"], "full")
     age_ok = F.coalesce(F.col("raw_age").between(13, 100), F.lit(False))
     return (adds.join(people, "user_id", "left").join(places, "group_id", "left")
             .join(group_adds, "group_id", "left").join(history, ["group_id", "user_id"], "left")
