@@ -24,9 +24,10 @@ from vaultline.functions.timing import epoch_micros, micros_between
 from vaultline.operators.activity import member_pairs
 from vaultline.operators.conversion import ADD_EVENT, known_ids
 
-# prior_messages counts the user's messages on days before the add.
+# prior_messages counts the user's messages on days before the add; wrote_before tells
+# whether the user had already written in that group before being added.
 FEATURES = ("age", "age_known", "account_days", "invited", "is_private", "group_days",
-            "prior_messages", "group_adds")
+            "prior_messages", "group_adds", "wrote_before")
 
 
 def _days(start: str, end: str) -> F.Column:
@@ -60,9 +61,10 @@ def added_pairs_with_features(users: DataFrame, groups: DataFrame, dialogs: Data
     # The latest message of each user in each group: one row per pair.
     last_in_group = (sent.where(F.col("message_type").isNotNull())
                      .groupBy(F.col("message_type").alias("group_id"), F.col("message_from").alias("user_id"))
-                     .agg(F.max("message_ts").alias("last_ts")))
+                     .agg(F.min("message_ts").alias("first_ts"), F.max("message_ts").alias("last_ts")))
     wrote = (adds.select("group_id", "user_id", "added_at").join(last_in_group, ["group_id", "user_id"])
-             .select("group_id", "user_id", (F.col("last_ts") >= F.col("added_at")).cast("int").alias("wrote")))
+             .select("group_id", "user_id", (F.col("last_ts") >= F.col("added_at")).cast("int").alias("wrote"),
+                     (F.col("first_ts") < F.col("added_at")).cast("double").alias("wrote_before")))
     history = before.join(wrote, ["group_id", "user_id"], "full")
     age_ok = F.coalesce(F.col("raw_age").between(13, 100), F.lit(False))
     return (adds.join(people, "user_id", "left").join(places, "group_id", "left")
@@ -75,6 +77,7 @@ def added_pairs_with_features(users: DataFrame, groups: DataFrame, dialogs: Data
                     F.coalesce(_days("group_registered", "added_at"), F.lit(0.0)).alias("group_days"),
                     F.log1p(F.coalesce("before", F.lit(0))).alias("prior_messages"),
                     F.coalesce("group_adds", F.lit(0.0)).alias("group_adds"),
+                    F.coalesce("wrote_before", F.lit(0.0)).alias("wrote_before"),
                     F.coalesce("wrote", F.lit(0)).cast("double").alias("label")))
 
 
