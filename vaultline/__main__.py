@@ -45,7 +45,7 @@ def main(argv: list[str] | None = None) -> None:
     q = sub.add_parser("report", help="run one report")
     q.add_argument("name", choices=sorted(REPORTS))
     q.add_argument("--data", required=True, help="folder with the Parquet tables")
-    q.add_argument("--out", default=None, help="write the report here as Parquet instead of printing it")
+    q.add_argument("--out", default=None, help="a new folder to write the report to as Parquet, instead of printing it")
     args = parser.parse_args(argv)
 
     spark = configure(SparkSession.builder.appName(f"vaultline-{args.command}")).getOrCreate()
@@ -55,7 +55,7 @@ def main(argv: list[str] | None = None) -> None:
     else:
         df = REPORTS[args.name](spark, args.data)
         if args.out:
-            df.write.mode("overwrite").parquet(args.out)
+            df.write.mode("errorifexists").parquet(args.out)
         else:
             df.show(1000, False)
 

@@ -7,6 +7,8 @@
   buckets join bucket by bucket, with no shuffle of either side.
 * Calendar tiers: recent dates stay daily, older ones roll up to months and the oldest to
   years, keeping the number of partitions small over long histories.
+
+Each writer expects a new location and refuses to write over an existing one.
 """
 
 from __future__ import annotations
@@ -26,13 +28,13 @@ def write_date_partitioned(df: DataFrame, ts_col: str, sort_col: str, path: str,
     dated = df.withColumn(date_col, F.to_date(ts_col))
     (dated.repartitionByRange(date_col, sort_col)
      .sortWithinPartitions(date_col, sort_col)
-     .write.mode("overwrite").partitionBy(date_col).parquet(path))
+     .write.mode("errorifexists").partitionBy(date_col).parquet(path))
 
 
 def write_bucketed(df: DataFrame, key: str, buckets: int, path: str, name_prefix: str) -> str:
     """Save ``df`` as a catalog table at ``path``, bucketed and sorted by ``key``; returns its name."""
     name = f"{name_prefix}_{uuid.uuid4().hex[:10]}"
-    (df.write.mode("overwrite").bucketBy(buckets, key).sortBy(key)
+    (df.write.mode("errorifexists").bucketBy(buckets, key).sortBy(key)
      .option("path", path).format("parquet").saveAsTable(name))
     return name
 
@@ -50,4 +52,4 @@ def compact_calendar_tiers(df: DataFrame, ts_col: str, as_of: date, path: str,
                .withColumn("tier_date", calendar_tier_date(d, as_of, months, years))
     # Range-partitioning on (tier_date, time) keeps a year tier from landing in one task.
     (tiered.repartitionByRange("tier_date", ts_col).sortWithinPartitions("tier_date", ts_col)
-     .write.mode("overwrite").partitionBy("tier_date").parquet(path))
+     .write.mode("errorifexists").partitionBy("tier_date").parquet(path))

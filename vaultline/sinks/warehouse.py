@@ -198,7 +198,7 @@ class Warehouse:
     def mark_done(self, run_tag: str, step: str) -> None:
         """Record that ``step`` of run ``run_tag`` has completed."""
         marker = self.spark.createDataFrame([(step,)], "step STRING")
-        marker.write.mode("overwrite").parquet(f"{self.root}/_progress/run={run_tag}/step={step}")
+        marker.write.mode("ignore").parquet(f"{self.root}/_progress/run={run_tag}/step={step}")
 
     def done_steps(self, run_tag: str) -> set[str]:
         """Steps of run ``run_tag`` recorded as completed (a handful of names)."""

@@ -118,7 +118,7 @@ def stream_group_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Distinct (kind, group, user) pairs are kept in the streaming state store and counted per
     group; after every micro-batch the complete counts are turned into the report and
-    published, replacing the previous version.
+    published as a new version (``epoch=<batch>``); readers take the latest version.
     """
     wh = Warehouse(spark, fresh_location(spark, "conversion_stream"))
     counts = (known_pair_stream(spark, data_dir).dropDuplicates(["kind", "group_id", "user_id"])
@@ -126,10 +126,18 @@ def stream_group_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     published = wh.path("group_conversion")
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        conversion_from_counts(batch).write.mode("overwrite").parquet(published)
+        # A replayed micro-batch recomputes the same version, so an existing one is kept.
+        conversion_from_counts(batch).write.mode("ignore").parquet(f"{published}/epoch={batch_name(epoch_id)}")
 
     run_each_batch(counts, publish, f"{wh.root}/_checkpoints/conversion", "complete").awaitTermination()
-    return spark.read.schema("group_id BIGINT, writers BIGINT, added BIGINT, conversion DOUBLE").parquet(published)
+    return latest_version(spark, published, "group_id BIGINT, writers BIGINT, added BIGINT, conversion DOUBLE")
+
+
+def latest_version(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """The rows of the newest ``epoch=`` version published under ``path``."""
+    versions = spark.read.schema(f"{ddl}, epoch STRING").parquet(path)
+    newest = versions.select("epoch").distinct().agg(F.max("epoch")).first()[0]
+    return versions.where(F.col("epoch") == newest).drop("epoch")
 
 
 # ---------------------------------------------------------------- first delivery of each message
