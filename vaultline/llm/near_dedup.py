@@ -137,8 +137,9 @@ def confirmed(pairs: DataFrame, docs: DataFrame, percent: int, group: int = 64)
             columns = list(zip(*linked, strict=True)) or [(), ()]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["hi", "lo"])
 
-    # The hub has the smallest id of its group and so comes first.
-    return (sent.join(docs, "doc_id").repartition("hub", "part").sortWithinPartitions("hub", "part", "doc_id")
+    # The hub has the smallest id of its group and so comes first. The list of what to send grows with
+    # the corpus, so it is merged with the texts rather than broadcast, at every size.
+    return (sent.hint("merge").join(docs, "doc_id").repartition("hub", "part").sortWithinPartitions("hub", "part", "doc_id")
             .select("hub", "doc_id", "text").mapInArrow(compare, "hi BIGINT, lo BIGINT").distinct())
 
 
