@@ -159,7 +159,7 @@ class Sequences:
 
 
 def pack(docs: DataFrame, ranks: str, length: int = 2048, end_id: int = 1,
-         shard_tokens: int = 2_000_000) -> DataFrame:
+         shard_tokens: int = 1_000_000) -> DataFrame:
     """Pack every document of ``docs`` (doc_id, text); one row per piece of a document.
 
     A piece has its document's id, its first token's place there, the tokens as little-endian
