@@ -74,10 +74,12 @@ def peel(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     rest["count"] -= right["count"]
     rest["digest"] ^= right["digest"]
     only = np.zeros((2, len(rest)), np.int64)
-    while True:
+    # Several digests can look like one by chance; the bound ends a loop that such a cell could start.
+    for _ in range(rest.shape[1]):
         digest, one = rest["digest"], np.abs(rest["count"]) == 1
-        pure = one & ((digest & np.uint64(0xFFFF)) == _check(digest & ~np.uint64(0xFFFF)))
-        row, cell = np.nonzero(pure)
+        row, cell = np.nonzero(one & ((digest & np.uint64(0xFFFF)) == _check(digest & ~np.uint64(0xFFFF))))
+        own = (cells_of(digest[row, cell], rest.shape[1]) == cell[:, None]).any(1)
+        row, cell = row[own], cell[own]
         if not len(row):
             break
         # A digest may be alone in several of its cells; it is taken out once.
