@@ -94,3 +94,34 @@ def test_hourly_counts_close_hours(spark):
     import datetime as dt
     early = {k for k in exact if k[1] < last_closed - dt.timedelta(days=4)}
     assert early <= got.keys()
+
+
+def test_tables_stored_as_folders_and_small_micro_batches(spark, tmp_path):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    for name in ("chat_users", "chat_groups", "dialogs", "group_log", "landing_lines"):
+        spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")).repartition(3).write.parquet(
+            str(tmp_path / f"{name}.parquet"))
+    for job, sql in CASES:
+        assert_same_rows(job(spark, str(tmp_path), max_files=2), sql, data_dir)
+
+
+def test_history_stream_appends_to_a_loaded_satellite_once(spark):
+    from vaultline.plans import vault_load
+    from vaultline.sources.extracts import read_extracts
+    data_dir = os.path.join(data_root(), "sf0.001")
+    wh = Warehouse(spark, fresh_location(spark, "live_history"))
+    vault_load.load_tables(read_extracts(spark, data_dir), wh, vault_load.VAULT_TABLES, vault_load.DEFAULT_RUN)
+    loaded = wh.vault("s_auth_history").count()
+    log = table_stream(spark, data_dir, "group_log")
+    jobs.history_stream(spark, log, wh, f"{wh.root}/_checkpoints/history")
+    assert wh.vault("s_auth_history").count() == 2 * loaded
+    assert Warehouse(spark, wh.root).vault("s_auth_history").count() == 2 * loaded
+
+
+def test_an_interrupted_version_is_not_read(spark):
+    wh = Warehouse(spark, fresh_location(spark, "versions"))
+    jobs.publish_version(wh, "report", spark.range(3), 0)
+    spark.range(1).write.parquet(f"{wh.path('report')}/000000000001-interrupted")
+    assert jobs.latest_version(wh, "report", "id BIGINT").count() == 3
+    jobs.publish_version(wh, "report", spark.range(5), 1)
+    assert jobs.latest_version(wh, "report", "id BIGINT").count() == 5

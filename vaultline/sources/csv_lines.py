@@ -25,12 +25,13 @@ from pyspark.sql import functions as F
 from vaultline.sources.landing import entity_of, is_blank
 from vaultline.specs import STAGING, Field, StagingTable
 
-_FIELD = r'"(?:[^"]|"")*"|[^,"]*'
+# Possessive quantifiers never go back, so a field or line of any length takes one pass and no stack.
+_FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
 # Applied to the line with a comma put in front, so every match consumes its separator.
 TOKEN_PATTERN = r",(" + _FIELD + r")"
-LINE_PATTERN = r"^(?:" + _FIELD + r")(?:,(?:" + _FIELD + r"))*$"
-INTEGER_PATTERN = r"^-?[0-9]+$"
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
+LINE_PATTERN = r"\A(?:" + _FIELD + r")(?:,(?:" + _FIELD + r"))*+\z"
+INTEGER_PATTERN = r"\A-?[0-9]+\z"
+TIMESTAMP_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?\z"
 BOOLEAN_SPELLINGS = ("true", "false", "t", "f", "1", "0")
 TRUE_SPELLINGS = ("true", "t", "1")
 

@@ -3,7 +3,7 @@
 Exactly-once results rest on two things: the checkpoint of each query records which input
 files were taken and which micro-batches committed, and every write is keyed by its
 micro-batch (a replayed batch replaces its own partition; vault appends add only what is
-missing). A query stopped at any point and started again with the same checkpoint
+missing). Jobs take at most ``max_files`` files per micro-batch, if given. A query stopped at any point and started again with the same checkpoint
 therefore neither loses nor repeats rows.
 
 Each job of the form ``job(spark, data_dir)`` streams the named tables of ``data_dir`` into a
@@ -12,6 +12,8 @@ new warehouse under the shared folder, drains the available input and returns th
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,49 +56,55 @@ def ingested_files(spark: SparkSession, wh: Warehouse) -> DataFrame:
                     F.coalesce("rejected", F.lit(0)).alias("rejected")))
 
 
-def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_landing_ingest(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Landing lines ingested as a stream; accepted and rejected lines per file once drained."""
     wh = Warehouse(spark, fresh_location(spark, "landing_stream"))
-    ingest_landing_stream(spark, table_stream(spark, data_dir, "landing_lines"), wh, f"{wh.root}/_checkpoints/ingest")
+    ingest_landing_stream(spark, table_stream(spark, data_dir, "landing_lines", max_files), wh, f"{wh.root}/_checkpoints/ingest")
     return ingested_files(spark, wh)
 
 
 # ---------------------------------------------------------------- membership history
 
 def history_stream(spark: SparkSession, log: DataFrame, wh: Warehouse, checkpoint: str, load_src: str = "s3") -> None:
-    """Append the activity link and history rows of every micro-batch of the membership log."""
+    """Append the activity link and history rows of every micro-batch of the membership log.
+
+    Rows carry their stream and micro-batch in ``load_src``. A micro-batch whose rows are there
+    was committed before a restart and is not appended again.
+    """
+    stream = hashlib.sha1(checkpoint.encode()).hexdigest()[:8]
+
     def each(batch: DataFrame, epoch_id: int) -> None:
-        run = Run(datetime.now(), load_src)
+        run = Run(datetime.now(), f"{load_src}:{stream}:{epoch_id}")
         rows = batch.select(*STAGING["group_log"].columns)
         vault_load.load_link({"group_log": rows}, wh, L_USER_GROUP_ACTIVITY, run)
-        history = vault.auth_history_rows(rows, wh.vault("h_users"), wh.vault("h_groups"))
-        wh.write_batch("s_auth_history", vault.stamp_audit_columns(history, run), batch_name(epoch_id))
+        if wh.vault_files("s_auth_history").where(F.col("load_src") == run.load_src).isEmpty():
+            history = vault.auth_history_rows(rows, wh.vault_files("h_users"), wh.vault_files("h_groups"))
+            wh.append_vault("s_auth_history", vault.stamp_audit_columns(history, run))
     run_each_batch(log, each, checkpoint).awaitTermination()
 
 
-def stream_auth_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_auth_history(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Membership events streamed into the activity link and history satellite."""
     wh = Warehouse(spark, fresh_location(spark, "history_stream"))
     staging = {"users": read_extract(spark, data_dir, "users"), "groups": read_extract(spark, data_dir, "groups")}
     first = Run(datetime.now(), "s3")
     vault_load.load_hub(staging, wh, H_USERS, first)
     vault_load.load_hub(staging, wh, H_GROUPS, first)
-    history_stream(spark, table_stream(spark, data_dir, "group_log"), wh, f"{wh.root}/_checkpoints/history")
-    ddl = "hk_l_user_group_activity BIGINT, user_id_from BIGINT, event STRING, event_dt TIMESTAMP_NTZ"
-    return wh.batch_table("s_auth_history", ddl)
+    history_stream(spark, table_stream(spark, data_dir, "group_log", max_files), wh, f"{wh.root}/_checkpoints/history")
+    return wh.vault("s_auth_history").select("hk_l_user_group_activity", "user_id_from", "event", "event_dt")
 
 
 # ---------------------------------------------------------------- live conversion
 
-def known_pair_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def known_pair_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """(kind, group_id, user_id): 'w' for a known user writing in a known group, 'a' for an add."""
     users = read_extract(spark, data_dir, "users").select(F.col("id").alias("user_id")).distinct()
     groups = read_extract(spark, data_dir, "groups").select(F.col("id").alias("group_id")).distinct()
-    writes = (table_stream(spark, data_dir, "dialogs")
+    writes = (table_stream(spark, data_dir, "dialogs", max_files)
               .where(F.col("message_type").isNotNull() & F.col("message_from").isNotNull())
               .select(F.lit("w").alias("kind"), F.col("message_type").alias("group_id"),
                       F.col("message_from").alias("user_id")))
-    adds = (table_stream(spark, data_dir, "group_log")
+    adds = (table_stream(spark, data_dir, "group_log", max_files)
             .where((F.col("event") == ADD_EVENT) & F.col("user_id").isNotNull())
             .select(F.lit("a").alias("kind"), "group_id", "user_id"))
     return (writes.unionByName(adds).join(users, "user_id", "left_semi").join(groups, "group_id", "left_semi"))
@@ -113,31 +121,40 @@ def conversion_from_counts(counts: DataFrame) -> DataFrame:
                     (F.col("writers") / F.col("added")).alias("conversion")))
 
 
-def stream_group_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_group_conversion(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Group conversion kept current while messages and membership events stream in.
 
     Distinct (kind, group, user) pairs are kept in the streaming state store and counted per
     group; after every micro-batch the complete counts are turned into the report and
-    published as a new version (``epoch=<batch>``); readers take the latest version.
+    published as a new version; readers take the latest complete one.
     """
     wh = Warehouse(spark, fresh_location(spark, "conversion_stream"))
-    counts = (known_pair_stream(spark, data_dir).dropDuplicates(["kind", "group_id", "user_id"])
+    counts = (known_pair_stream(spark, data_dir, max_files).dropDuplicates(["kind", "group_id", "user_id"])
               .groupBy("kind", "group_id").agg(F.count(F.lit(1)).alias("users")))
-    published = wh.path("group_conversion")
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        # A replayed micro-batch recomputes the same version, so an existing one is kept.
-        conversion_from_counts(batch).write.mode("ignore").parquet(f"{published}/epoch={batch_name(epoch_id)}")
+        publish_version(wh, "group_conversion", conversion_from_counts(batch), epoch_id)
 
     run_each_batch(counts, publish, f"{wh.root}/_checkpoints/conversion", "complete").awaitTermination()
-    return latest_version(spark, published, "group_id BIGINT, writers BIGINT, added BIGINT, conversion DOUBLE")
+    return latest_version(wh, "group_conversion", "group_id BIGINT, writers BIGINT, added BIGINT, conversion DOUBLE")
+
+
+def publish_version(wh: Warehouse, name: str, rows: DataFrame, epoch_id: int) -> None:
+    """Write a complete version of a result to a folder of its own, then mark it as published.
+
+    A version that was interrupted has no mark; its micro-batch is replayed into a new folder.
+    """
+    version = f"{batch_name(epoch_id)}-{uuid.uuid4().hex[:8]}"
+    rows.write.parquet(f"{wh.path(name)}/{version}")
+    wh.mark_done(name, version)
 
 
-def latest_version(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    """The rows of the newest ``epoch=`` version published under ``path``."""
-    versions = spark.read.schema(f"{ddl}, epoch STRING").parquet(path)
-    newest = versions.select("epoch").distinct().agg(F.max("epoch")).first()[0]
-    return versions.where(F.col("epoch") == newest).drop("epoch")
+def latest_version(wh: Warehouse, name: str, ddl: str) -> DataFrame:
+    """The rows of the newest published version of a result."""
+    published = wh.done_steps(name)
+    if not published:
+        return wh.spark.createDataFrame([], ddl)
+    return wh.spark.read.schema(ddl).parquet(f"{wh.path(name)}/{max(published)}")
 
 
 # ---------------------------------------------------------------- first delivery of each message
@@ -169,10 +186,10 @@ def dedup_stream(spark: SparkSession, messages: DataFrame, wh: Warehouse, checkp
     run_each_batch(messages, each, checkpoint).awaitTermination()
 
 
-def stream_dedup_dialogs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_dialogs(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """The message stream without re-deliveries: the first row of each message id."""
     wh = Warehouse(spark, fresh_location(spark, "dedup_stream"))
-    dedup_stream(spark, table_stream(spark, data_dir, "dialogs", with_position=True), wh,
+    dedup_stream(spark, table_stream(spark, data_dir, "dialogs", max_files, with_position=True), wh,
                  f"{wh.root}/_checkpoints/dedup")
     return wh.keyed_table("dialogs_first", DIALOG_DDL, "message_id")
 
@@ -196,11 +213,11 @@ def hourly_group_messages(messages: DataFrame, lateness: str = "3 days", writers
                          wall_clock(F.col("window.end")).alias("hour_end"), "messages", "writers")
 
 
-def stream_hourly_group_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_group_messages(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Hourly message and writer counts per group from the message stream, for closed hours."""
     wh = Warehouse(spark, fresh_location(spark, "hourly_stream"))
     out = wh.path("hourly_group_messages")
-    query = (hourly_group_messages(table_stream(spark, data_dir, "dialogs")).writeStream
+    query = (hourly_group_messages(table_stream(spark, data_dir, "dialogs", max_files)).writeStream
              .outputMode("append").format("parquet").option("path", out)
              .option("checkpointLocation", f"{wh.root}/_checkpoints/hourly").trigger(availableNow=True).start())
     query.awaitTermination()

@@ -1,7 +1,7 @@
 """Streaming sources and the run helper shared by the streaming jobs.
 
-A table stream watches a folder for Parquet files of one table (``<name>*.parquet``) and
-reads each new file once; the checkpoint records which files were taken, so a restarted
+A table stream watches a folder for what belongs to one table (``<name>*.parquet``, files or
+folders of part files) and reads each new file once; the checkpoint records which files were taken, so a restarted
 query resumes where it stopped. Jobs run with an available-now trigger: they process what
 has arrived, in as many micro-batches as the source allows, and stop.
 """
@@ -18,20 +18,20 @@ from vaultline.functions.timing import epoch_micros, from_epoch_micros
 
 
 
-
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None,
                  with_position: bool = False) -> DataFrame:
-    """Rows of every ``<name>*.parquet`` file arriving in ``folder``.
+    """Rows of every file arriving in ``folder`` as ``<name>*.parquet`` or in a folder of such a name.
+
+    ``max_files_per_trigger`` bounds a micro-batch, so that a backlog is worked off in parts.
 
     With ``with_position`` the rows carry their arrival position: ``file_time``, ``file_path``
     and ``row_index`` (the row's place in its file).
     """
-    pattern = f"{name}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    pattern = f"{folder.rstrip('/')}/{name}*.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(pattern).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.parquet(folder)
+    df = reader.parquet(pattern)
     if with_position:
         df = df.select("*", F.col("_metadata.file_modification_time").alias("file_time"),
                        F.col("_metadata.file_path").alias("file_path"),
