@@ -1,11 +1,9 @@
-"""Forecast against a numpy least-squares fit, the propensity model on held-out adds, and
+"""Forecast of a known trend, the propensity model on held-out adds, and
 point-in-time profiles against a hand-built satellite history."""
 
 import datetime as dt
 import os
 
-import numpy as np
-
 from tests.conftest import data_root
 from vaultline.operators import models
 from vaultline.plans import model_reports, profile_history
@@ -13,26 +11,22 @@ from vaultline.sinks.warehouse import Warehouse, fresh_location
 from vaultline.specs import Run
 
 
-def test_forecast_matches_numpy_fit(spark):
-    # Weekly adds made up for the test: group 1 grows by 2 a week, group 2 has one add.
-    monday = dt.datetime(2024, 1, 1)
-    log = []
-    for week in range(12):
-        for i in range(2 * week + 1):
-            log.append((1, 1000 * week + i, None, "add", monday + dt.timedelta(weeks=week, hours=i)))
-    log.append((2, 5, None, "add", monday + dt.timedelta(weeks=3)))
-    log.append((2, 6, None, "ADD", monday + dt.timedelta(weeks=4)))
-    group_log = spark.createDataFrame(log, "group_id BIGINT, user_id BIGINT, user_id_from BIGINT, event STRING, "
-                                           "datetime TIMESTAMP_NTZ")
-    dialogs = spark.createDataFrame([(1, monday, 7, None, "hi", 1)], "message_id BIGINT, message_ts TIMESTAMP_NTZ, "
-                                    "message_from BIGINT, message_to BIGINT, message STRING, message_type BIGINT")
-    got = {(r.group_id, r.week_start): r.forecast_adds
-           for r in models.growth_forecast(group_log, dialogs, 12, 4).collect()}
-    for g, series in ((1, [2 * w + 1 for w in range(12)]), (2, [0, 0, 0, 1] + [0] * 8)):
-        slope, icpt = np.polyfit(np.arange(12), np.array(series, dtype=float), 1)
-        for h in range(1, 5):
-            week = (monday + dt.timedelta(weeks=11 + h)).date()
-            assert abs(got[(g, week)] - max(0.0, icpt + slope * (11 + h))) < 1e-9
+def test_forecast_is_the_weighted_trend_and_survives_a_far_date(spark):
+    """Made-up activity: two more adds every week, one writer a week, and one row dated 2099."""
+    start = dt.datetime(2024, 1, 1)
+    adds = [(1, 100 * week + i, None, "add", start + dt.timedelta(weeks=week)) for week in range(40)
+            for i in range(2 * week + 1)]
+    adds += [(g, 1, None, "add", start + dt.timedelta(weeks=39)) for g in range(2, 60)]
+    log = spark.createDataFrame([*adds, (1, 7, None, "add", dt.datetime(2099, 1, 1))],
+                                "group_id BIGINT, user_id BIGINT, user_id_from BIGINT, event STRING, datetime TIMESTAMP_NTZ")
+    said = spark.createDataFrame([(i, start + dt.timedelta(weeks=i), 5, None, "x", 1) for i in range(40)],
+                                 "message_id BIGINT, message_ts TIMESTAMP_NTZ, message_from BIGINT, message_to BIGINT, "
+                                 "message STRING, message_type BIGINT")
+    rows = models.growth_forecast(log, said).where("group_id = 1").orderBy("week_start").collect()
+    # The week in which activity ends is not full, so the forecast starts with it.
+    assert [r.week_start for r in rows] == [(start + dt.timedelta(weeks=39 + i)).date() for i in range(4)]
+    assert [round(r.forecast_adds, 6) for r in rows] == [79, 81, 83, 85]
+    assert [round(r.forecast_writers, 6) for r in rows] == [1, 1, 1, 1]
 
 
 def test_propensity_scores_members_and_beats_chance(spark):

@@ -11,6 +11,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -118,9 +119,27 @@ def weekly_series(events: DataFrame, ts: str, value: F.Column, name: str) -> Dat
             .agg(value.alias(name)))
 
 
-def growth_forecast(group_log: DataFrame, dialogs: DataFrame, history_weeks: int = 12,
+def last_full_week(weekly: DataFrame) -> date | None:
+    """The week before the one in which activity ends.
+
+    The end is the last week with at least a tenth of a usual week's activity, so a few rows
+    dated far ahead do not move it.
+    """
+    activity = F.coalesce("adds", F.lit(0)) + F.coalesce("writers", F.lit(0))
+    weeks = weekly.groupBy("week").agg(F.sum(activity).alias("activity"))
+    usual = weeks.agg(F.median("activity")).first()[0]
+    if usual is None:
+        return None
+    return weeks.where(F.col("activity") >= usual / 10).agg(F.max("week")).first()[0] - timedelta(days=7)
+
+
+def growth_forecast(group_log: DataFrame, dialogs: DataFrame, half_life_weeks: float = 8.0,
                     horizon_weeks: int = 4) -> DataFrame:
-    """Per group and coming week: forecast adds and distinct writers from the trailing weekly trend."""
+    """Per group and coming week: forecast adds and distinct writers from the weekly trend.
+
+    A line is fitted to every full week since the group's first activity; a week counts half as
+    much as one ``half_life_weeks`` later.
+    """
     adds = weekly_series(group_log.where((F.col("event") == ADD_EVENT) & F.col("user_id").isNotNull()
                                          & F.col("datetime").isNotNull()),
                          "datetime", F.count_distinct("user_id"), "adds")
@@ -129,25 +148,27 @@ def growth_forecast(group_log: DataFrame, dialogs: DataFrame, history_weeks: int
                            .withColumnRenamed("message_type", "group_id"),
                            "message_ts", F.count_distinct("message_from"), "writers")
     weekly = adds.join(writes, ["group_id", "week"], "full")
-    last = weekly.agg(F.max("week")).first()[0]
+    last = last_full_week(weekly)
     if last is None:
         return weekly.sparkSession.createDataFrame(
             [], "group_id BIGINT, week_start DATE, forecast_adds DOUBLE, forecast_writers DOUBLE")
-    # A dense trailing window: weeks with no activity count as zero.
-    window = (weekly.select("group_id").distinct()
-              .select("group_id", F.explode(F.sequence(F.lit(0), F.lit(history_weeks - 1))).alias("x"),
-                      F.lit(last).alias("last_week"))
-              .withColumn("week", F.date_sub("last_week", F.lit(7) * (F.lit(history_weeks - 1) - F.col("x")))))
-    series = (window.join(weekly, ["group_id", "week"], "left")
-              .select("group_id", "x", "last_week", F.coalesce("adds", F.lit(0)).cast("double").alias("adds"),
-                      F.coalesce("writers", F.lit(0)).cast("double").alias("writers")))
-    fit = (series.groupBy("group_id", "last_week")
-           .agg(F.regr_slope("adds", "x").alias("adds_slope"), F.regr_intercept("adds", "x").alias("adds_icpt"),
-                F.regr_slope("writers", "x").alias("writers_slope"),
-                F.regr_intercept("writers", "x").alias("writers_icpt")))
-    ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon_weeks))).alias("h"))
-    x = F.lit(history_weeks - 1) + F.col("h")
-    return ahead.select(
-        "group_id", F.date_add("last_week", F.col("h") * 7).alias("week_start"),
-        F.greatest(F.lit(0.0), F.col("adds_icpt") + F.col("adds_slope") * x).alias("forecast_adds"),
-        F.greatest(F.lit(0.0), F.col("writers_icpt") + F.col("writers_slope") * x).alias("forecast_writers"))
+    # Weeks without activity count as zero; x is 0 in the last full week and negative before it.
+    weeks = (weekly.groupBy("group_id").agg(F.least(F.min("week"), F.lit(last)).alias("first"))
+             .select("group_id", F.explode(F.sequence("first", F.lit(last), F.expr("INTERVAL 7 DAYS"))).alias("week")))
+    series = (weeks.join(weekly, ["group_id", "week"], "left")
+              .select("group_id", (F.datediff("week", F.lit(last)) / 7).alias("x"),
+                      F.coalesce("adds", F.lit(0)).alias("adds"), F.coalesce("writers", F.lit(0)).alias("writers"))
+              .withColumn("w", F.pow(F.lit(0.5), -F.col("x") / half_life_weeks)))
+    sums = series.groupBy("group_id").agg(
+        F.sum("w").alias("w"), F.sum(F.col("w") * F.col("x")).alias("x"), F.sum(F.col("w") * F.col("x") ** 2).alias("xx"),
+        *[F.sum(F.col("w") * F.col(y)).alias(y) for y in ("adds", "writers")],
+        *[F.sum(F.col("w") * F.col("x") * F.col(y)).alias(f"x_{y}") for y in ("adds", "writers")])
+    spread = F.col("w") * F.col("xx") - F.col("x") ** 2
+
+    def at(y: str) -> F.Column:
+        slope = F.when(spread > 1e-9, (F.col("w") * F.col(f"x_{y}") - F.col("x") * F.col(y)) / spread).otherwise(0.0)
+        return F.greatest(F.lit(0.0), (F.col(y) - slope * F.col("x")) / F.col("w") + slope * F.col("ahead"))
+
+    ahead = sums.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon_weeks))))
+    return ahead.select("group_id", F.date_add(F.lit(last), F.col("ahead") * 7).alias("week_start"),
+                        at("adds").alias("forecast_adds"), at("writers").alias("forecast_writers"))

@@ -25,4 +25,4 @@ def writer_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_growth_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per group, forecast adds and distinct writers for each of the next four weeks."""
     s = read_extracts(spark, data_dir)
-    return models.growth_forecast(s["group_log"], s["dialogs"], history_weeks=12, horizon_weeks=4)
+    return models.growth_forecast(s["group_log"], s["dialogs"], horizon_weeks=4)
