@@ -58,5 +58,5 @@ def test_late_messages_with_sparse_ids_and_recursive_blocks(spark):
     data_dir = os.path.join(data_root(), "odd")
     dialogs = read_extract(spark, data_dir, "dialogs")
     # Tiny blocks and a tiny summary limit force two levels of block summaries.
-    df = late_messages(dialogs, 10, block_bits=3, single_task_rows=50)
+    df = late_messages(dialogs, 10, block_bits=3)
     assert_same_rows(df, ar.LATE_MESSAGE_REPORT_SQL, data_dir)

@@ -240,33 +240,29 @@ def dialog_sessions(dialogs: DataFrame, gap_minutes: int = 30) -> DataFrame:
             .select("user_id", "session_start", "session_end", "messages"))
 
 
-def exclusive_prefix_max(df: DataFrame, key: str, value: str, block_bits: int = 20,
-                         single_task_rows: int = 1_000_000) -> DataFrame:
+def exclusive_prefix_max(df: DataFrame, key: str, value: str, block_bits: int = 20, levels: int = 3) -> DataFrame:
     """``df`` with ``prior``: the largest ``value`` among rows with a smaller ``key``.
 
     Keys are cut into fixed blocks of 2**block_bits keys; inside a block a window gives the
-    running maximum, and the maximum of all earlier blocks comes from a per-block summary.
-    When that summary itself is large (sparse keys), it is treated the same way, block by
-    block, so no task ever orders more than one block or ``single_task_rows`` summary rows.
+    running maximum. The maximum of all earlier blocks comes from a summary with one row per
+    block, which is treated the same way, ``levels`` times in all. With the defaults no task
+    orders more than 2**20 keys, or 2**24 for keys that span all 64 bits.
     """
+    if levels == 1:
+        before_row = Window.orderBy(key).rangeBetween(Window.unboundedPreceding, -1)
+        return df.withColumn("prior", F.max(value).over(before_row))
     blocked = df.withColumn("_block", F.shiftright(F.col(key), block_bits))
     in_block = Window.partitionBy("_block").orderBy(key).rangeBetween(Window.unboundedPreceding, -1)
     local = blocked.withColumn("_local", F.max(value).over(in_block))
-    summary = blocked.groupBy("_block").agg(F.max(value).alias("_block_max"))
-    if summary.count() <= single_task_rows:
-        before = summary.select("_block", F.max("_block_max").over(
-            Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
-    else:
-        blocks = summary.select(F.col("_block").alias("_key"), F.col("_block_max").alias("_value"))
-        before = (exclusive_prefix_max(blocks, "_key", "_value", block_bits, single_task_rows)
-                  .select(F.col("_key").alias("_block"), F.col("prior").alias("_before")))
+    blocks = blocked.groupBy(F.col("_block").alias("_key")).agg(F.max(value).alias("_value"))
+    before = (exclusive_prefix_max(blocks, "_key", "_value", block_bits, levels - 1)
+              .select(F.col("_key").alias("_block"), F.col("prior").alias("_before")))
     return (local.join(before, "_block")
             .withColumn("prior", F.greatest("_local", "_before"))
             .drop("_block", "_local", "_before"))
 
 
-def late_messages(dialogs: DataFrame, tolerance_minutes: int = 10, block_bits: int = 20,
-                  single_task_rows: int = 1_000_000) -> DataFrame:
+def late_messages(dialogs: DataFrame, tolerance_minutes: int = 10, block_bits: int = 20) -> DataFrame:
     """Messages written more than ``tolerance_minutes`` before a message that arrived earlier.
 
     Arrival order is message id; the latest earlier time comes from a blocked prefix maximum
@@ -274,7 +270,7 @@ def late_messages(dialogs: DataFrame, tolerance_minutes: int = 10, block_bits: i
     """
     pairs = (dialogs.where(F.col("message_ts").isNotNull())
              .select("message_id", "message_ts").distinct())
-    prior = exclusive_prefix_max(pairs, "message_id", "message_ts", block_bits, single_task_rows)
+    prior = exclusive_prefix_max(pairs, "message_id", "message_ts", block_bits)
     lag_us = _micros_between(F.col("message_ts"), F.col("prior_max_ts"))
     return (prior.select("message_id", "message_ts", F.col("prior").alias("prior_max_ts"))
             .where(lag_us > F.lit(tolerance_minutes * 60 * 1_000_000))

@@ -64,11 +64,22 @@ def _both_directions(edges: DataFrame) -> DataFrame:
         edges.select(F.col("lo").alias("v"), F.col("hi").alias("u")))
 
 
+def _join_hot(many: DataFrame, one: DataFrame, key: str, spread: str, parts: int = 8) -> DataFrame:
+    """Join ``many`` with the single row that ``one`` has per ``key``.
+
+    The rows of one key are dealt over ``parts`` tasks by ``spread``, each with a copy of the
+    single row, since the centre of a large component has a neighbour in every second row.
+    """
+    dealt = many.withColumn("_part", F.pmod(F.hash(spread), F.lit(parts)))
+    copied = one.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return dealt.join(copied, [key, "_part"]).drop("_part")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every larger neighbour of v to the smallest id around v."""
     nbr = _both_directions(edges)
     smallest = nbr.groupBy("v").agg(F.least(F.min("u"), F.col("v")).alias("m"))
-    return (nbr.where(F.col("u") > F.col("v")).join(smallest, "v")
+    return (_join_hot(nbr.where(F.col("u") > F.col("v")), smallest, "v", "u")
             .select(F.col("u").alias("hi"), F.col("m").alias("lo")).distinct())
 
 
@@ -98,4 +109,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labelled = (nodes.join(star, "user_id", "left")
                 .select("user_id", F.coalesce("component_id", "user_id").alias("component_id")))
     sizes = labelled.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
-    return labelled.join(sizes, "component_id").select("user_id", "component_id", "component_size")
+    return _join_hot(labelled, sizes, "component_id", "user_id").select("user_id", "component_id", "component_size")

@@ -75,15 +75,18 @@ def resolve_pairs(staging: DataFrame, hubs: dict[str, DataFrame], spec: LinkSpec
 def link_rows(staging: DataFrame, hubs: dict[str, DataFrame], spec: LinkSpec) -> DataFrame:
     """Link rows of every resolvable pair (both ids present in their hubs).
 
-    Existence is checked on the hub hash keys, so a hub stored bucketed by its key is read
-    bucket by bucket and only the pairs move.
+    Hubs are best given without buckets: a small one is then broadcast, and an id that holds a
+    large share of all rows is split over several tasks.
     """
     first_hk, second_hk = spec.first.hash_key, spec.second.hash_key
     keyed = link_pairs(staging, spec).select(
         link_key("first_id", "second_id").alias(spec.hash_key),
         hash_key("first_id").alias(first_hk), hash_key("second_id").alias(second_hk))
-    resolved = (keyed.join(hubs[spec.first.table].select(first_hk), first_hk, "left_semi")
-                .join(hubs[spec.second.table].select(second_hk), second_hk, "left_semi"))
+    resolved = keyed
+    for hub in (spec.first, spec.second):
+        # A hub loaded from the link's own source holds every id the source has.
+        if hub.source != spec.source:
+            resolved = resolved.join(hubs[hub.table].select(hub.hash_key), hub.hash_key, "left_semi")
     return resolved.select(*spec.columns)
 
 

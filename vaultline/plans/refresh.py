@@ -91,12 +91,26 @@ def run_refresh(spark: SparkSession, extracts_dir: str, landing_uri: str, wareho
     return refresh(spark, extracts_dir, lines, Warehouse(spark, warehouse_root), Run(load_dt, load_src))
 
 
+def load_staging(spark: SparkSession, landing_uri: str, warehouse_root: str, load_dt: datetime,
+                 load_src: str = "s3") -> DataFrame:
+    """Entry point: load a landing folder into staging and reject tables only; rows per table."""
+    wh, run = Warehouse(spark, warehouse_root), Run(load_dt, load_src)
+    load_landing(scan_landing_folder(spark, landing_uri), wh, tuple(STAGING), run.tag)
+    frames = [(name, wh.batch_rows(name, spec.ddl, run.tag)) for name, spec in STAGING.items()]
+    frames += [(f"{name}_rej", wh.batch_rows(f"{name}_rej", REJECT_DDL, run.tag)) for name in STAGING]
+    return vault_load.count_rows(frames, "rows_added")
+
+
 # ---------------------------------------------------------------- jobs
 
+def refresh_warehouse_at(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Whole refresh of the warehouse at ``root``: landing batch, staging, rejects and the whole vault."""
+    return refresh(spark, data_dir, read_landing_lines(spark, data_dir), Warehouse(spark, root), REFRESH_RUN)
+
+
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole refresh into a new warehouse: landing batch, staging, rejects and the whole vault."""
-    wh = Warehouse(spark, fresh_location(spark, "refresh"))
-    return refresh(spark, data_dir, read_landing_lines(spark, data_dir), wh, REFRESH_RUN)
+    """Whole refresh into a new warehouse."""
+    return refresh_warehouse_at(spark, data_dir, fresh_location(spark, "refresh"))
 
 
 def stop_after(step_name: str) -> Callable[[str], None]:

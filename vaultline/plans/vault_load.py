@@ -34,7 +34,7 @@ def load_hub(staging: dict[str, DataFrame], wh: Warehouse, spec: HubSpec, run: R
 
 
 def hubs_of(wh: Warehouse) -> dict[str, DataFrame]:
-    return {h.table: wh.vault(h.table) for h in HUBS}
+    return {h.table: wh.vault_files(h.table) for h in HUBS}
 
 
 def load_link(staging: dict[str, DataFrame], wh: Warehouse, spec: LinkSpec, run: Run) -> None:
@@ -53,7 +53,7 @@ def load_admin_satellite(wh: Warehouse, run: Run) -> None:
 
 
 def load_auth_history(staging: dict[str, DataFrame], wh: Warehouse, run: Run) -> None:
-    rows = vault.new_auth_history_rows(staging["group_log"], wh.vault("h_users"), wh.vault("h_groups"),
+    rows = vault.new_auth_history_rows(staging["group_log"], wh.vault_files("h_users"), wh.vault_files("h_groups"),
                                        wh.vault("s_auth_history"), run)
     wh.append_vault("s_auth_history", rows)
 
@@ -401,8 +401,8 @@ AUDIT_VAULT_INTEGRITY_SQL = ("SELECT check_name, 0::BIGINT AS violations FROM (V
 def conversion_over_vault(wh: Warehouse) -> DataFrame:
     """Group conversion read from stored vault tables: group hub, group-message link and sender
     link give the writers; activity link and history satellite give the added users."""
-    writers = conv.writers_from_vault(wh.vault("h_groups"), wh.vault("l_groups_dialogs"), wh.vault("l_user_message"))
-    added = conv.added_from_vault(wh.vault("h_groups"), wh.vault("l_user_group_activity"), wh.vault("s_auth_history"))
+    writers = conv.writers_from_vault(wh.vault_files("h_groups"), wh.vault("l_groups_dialogs"), wh.vault("l_user_message"))
+    added = conv.added_from_vault(wh.vault_files("h_groups"), wh.vault("l_user_group_activity"), wh.vault("s_auth_history"))
     return conv.group_conversion(writers, added)
 
 

@@ -32,9 +32,12 @@ def write_date_partitioned(df: DataFrame, ts_col: str, sort_col: str, path: str,
 
 
 def write_bucketed(df: DataFrame, key: str, buckets: int, path: str, name_prefix: str) -> str:
-    """Save ``df`` as a catalog table at ``path``, bucketed and sorted by ``key``; returns its name."""
+    """Save ``df`` as a catalog table at ``path``, bucketed and sorted by ``key``; returns its name.
+
+    Rows are dealt by bucket first, so each bucket is one file, not one for every task.
+    """
     name = f"{name_prefix}_{uuid.uuid4().hex[:10]}"
-    (df.write.mode("errorifexists").bucketBy(buckets, key).sortBy(key)
+    (df.repartition(buckets, key).write.mode("errorifexists").bucketBy(buckets, key).sortBy(key)
      .option("path", path).format("parquet").saveAsTable(name))
     return name
 

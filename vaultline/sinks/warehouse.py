@@ -4,8 +4,9 @@ A warehouse is a folder of Parquet tables. Vault tables are partitioned by ``loa
 (the date of ``load_dt``) and bucketed and sorted by their hash key (their first column),
 and registered in the session catalog at their location. Joins on the hash key, such as
 the anti join that finds new hub or link keys, then read the stored side bucket by bucket
-and shuffle only the new rows. The bucket count is fixed when a warehouse is first
-written; pass the same count whenever it is opened again.
+and shuffle only the new rows. The bucket count is chosen when a warehouse is first written
+(by default the session's number of shuffle partitions), stored with it, and read back
+whenever it is opened again.
 
 Staging, reject and other batch tables are plain partitioned Parquet folders. Appends go
 through Spark's file commit protocol: a failed or lost task leaves no rows, and a failed
@@ -50,16 +51,17 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/vaultline/{name}-{uuid.uuid4().hex[:12]}"
 
 
-DEFAULT_BUCKETS = 8
-
-
 class Warehouse:
-    """Parquet tables under one root folder."""
+    """Parquet tables under one root folder.
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+    ``buckets`` counts only for a warehouse that has no table yet.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets
+        self._buckets = buckets
+        self._layout_known = False
         self._prefix = "vaultline_" + hashlib.sha1(self.root.encode()).hexdigest()[:12]
         self._registered: set[str] = set()
         self._lock = threading.Lock()
@@ -67,6 +69,18 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    @property
+    def buckets(self) -> int:
+        """The bucket count stored with the warehouse; chosen and stored on first use."""
+        if not self._layout_known:
+            layout = self._read("_layout", "buckets INT")
+            if layout is None:
+                wanted = self._buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+                self.spark.createDataFrame([(wanted,)], "buckets INT").write.mode("ignore").parquet(self.path("_layout"))
+                layout = self._read("_layout", "buckets INT")
+            self._buckets, self._layout_known = layout.first()[0], True
+        return self._buckets
+
     def _read(self, table: str, ddl: str) -> DataFrame | None:
         try:
             return self.spark.read.schema(ddl).parquet(self.path(table))
@@ -103,6 +117,14 @@ class Warehouse:
         """A vault table's rows (empty if never written), audit columns included."""
         return self.spark.table(self._register(table)).select(*vault_columns(table))
 
+    def vault_files(self, table: str) -> DataFrame:
+        """The same rows without their buckets, for joins in which one key may have very many rows.
+
+        Spark then knows the table's size: it can broadcast a small one, and split a skewed join.
+        """
+        found = self._read(table, f"{VAULT_DDL[table]}, {AUDIT_DDL}")
+        return self.vault(table) if found is None else found.select(*vault_columns(table))
+
     def append_vault(self, table: str, rows: DataFrame) -> None:
         """Append rows to a vault table, in the partition of their load date and the bucket of their key."""
         name = self._register(table)
