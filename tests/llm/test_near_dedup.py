@@ -40,3 +40,23 @@ def test_groups_equal_those_of_all_pairs(spark):
 def test_odd_and_empty_tables(odd_docs, odd_texts, no_docs):
     assert found(near_dedup.group_near_duplicates(odd_docs)) == plain_groups(odd_texts)
     assert near_dedup.group_near_duplicates(no_docs).count() == 0
+
+
+def test_pairs_that_no_hub_has_are_found_in_blocks(spark):
+    """Made-up texts, each a few words away from the one before it, under keys cut into many blocks."""
+    draw = random.Random(5)
+    words, texts = [f"w{i}" for i in range(150)], {}
+    for i in range(60):
+        words = list(words)
+        words[draw.randrange(150)] = f"new{i}"
+        texts[(i * 37) % 60] = " ".join(words)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id BIGINT, text STRING")
+    classes = docs.mapInArrow(near_dedup._profile, "doc_id BIGINT, n_shingles BIGINT, digest BINARY, signature BINARY, "
+                                                   "sketch BINARY")
+    none = spark.createDataFrame([], "doc_id BIGINT, component_id BIGINT")
+    keys = near_dedup.shared_keys(classes)
+    pairs = {(r.hub, r.doc_id) for r in near_dedup.pairs_across_groups(keys, classes, none, block=8).collect()}
+    sets = {i: set(near_dedup.shingles(t).tolist()) for i, t in texts.items()}
+    linked = {(i, j) for i in texts for j in texts
+              if i < j and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])}
+    assert linked and linked <= pairs

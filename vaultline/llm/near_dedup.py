@@ -8,10 +8,16 @@ difference. So each chunk gives six keys, each without one of its symbols, and e
 meets under a key.
 
 Documents with equal sets are first merged into a class, so that thousands of copies count as
-one. Under each key, a class is compared with the first class there and with those just before
-it, not with all: what counts is which documents are connected. The distance of the signatures
-drops most false pairs, and the full sets of the rest decide. The texts to compare travel to
-their partner once; a class with very many partners is spread over several tasks.
+one. Then come two passes. The first compares a class under each key only with the first class
+there and with those just before it, which already connects most of each group. The second
+compares the signatures of all classes under a key that are not yet in one group, so no pair
+within the distance is left out, yet the pairs inside a large group are never listed. Keys with
+very many classes are cut into blocks, and each task compares two of them. There, a finer sketch
+of the sets must be alike too, which spares most texts that only resemble each other.
+
+The distance of the signatures drops most false pairs, and the full sets of the rest decide. The
+texts to compare travel to their partner once; a class with very many partners is spread over
+several tasks.
 
 Texts without words have an empty set and are linked with nothing; with fewer than five words,
 all of them are the one run. Rows that repeat an id are one document. An empty table gives no
@@ -37,6 +43,9 @@ RUN = 5
 CHUNKS, CHUNK = 12, 6
 SYMBOLS = CHUNKS * CHUNK
 MOST_APART = 2 * CHUNKS - 1
+BINS = 1 << 9
+LEAST_ALIKE = 0.78  # sets that share 85 % have sketches less alike than this once in ten thousand times
+BLOCK = 1024  # about how many classes under a key one task compares with as many others
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 # Odd multipliers, one per symbol, each a different permutation of the 64-bit numbers.
 PERMUTATIONS = np.random.default_rng(72).integers(0, 1 << 63, SYMBOLS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -64,14 +73,23 @@ def signature(runs: np.ndarray) -> bytes:
     return (least >> np.uint64(16)).astype(np.uint8).tobytes()
 
 
+def sketch(runs: np.ndarray) -> bytes:
+    """Eight bits, never 0, of the least hash in each of ``BINS`` equal ranges; 0 where there is none."""
+    ranges, first = np.unique(runs >> np.uint64(55), return_index=True)
+    found = np.zeros(BINS, np.uint8)
+    found[ranges.astype(np.int64)] = runs[first] % np.uint64(255) + np.uint64(1)
+    return found.tobytes()
+
+
 def _profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [shingles(text) for text in texts(batch.column("text"))]
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
              pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
-             pa.array([signature(s) if len(s) else None for s in sets], pa.binary())],
-            ["doc_id", "n_shingles", "digest", "signature"])
+             pa.array([signature(s) if len(s) else None for s in sets], pa.binary()),
+             pa.array([sketch(s) if len(s) else None for s in sets], pa.binary())],
+            ["doc_id", "n_shingles", "digest", "signature", "sketch"])
 
 
 def _keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,15 +113,21 @@ def symbols_apart(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series((a != b).sum(1).astype(np.int32))
 
 
-def close_pairs(classes: DataFrame, before: int = 3) -> DataFrame:
-    """Pairs (hub, doc_id) of classes (doc_id, signature) that meet under a key, hub < doc_id.
+def shared_keys(classes: DataFrame, before: int = 3) -> DataFrame:
+    """Keys (key, doc_id, hubs) that several classes (doc_id, signature) have.
 
-    Under each key, the first class and the ``before`` preceding ones are hubs.
+    The hubs of a class are the first class under the key and the ``before`` preceding ones.
     """
     keys = classes.select("doc_id", "signature").mapInArrow(_keys, "key BIGINT, doc_id BIGINT")
     order = Window.partitionBy("key").orderBy("doc_id")
     hubs = F.array(F.first("doc_id").over(order), *[F.lag("doc_id", i).over(order) for i in range(1, before + 1)])
-    met = (keys.withColumn("hubs", hubs).where(F.get("hubs", F.lit(1)).isNotNull())
+    return (keys.select("key", "doc_id", hubs.alias("hubs"), F.lead("doc_id").over(order).alias("next"))
+            .where(F.get("hubs", F.lit(1)).isNotNull() | F.col("next").isNotNull()).drop("next"))
+
+
+def close_pairs(keys: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs (hub, doc_id) of a class and its hubs whose signatures are near, hub < doc_id."""
+    met = (keys.where(F.get("hubs", F.lit(1)).isNotNull())
            .select("doc_id", F.explode(F.array_distinct(F.array_compact("hubs"))).alias("hub")).distinct())
     signs = classes.select("doc_id", "signature")
     return (met.join(signs, "doc_id")
@@ -111,6 +135,63 @@ def close_pairs(classes: DataFrame, before: int = 3) -> DataFrame:
             .where(symbols_apart("signature", "hub_signature") <= MOST_APART).select("hub", "doc_id"))
 
 
+def _whole_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by ``cell``, cut only where it changes."""
+    waiting = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        rows = pa.concat_tables([waiting, rows]) if waiting else rows
+        cell = rows.column("cell").to_numpy()
+        cut = int(np.searchsorted(cell, cell[-1])) if len(cell) else 0
+        if cut:
+            yield rows.slice(0, cut)
+        waiting = rows.slice(cut)
+    if waiting:
+        yield waiting
+
+
+def _near_across_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All pairs in a cell that are in different groups and whose signatures and sketches are near."""
+    for rows in _whole_cells(batches):
+        cell, ids, group = (rows.column(c).to_numpy() for c in ("cell", "doc_id", "component_id"))
+        signs, sketches = (np.frombuffer(b"".join(rows.column(c).to_pylist()), np.uint8).reshape(len(cell), -1)
+                           for c in ("signature", "sketch"))
+        end = np.searchsorted(cell, cell, side="right")
+        one, found = np.arange(len(cell)), [np.empty((0, 2), np.int64)]
+        # Each row is compared with the next one of its cell, then with the one after that, and so on.
+        for step in range(1, len(cell)):
+            one = one[one + step < end[one]]
+            if not len(one):
+                break
+            left = one[group[one] != group[one + step]]
+            left = left[(signs[left] != signs[left + step]).sum(1) <= MOST_APART]
+            a, b = sketches[left], sketches[left + step]
+            left = left[((a == b) & (a > 0)).sum(1) >= LEAST_ALIKE * ((a > 0) | (b > 0)).sum(1)]
+            found.append(np.stack([ids[left], ids[left + step]], 1))
+        pairs = np.unique(np.sort(np.concatenate(found), 1), axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["hub", "doc_id"])
+
+
+def pairs_across_groups(keys: DataFrame, classes: DataFrame, groups: DataFrame, block: int = BLOCK) -> DataFrame:
+    """All pairs (hub, doc_id) that share a key, have near signatures and are in different ``groups``.
+
+    ``groups`` has (doc_id, component_id); classes that it lacks are groups of their own.
+    """
+    grouped = (keys.select("key", "doc_id").join(groups, "doc_id", "left")
+               .withColumn("component_id", F.coalesce("component_id", "doc_id")))
+    mixed = (grouped.groupBy("key").agg(F.min("component_id").alias("least"), F.max("component_id").alias("most"),
+                                        F.ceil(F.count("*") / block).alias("blocks"))
+             .where("least < most").select("key", "blocks"))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    dealt = (grouped.join(mixed, "key").withColumn("own", own)
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+             .select("doc_id", "component_id",
+                     F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("cell")))
+    return (dealt.join(classes.select("doc_id", "signature", "sketch"), "doc_id").repartition("cell").sortWithinPartitions("cell")
+            .select("cell", "doc_id", "component_id", "signature", "sketch")
+            .mapInArrow(_near_across_groups, "hub BIGINT, doc_id BIGINT").distinct())
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, percent: int, group: int = 64) -> DataFrame:
     """The ``pairs`` whose full sets share at least ``percent`` % of their union.
 
@@ -143,6 +224,10 @@ def confirmed(pairs: DataFrame, docs: DataFrame, percent: int, group: int = 64)
             .select("hub", "doc_id", "text").mapInArrow(compare, "hi BIGINT, lo BIGINT").distinct())
 
 
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links).select(F.col("user_id").alias("doc_id"), "component_id")
+
+
 def group_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """Per document of ``docs`` (doc_id, text), its set's size, its group and whether it is kept.
 
@@ -150,14 +235,20 @@ def group_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     document with that id is kept.
     """
     docs = docs.select("doc_id", "text")
-    profiles = stored(docs.mapInArrow(_profile, "doc_id BIGINT, n_shingles BIGINT, digest BINARY, signature BINARY"),
-                      "set-profiles")
+    profiles = stored(docs.mapInArrow(_profile, "doc_id BIGINT, n_shingles BIGINT, digest BINARY, signature BINARY, "
+                                                "sketch BINARY"), "set-profiles")
     classes = stored(profiles.where("n_shingles > 0").groupBy("digest")
-                     .agg(F.min_by("signature", "doc_id").alias("signature"), F.min("doc_id").alias("doc_id")),
+                     .agg(F.first("signature").alias("signature"), F.first("sketch").alias("sketch"),
+                          F.min("doc_id").alias("doc_id")),
                      "set-classes")
-    pairs = stored(close_pairs(classes), "close-pairs")
-    links = stored(confirmed(pairs, docs, percent), "near-duplicate-links")
-    groups = connected_components(links).select(F.col("user_id").alias("doc_id"), "component_id")
+    keys = stored(shared_keys(classes), "shared-keys")
+    pairs = stored(close_pairs(keys, classes), "close-pairs")
+    groups = stored(_components(stored(confirmed(pairs, docs, percent), "near-duplicate-links")), "first-groups")
+    rest = stored(pairs_across_groups(keys, classes, groups).join(pairs, ["hub", "doc_id"], "left_anti"), "other-pairs")
+    more = stored(confirmed(rest, docs, percent), "other-links")
+    if not more.isEmpty():
+        stars = groups.where("component_id < doc_id").select(F.col("doc_id").alias("hi"), F.col("component_id").alias("lo"))
+        groups = _components(stars.unionByName(more))
     by_digest = (classes.join(groups, "doc_id", "left")
                  .select("digest", F.coalesce("component_id", "doc_id").alias("component_id")))
     found = profiles.select("doc_id", "n_shingles", "digest").join(by_digest, "digest", "left")
