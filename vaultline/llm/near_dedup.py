@@ -51,6 +51,11 @@ LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvw
 PERMUTATIONS = np.random.default_rng(72).integers(0, 1 << 63, SYMBOLS, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def _begins(values: np.ndarray) -> np.ndarray:
+    """Where a new value begins in sorted values, of which there is at least one."""
+    return np.concatenate(([True], values[1:] != values[:-1]))
+
+
 def shingles(text: str) -> np.ndarray:
     """The sorted distinct 64-bit hashes of a text's runs of five words."""
     words = text.encode().translate(LOWER).split()
@@ -62,22 +67,24 @@ def shingles(text: str) -> np.ndarray:
     for i in range(size):
         runs = (runs ^ hashed[i:i + len(runs)]) * np.uint64(0x9E3779B97F4A7C15)
         runs ^= runs >> np.uint64(29)
-    return np.unique(runs)
+    runs.sort()
+    return runs[_begins(runs)]
 
 
 def signature(runs: np.ndarray) -> bytes:
     """Eight bits of each MinHash of a set."""
     least = np.full(SYMBOLS, np.iinfo(np.uint64).max, np.uint64)
     for at in range(0, len(runs), 4096):
-        np.minimum(least, (runs[at:at + 4096, None] * PERMUTATIONS).min(0), out=least)
+        np.minimum(least, (PERMUTATIONS[:, None] * runs[at:at + 4096]).min(1), out=least)
     return (least >> np.uint64(16)).astype(np.uint8).tobytes()
 
 
 def sketch(runs: np.ndarray) -> bytes:
     """Eight bits, never 0, of the least hash in each of ``BINS`` equal ranges; 0 where there is none."""
-    ranges, first = np.unique(runs >> np.uint64(55), return_index=True)
+    ranges = (runs >> np.uint64(55)).astype(np.int64)
+    first = _begins(ranges)
     found = np.zeros(BINS, np.uint8)
-    found[ranges.astype(np.int64)] = runs[first] % np.uint64(255) + np.uint64(1)
+    found[ranges[first]] = runs[first] % np.uint64(255) + np.uint64(1)
     return found.tobytes()
 
 
