@@ -55,7 +55,9 @@ def test_pairs_that_no_hub_has_are_found_in_blocks(spark):
                                                    "sketch BINARY")
     none = spark.createDataFrame([], "doc_id BIGINT, component_id BIGINT")
     keys = near_dedup.shared_keys(classes)
-    pairs = {(r.hub, r.doc_id) for r in near_dedup.pairs_across_groups(keys, classes, none, block=8).collect()}
+    listed = [(r.hub, r.doc_id) for r in near_dedup.pairs_across_groups(keys, classes, none, block=8).collect()]
+    pairs = set(listed)
+    assert len(pairs) == len(listed)
     sets = {i: set(near_dedup.shingles(t).tolist()) for i, t in texts.items()}
     linked = {(i, j) for i in texts for j in texts
               if i < j and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])}

@@ -157,10 +157,22 @@ def _whole_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield waiting
 
 
+def _first_shared(same: np.ndarray) -> np.ndarray:
+    """The number of the first key that each pair of signatures shares, from which symbols are the same."""
+    apart = ~same.reshape(-1, CHUNKS, CHUNK)
+    chunk = (apart.sum(2) <= 1).argmax(1)
+    return chunk * CHUNK + apart[np.arange(len(apart)), chunk].argmax(1)
+
+
 def _near_across_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All pairs in a cell that are in different groups and whose signatures and sketches are near."""
+    """All pairs in a cell that are in different groups and whose signatures and sketches are near.
+
+    A pair that shares several keys is listed under the first of them alone, and one within a
+    block only where the block meets itself.
+    """
     for rows in _whole_cells(batches):
-        cell, ids, group = (rows.column(c).to_numpy() for c in ("cell", "doc_id", "component_id"))
+        cell, ids, group, number, own, other = (
+            rows.column(c).to_numpy() for c in ("cell", "doc_id", "component_id", "number", "own", "other"))
         signs, sketches = (np.frombuffer(b"".join(rows.column(c).to_pylist()), np.uint8).reshape(len(cell), -1)
                            for c in ("signature", "sketch"))
         end = np.searchsorted(cell, cell, side="right")
@@ -170,12 +182,14 @@ def _near_across_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
             one = one[one + step < end[one]]
             if not len(one):
                 break
-            left = one[group[one] != group[one + step]]
-            left = left[(signs[left] != signs[left + step]).sum(1) <= MOST_APART]
+            left = one[(group[one] != group[one + step]) & ((own[one] != own[one + step]) | (own[one] == other[one]))]
+            same = signs[left] == signs[left + step]
+            near = same.sum(1) >= SYMBOLS - MOST_APART
+            left = left[near][_first_shared(same[near]) == number[left[near]]]
             a, b = sketches[left], sketches[left + step]
             left = left[((a == b) & (a > 0)).sum(1) >= LEAST_ALIKE * ((a > 0) | (b > 0)).sum(1)]
             found.append(np.stack([ids[left], ids[left + step]], 1))
-        pairs = np.unique(np.sort(np.concatenate(found), 1), axis=0)
+        pairs = np.sort(np.concatenate(found), 1)
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["hub", "doc_id"])
 
 
@@ -189,14 +203,14 @@ def pairs_across_groups(keys: DataFrame, classes: DataFrame, groups: DataFrame,
     mixed = (grouped.groupBy("key").agg(F.min("component_id").alias("least"), F.max("component_id").alias("most"),
                                         F.ceil(F.count("*") / block).alias("blocks"))
              .where("least < most").select("key", "blocks"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    dealt = (grouped.join(mixed, "key").withColumn("own", own)
+    dealt = (grouped.join(mixed, "key").withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
-             .select("doc_id", "component_id",
+             .select("doc_id", "component_id", "own", "other", F.shiftright("key", 8 * (CHUNK - 1)).alias("number"),
                      F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("cell")))
-    return (dealt.join(classes.select("doc_id", "signature", "sketch"), "doc_id").repartition("cell").sortWithinPartitions("cell")
-            .select("cell", "doc_id", "component_id", "signature", "sketch")
-            .mapInArrow(_near_across_groups, "hub BIGINT, doc_id BIGINT").distinct())
+    return (dealt.join(classes.select("doc_id", "signature", "sketch"), "doc_id")
+            .repartition("cell").sortWithinPartitions("cell")
+            .select("cell", "doc_id", "component_id", "number", "own", "other", "signature", "sketch")
+            .mapInArrow(_near_across_groups, "hub BIGINT, doc_id BIGINT"))
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, percent: int, group: int = 64) -> DataFrame:
