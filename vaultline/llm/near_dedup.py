@@ -9,7 +9,7 @@ meets under a key.
 
 Documents with equal sets are first merged into a class, so that thousands of copies count as
 one. Then come two passes. The first compares a class under each key only with the first class
-there and with those just before it, which already connects most of each group. The second
+there and with the one just before it, which already connects most of each group. The second
 compares the signatures of all classes under a key that are not yet in one group, so no pair
 within the distance is left out, yet the pairs inside a large group are never listed. Keys with
 very many classes are cut into blocks, and each task compares two of them. There, a finer sketch
@@ -120,7 +120,7 @@ def symbols_apart(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series((a != b).sum(1).astype(np.int32))
 
 
-def shared_keys(classes: DataFrame, before: int = 3) -> DataFrame:
+def shared_keys(classes: DataFrame, before: int = 1) -> DataFrame:
     """Keys (key, doc_id, hubs) that several classes (doc_id, signature) have.
 
     The hubs of a class are the first class under the key and the ``before`` preceding ones.
