@@ -221,7 +221,9 @@ def confirmed(pairs: DataFrame, docs: DataFrame, percent: int, group: int = 64)
     parts = pairs.groupBy("hub").agg(F.ceil(F.count("*") / group).alias("parts"))
     dealt = (pairs.join(parts, "hub")
              .select("hub", F.pmod(F.xxhash64("doc_id"), F.col("parts")).alias("part"), "doc_id"))
-    sent = dealt.unionByName(dealt.select("hub", "part", F.col("hub").alias("doc_id")).distinct())
+    hubs = parts.select("hub", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part"),
+                        F.col("hub").alias("doc_id"))
+    sent = dealt.unionByName(hubs)
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hub, hub_set = None, None
