@@ -33,5 +33,19 @@ def test_a_seed_gets_its_nearest_unused_neighbour():
     assert rest == [1, 2, 4] and shard.take(None) is None
 
 
+def test_similar_documents_meet_however_many_shards_there_are(spark):
+    """Made-up texts on 40 subjects, dealt in turn, in shards that hold a fraction of all."""
+    random = np.random.default_rng(3)
+    rows = [(i, " ".join([*(f"subject{i % 40}x{k}" for k in random.permutation(10)[:8]), f"only{i}",
+                          *(f"common{k}" for k in random.integers(0, 60, 8))])) for i in range(1200)]
+    pieces = packing.pack(spark.createDataFrame(rows, "doc_id BIGINT, text STRING"), read_ranks(), length=512,
+                          shard_tokens=5000).select("sequence_id", "doc_id").collect()
+    subjects = {}
+    for piece in pieces:
+        subjects.setdefault(piece.sequence_id, []).append(piece.doc_id % 40)
+    alike = sum(max(map(found.count, found)) for found in subjects.values())
+    assert alike > 0.7 * len(pieces)
+
+
 def test_empty_table(no_docs):
     assert packing.pack(no_docs, read_ranks()).count() == 0

@@ -1,7 +1,10 @@
 """Pack documents into training sequences next to lexically similar ones.
 
-Documents are dealt over shards by a hash of their id. Each shard is a BM25 inverted index of
-its documents, weighted with document frequencies counted over the whole corpus. The first
+Documents are sorted over the whole corpus so that similar ones come next to each other: each is
+keyed by the terms that weigh most in it, those first that weigh most in the most documents. So
+documents of one subject share the beginning of their keys, and a subject too large for one
+shard is divided by the next terms. Consecutive documents form a shard, a BM25 inverted index
+weighted with document frequencies counted over the whole corpus. The first
 document of a sequence is the seed: the index returns its best unused neighbours, which fill
 the sequence greedily. The document that meets the end of the sequence is cut there, and its
 rest opens the next sequence as the next seed, so full sequences have no padding. What is
@@ -20,15 +23,17 @@ import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultline.llm.common import encoding, texts
+from vaultline.llm.common import encoding, stored, texts
 
 TERMS = 1 << 17  # words are hashed to this many terms, which bounds the frequency table
 K1, B = 1.2, 0.75  # the usual BM25 constants
+KEY_TERMS = 8  # how many of its terms say which documents a document lies next to
 
 PIECES = ("doc_id BIGINT, start BIGINT, length BIGINT, ids BINARY, doc_tokens BIGINT, "
           "sequence_id BIGINT, offset BIGINT")
@@ -70,6 +75,40 @@ def corpus_weights(docs: DataFrame) -> tuple[np.ndarray, float]:
     return idf.astype(np.float32), max(words / max(total, 1), 1.0)
 
 
+def term_weights(terms: np.ndarray, counts: np.ndarray, words, idf: np.ndarray, mean_words: float) -> np.ndarray:
+    """BM25's weight of each term in its document of so many ``words``."""
+    return idf[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * words / mean_words))
+
+
+def beside_similar(docs: DataFrame, idf: np.ndarray, mean_words: float) -> DataFrame:
+    """``docs`` (doc_id, text) in an order over all tasks in which similar documents are neighbours.
+
+    Documents with equal keys are ordered by id, so many copies of one text spread over tasks.
+    """
+
+    @F.pandas_udf("array<int>")
+    def heaviest(text: pd.Series) -> pd.Series:
+        def of(text: str | None) -> np.ndarray:
+            terms, counts = terms_of(text or "")
+            weight = term_weights(terms, counts, counts.sum(), idf, mean_words)
+            first = np.argsort(-weight, kind="stable")[:KEY_TERMS]
+            return terms[first[weight[first] > 0]].astype(np.int32)
+
+        return pd.Series([of(t) for t in text], dtype=object)
+
+    keyed = stored(docs.withColumn("heaviest", heaviest("text")), "packing-terms")
+    shared = np.zeros(TERMS, np.int64)
+    for row in keyed.select(F.explode("heaviest").alias("term")).groupBy("term").count().collect():
+        shared[row["term"]] = row["count"]
+
+    @F.pandas_udf("array<int>")
+    def most_shared_first(heaviest: pd.Series) -> pd.Series:
+        return heaviest.map(lambda terms: terms[np.lexsort((terms, -shared[terms]))])
+
+    return (keyed.withColumn("key", most_shared_first("heaviest")).repartitionByRange("key", "doc_id")
+            .sortWithinPartitions("key", "doc_id", "text").select("doc_id", "text"))
+
+
 class Shard:
     """An inverted index of some documents that hands each of them out once."""
 
@@ -81,7 +120,7 @@ class Shard:
         counts = np.concatenate([d[3] for d in docs]).astype(np.float32)
         sizes = [len(d[2]) for d in docs]
         words = np.repeat(np.array([d[3].sum() for d in docs], np.float32), sizes)
-        weight = idf[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * words / mean_words))
+        weight = term_weights(terms, counts, words, idf, mean_words)
         keep = weight > 0
         order = np.argsort(terms[keep], kind="stable")
         self.doc = np.repeat(np.arange(len(docs)), sizes)[keep][order]
@@ -159,7 +198,7 @@ class Sequences:
 
 
 def pack(docs: DataFrame, ranks: str, length: int = 2048, end_id: int = 1,
-         shard_tokens: int = 1_000_000) -> DataFrame:
+         shard_tokens: int = 2_000_000) -> DataFrame:
     """Pack every document of ``docs`` (doc_id, text); one row per piece of a document.
 
     A piece has its document's id, its first token's place there, the tokens as little-endian
@@ -199,5 +238,4 @@ def pack(docs: DataFrame, ranks: str, length: int = 2048, end_id: int = 1,
         out.finish()
         yield out.batch()
 
-    dealt = docs.repartition(F.xxhash64("doc_id")).sortWithinPartitions("doc_id", "text")
-    return dealt.mapInArrow(pack_task, PIECES)
+    return beside_similar(docs, idf, mean_words).mapInArrow(pack_task, PIECES)
