@@ -4,7 +4,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from vaultline.llm import packing
-from vaultline.llm.common import read_ranks
+from vaultline.llm.common import encoding, read_ranks
 
 
 def test_pieces_tile_documents_and_fill_sequences(odd_docs, odd_texts):
@@ -22,6 +22,18 @@ def test_pieces_tile_documents_and_fill_sequences(odd_docs, odd_texts):
     assert all(n <= 256 and n & (n - 1) == 0 for n in sequences.values())
 
 
+def test_special_token_in_a_text_is_one_token(spark):
+    """Made-up texts as web crawls hold them; conversations keep reading the name as plain text."""
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["one page <|endoftext|> the next", "<|endoftext|><|endoftext|>\n x", "<|endoftext |> <|pad|>"]
+    pieces = packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING"), read_ranks())
+    ids = {i: [] for i in range(len(texts))}
+    for piece in sorted(pieces.collect(), key=lambda p: p.start):
+        ids[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+    assert ids == {i: [*tokenizer.encode(t, add_special_tokens=False).ids, 1] for i, t in enumerate(texts)}
+    assert 50256 in ids[0] and 50256 not in encoding(read_ranks()).encode_ordinary(texts[0])
+
+
 def test_a_seed_gets_its_nearest_unused_neighbour():
     texts = ["red apple pie", "blue sea wave", "green hill top", "apple pie crust", "grey sky rain"]
     docs = [(i, np.array([i]), *packing.terms_of(t)) for i, t in enumerate(texts)]

@@ -15,6 +15,8 @@ from vaultline.sinks.warehouse import fresh_location
 # return; ``bytes.split()`` cuts at exactly these.
 WORD = r"[^\x20\x09-\x0D]+"
 
+END_OF_TEXT = "<|endoftext|>"  # the vocabulary's one special token, which follows its ranks
+
 # How byte-level BPE vocabularies of this family cut a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -38,11 +40,20 @@ def read_ranks(path: str | None = None) -> str:
 
 @functools.lru_cache(maxsize=2)
 def encoding(ranks: str):
-    """The tokenizer for a rank file's text, built once per worker process."""
+    """The tokenizer for a rank file's text, built once per worker process.
+
+    ``encode_ordinary`` reads a special token's name as plain text.
+    """
     import tiktoken
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, special_tokens={},
-                             mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
+    merges = {base64.b64decode(token): int(rank) for token, rank in pairs}
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=merges,
+                             special_tokens={END_OF_TEXT: max(merges.values()) + 1})
+
+
+def encode_document(bpe, text: str) -> list[int]:
+    """The tokens of a text in which the special token's name stands for that token."""
+    return bpe.encode(text, allowed_special={END_OF_TEXT}, disallowed_special=())
 
 
 def texts(column: pa.Array):

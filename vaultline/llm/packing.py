@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultline.llm.common import encoding, stored, texts
+from vaultline.llm.common import encode_document, encoding, stored, texts
 
 TERMS = 1 << 17  # words are hashed to this many terms, which bounds the frequency table
 K1, B = 1.2, 0.75  # the usual BM25 constants
@@ -227,7 +227,7 @@ def pack(docs: DataFrame, ranks: str, length: int = 2048, end_id: int = 1,
         waiting, tokens = [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts(batch.column("text")), strict=True):
-                ids = np.array([*bpe.encode_ordinary(text), end_id], np.uint32)
+                ids = np.array([*encode_document(bpe, text), end_id], np.uint32)
                 waiting.append((doc_id, ids, *terms_of(text)))
                 tokens += len(ids)
                 if tokens >= shard_tokens:
