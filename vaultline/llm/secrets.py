@@ -38,11 +38,17 @@ class Rule:
 
 
 ASSIGN = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
+# A key goes on to its END line. Without one it ends with its last line of base64. Line breaks may be written as \\n.
+GAP = r"""(?:[\s>"',]|\\[nr])*+"""
+PRIVATE_KEY = (r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
+               r"(?:[^-]|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----|"
+               rf"(?:{GAP}[A-Za-z0-9-]+:\x20[^\r\n\\]*+)*+(?:{GAP}[A-Za-z0-9+/]{{16,}}+={{0,2}})++"
+               rf"(?:{GAP}(?:[A-Za-z0-9+/]{{4}})*[A-Za-z0-9+/]{{2}}[A-Za-z0-9+/=]{{2}}(?![^\s\\\"']))?)?")
 RULES = (
     Rule("assign", 1, ASSIGN, 2, 8),
     Rule("access", 1, r"AKIA[A-Z0-9]+", 0, 16),
     Rule("hex", 1, r"[0-9a-f]+", 0, 32),
-    Rule("private_key", 1, r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
+    Rule("private_key", 2, PRIVATE_KEY, 0, 1),
 )
 
 REDACTED = "[redacted]"
