@@ -16,10 +16,8 @@ from vaultline.sources.extracts import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without text in any language."""
-    found = language_id.identify(docs, language_id.learn(docs))
-    kept = found.where(F.col("lang_pred") != language_id.UNDETERMINED).select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Drop documents that do not read like any language that the labelled ones have."""
+    return docs.join(language_id.in_known_language(docs), "doc_id", "left_semi").select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,3 +1,8 @@
+import os
+
+import numpy as np
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -9,3 +14,15 @@ def test_stages_keep_the_columns_and_clean_documents(spark, odd_docs, odd_texts)
         assert kept.dtypes == docs.dtypes
     ids = {r.doc_id for r in kept.collect()}
     assert set(range(1, 19)) <= ids and not ids & {100, 101, 102, 104, 106, 108}
+
+
+def test_language_stage_drops_gibberish_and_keeps_unlabelled_corpora(spark, sf001):
+    """The gibberish is made up of random letters."""
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "text", "lang")
+    random = np.random.default_rng(1)
+    noise = [(10 ** 9 + i, "".join(random.choice(list("bcdfghjklmnpqrstvwxz   "), 400)), None) for i in range(50)]
+    kept = corpus_pipeline.known_language(spark, docs.unionByName(spark.createDataFrame(noise, docs.schema)), "")
+    n, odd = kept.agg(F.count("*"), F.count_if(F.col("doc_id") >= 10 ** 9)).first()
+    assert odd <= 2 and n - odd > 0.98 * docs.where("text rlike '[a-z]'").count()
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string")).where("text rlike '[a-z]'")
+    assert corpus_pipeline.known_language(spark, unlabelled, "").count() == unlabelled.count()

@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultline.llm.common import texts
@@ -107,8 +107,9 @@ def learn(labelled: DataFrame, per_language: int = 400, most_rows: int = 8000) -
     return fit(bits.astype(np.float32), [r.lang for r in rows])
 
 
-def identify(docs: DataFrame, classifier: Classifier | None) -> DataFrame:
-    """``lang_pred`` and its ``score`` for each row of ``docs`` (doc_id, text)."""
+def identify(docs: DataFrame, classifier: Classifier | None, also: tuple[str, ...] = ()) -> DataFrame:
+    """``lang_pred`` and its ``score`` for each row of ``docs`` (doc_id, text), with the columns ``also``."""
+    kinds = dict(docs.dtypes)
 
     def classify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -123,7 +124,41 @@ def identify(docs: DataFrame, classifier: Classifier | None) -> DataFrame:
                     for i, name in zip(usable, names, strict=True):
                         language[i] = name
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), pa.array(language, pa.string()), pa.array(score)],
-                    ["doc_id", "lang_pred", "score"])
+                    [batch.column("doc_id"), pa.array(language, pa.string()), pa.array(score), *map(batch.column, also)],
+                    ["doc_id", "lang_pred", "score", *also])
 
-    return docs.select("doc_id", "text").mapInArrow(classify, "doc_id BIGINT, lang_pred STRING, score DOUBLE")
+    schema = ", ".join(["doc_id BIGINT, lang_pred STRING, score DOUBLE", *(f"`{c}` {kinds[c]}" for c in also)])
+    return docs.select("doc_id", "text", *also).mapInArrow(classify, schema)
+
+
+def length_class(text: Column) -> Column:
+    """Texts of one class differ in length by less than a factor of two."""
+    return F.floor(F.log2(F.greatest(F.char_length(text), F.lit(1)))).cast("int")
+
+
+def in_known_language(docs: DataFrame, held_out: int = 10) -> DataFrame:
+    """The doc_id of each row of ``docs`` (doc_id, text, lang) whose text reads like a language of ``docs``.
+
+    One labelled text in ``held_out`` is kept from the classifier and cut to every power of two of
+    characters, as short texts score lower. A text is dropped when it scores far below those of its
+    length that were named rightly: as far below their lowest hundredth as that lies below their
+    lowest twentieth.
+    Lengths with fewer than 20 such texts drop none. With nothing to learn from, every text that
+    has a letter stays.
+    """
+    apart = F.pmod(F.xxhash64("doc_id", F.lit("held out")), F.lit(held_out)) == 0
+    classifier = learn(docs.where(~apart))
+    if classifier is None:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select("doc_id")
+    short = (docs.where(apart & F.col("lang").isNotNull() & (F.col("text") != ""))
+             .select("doc_id", "text", "lang", F.explode(F.sequence(F.lit(0), length_class(F.col("text")))).alias("length"))
+             .withColumn("text", F.expr("substring(text, 1, shiftleft(1, length))")))
+    lowest = F.percentile_approx("score", [0.01, 0.05])
+    limits = {r.length: 2 * r.lowest[0] - r.lowest[1] for r in
+              identify(short, classifier, ("lang", "length")).where("lang = lang_pred").groupBy("length")
+              .agg(lowest.alias("lowest"), F.count("*").alias("n")).where("n >= 20").collect()}
+    least = F.lit(0.0)
+    for length, limit in limits.items():
+        least = F.when(F.col("length") == length, limit).otherwise(least)
+    found = identify(docs.select("doc_id", "text", length_class(F.col("text")).alias("length")), classifier, ("length",))
+    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least)).select("doc_id")
