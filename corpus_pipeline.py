@@ -2,7 +2,8 @@
 secrets, sources mixed by weight, packed into sequences.
 
 Each stage takes (spark, docs, data_dir), where ``docs`` are the documents the stage before it
-kept, and returns a DataFrame with the columns of ``docs``; the last returns packed pieces.
+kept, and returns a DataFrame with the columns of ``docs``. The mix of sources returns stretches
+of documents and adds their ``slot``; the last stage returns packed pieces.
 """
 
 from __future__ import annotations
@@ -33,11 +34,10 @@ def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take each document as often as the mix of sources does: not at all, once or twice."""
-    taken = source_mix.times_taken(*source_mix.mix(docs))
-    times = taken.select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("times")).where("size > 0")
-    repeated = times.where("times > 0").select("doc_id", F.explode(F.sequence(F.lit(1), "times")).alias("time"))
-    return docs.join(repeated, "doc_id").select(*docs.columns)
+    """The stretches of text that the mix of sources takes, each with its slot in the schedule."""
+    _, scheduled = source_mix.mix(docs)
+    taken = source_mix.scheduled_texts(docs, scheduled)
+    return taken.withColumn("n_chars", F.char_length("text").cast("bigint"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

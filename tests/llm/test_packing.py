@@ -59,5 +59,15 @@ def test_similar_documents_meet_however_many_shards_there_are(spark):
     assert alike > 0.7 * len(pieces)
 
 
+def test_copies_of_a_document_lie_in_different_sequences(spark):
+    """Made-up documents, each twice or, for one, twelve times."""
+    rows = [(i, f"subject{i % 5} " * 20 + f"only{i}") for i in [*range(60), *range(60), *[7] * 10]]
+    pieces = packing.pack(spark.createDataFrame(rows, "doc_id BIGINT, text STRING"), read_ranks(), length=1024,
+                          shard_tokens=3000).collect()
+    assert sum(p.start == 0 for p in pieces) == len(rows)
+    starts = [(p.sequence_id, p.doc_id) for p in pieces if p.start == 0]
+    assert len(set(starts)) == len(starts)
+
+
 def test_empty_table(no_docs):
     assert packing.pack(no_docs, read_ranks()).count() == 0

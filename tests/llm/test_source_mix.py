@@ -29,6 +29,23 @@ def test_sources_meet_their_targets_and_documents_their_limit(spark):
     assert abs(np.mean(hot[:100]) - np.mean(hot)) < 0.1
 
 
+def test_texts_hold_exactly_the_scheduled_words(spark):
+    """Made-up documents, one far longer than its source's target and one in two rows."""
+    rows = [(1, " " + " ".join(f"a{i}" for i in range(9000)) + "\n", "a"), (2, "b0  b1\nb2", "b"), (2, "b3 b4", "b"),
+            (3, " ".join(f"c{i}" for i in range(700)), "c"), (4, None, "c")]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, source STRING")
+    documents, scheduled = source_mix.mix(docs, block=64)
+    taken = {r.doc_id: r.taken for r in source_mix.times_taken(documents, scheduled).collect()}
+    texts = source_mix.scheduled_texts(docs, scheduled)
+    words = Counter()
+    for r in texts.collect():
+        words.update((r.doc_id, w) for w in r.text.split())
+    for doc_id, n in taken.items():
+        assert sum(k for (d, _), k in words.items() if d == doc_id) == n
+    assert max(words.values()) <= 2 and 0 < taken[1] < 18000 and taken[1] % 9000
+    assert texts.select("slot").distinct().count() == scheduled.select("slot").distinct().count()
+
+
 def test_excess_goes_to_the_others():
     shares = source_mix.targets(np.array([10.0, 100.0, 100.0]), np.array([3.0, 1.0, 2.0]), 315.0, 2)
     assert np.allclose(shares, [20, 295 / 3, 590 / 3])

@@ -14,12 +14,14 @@ A shard holds at most ``shard_tokens`` tokens (or one document), whatever the si
 task's partition, so memory stays bounded and no document is left out.
 
 Null or empty texts are documents of the end token alone. Rows that repeat an id are packed
-one by one. An empty table gives no sequences.
+one by one, and never into the same sequence: where a shard has nothing else left, the open
+sequence is cut as at the end of a task. An empty table gives no sequences.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -115,6 +117,9 @@ class Shard:
     def __init__(self, docs: list[tuple], idf: np.ndarray, mean_words: float):
         self.docs, self.idf = docs, idf
         self.left = np.ones(len(docs), bool)
+        self.rows = defaultdict(list)
+        for i, doc in enumerate(docs):
+            self.rows[doc[0]].append(i)
         self.next = 0
         terms = np.concatenate([d[2] for d in docs])
         counts = np.concatenate([d[3] for d in docs]).astype(np.float32)
@@ -134,8 +139,9 @@ class Shard:
         at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(begin - (ends - size), size)
         return np.bincount(self.doc[at], self.weight[at], len(self.docs))
 
-    def take(self, scores: np.ndarray | None) -> tuple | None:
-        """The best unused document, or without scores the next one; None when all are used."""
+    def take(self, scores: np.ndarray | None, barred: Iterable = ()) -> tuple | None:
+        """The best unused document whose id is not barred, or without scores the next unused one;
+        None when there is none."""
         if scores is None:
             while self.next < len(self.docs) and not self.left[self.next]:
                 self.next += 1
@@ -143,8 +149,11 @@ class Shard:
             if best == len(self.docs):
                 return None
         else:
-            best = int(np.argmax(np.where(self.left, scores, -1.0)))
-            if not self.left[best]:
+            free = np.where(self.left, scores, -1.0)
+            for doc_id in barred:
+                free[self.rows.get(doc_id, [])] = -1.0
+            best = int(np.argmax(free))
+            if free[best] < 0:
                 return None
         self.left[best] = False
         return self.docs[best]
@@ -215,9 +224,12 @@ def pack(docs: DataFrame, ranks: str, length: int = 2048, end_id: int = 1,
             elif out.seed is not seed:
                 scores = shard.scores(out.seed)
             seed = out.seed
-            doc = shard.take(scores)
+            doc = shard.take(scores, [piece[0] for piece in out.open])
             if doc is None:
-                return
+                if not shard.left.any():
+                    return
+                out.finish()
+                continue
             out.add(doc)
             if len(out.rows) >= 2000:
                 yield out.batch()

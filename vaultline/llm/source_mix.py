@@ -18,15 +18,16 @@ schedule.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
-from vaultline.llm.common import stored
+from vaultline.llm.common import WORD, stored
 
 GOLDEN = (5 ** 0.5 - 1) / 2
 STRIDE = 1 << 20  # slots are numbered in strides, so that the fraction keeps its precision
@@ -140,6 +141,35 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
     return documents.select("doc_id", "source", "size", "source_size", "target"), scheduled
 
 
+def _stretches_of(text: str | None, before: int, stretches) -> list[dict]:
+    """The scheduled stretches inside a text that begins with its document's word ``before``."""
+    words = [(m.start(), m.end()) for m in re.finditer(WORD, text or "")]
+    found = []
+    for s in stretches:
+        first, end = max(s["start"] - before, 0), min(s["start"] + s["words"] - before, len(words))
+        if first < end:
+            # What stands around a text's first and last word belongs to them, and each blank to the word before it.
+            begin = words[first][0] if first else 0
+            found.append({"slot": s["slot"], "text": text[begin:words[end][0] if end < len(words) else len(text)]})
+    return found
+
+
+@F.pandas_udf(ArrayType(StructType().add("slot", LongType()).add("text", StringType())))
+def _cut(text: pd.Series, before: pd.Series, stretches: pd.Series) -> pd.Series:
+    return pd.Series([_stretches_of(*x) for x in zip(text, before, stretches, strict=True)], dtype=object)
+
+
+def scheduled_texts(docs: DataFrame, scheduled: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text, ...) as the schedule takes them: one row per stretch, with its text and ``slot``."""
+    wanted = scheduled.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("slot", "start", "words"))).alias("taken"))
+    own = Window.partitionBy("doc_id").orderBy("text").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sized = docs.withColumn("size_", count_words("text"))
+    placed = sized.withColumn("before_", F.sum("size_").over(own) - F.col("size_"))
+    cut = placed.join(wanted, "doc_id").withColumn("piece_", F.explode(_cut("text", "before_", "taken")))
+    return cut.select(*[F.col("piece_.text").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns],
+                      F.col("piece_.slot").alias("slot"))
+
+
 def times_taken(documents: DataFrame, scheduled: DataFrame) -> DataFrame:
     """``documents`` with ``taken``: how many of its words the schedule takes, repeats counted."""
     taken = scheduled.groupBy("doc_id").agg(F.sum("words").alias("taken"))
