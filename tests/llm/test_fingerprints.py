@@ -16,6 +16,17 @@ def test_likeness_is_the_jaccard_of_the_paragraphs():
     assert np.allclose(fingerprints.likeness(left, right, 24), expected)
 
 
+def test_an_edit_changes_only_digests_near_it():
+    """Made-up texts without full stops: other sentence ends, one long line, no blanks at all."""
+    random = np.random.default_rng(2)
+    words = ["".join(random.choice(list("abcdefghijklmnop"), 6)) for _ in range(150)]
+    for text in ("!! ".join(words), " ".join(words), "".join(words), "。".join(words)):
+        kept = len(text) * 2 // 3
+        edited = text[:kept] + "".join(random.choice(list("qrstuvwxyz "), len(text) - kept))
+        near, = fingerprints.likeness([fingerprints.digests(text)], [fingerprints.digests(edited)], 24)
+        assert 0.25 < near < 0.9
+
+
 def test_versions_of_odd_texts(odd_docs, odd_texts, no_docs):
     versions = odd_docs.selectExpr("doc_id", "text", "concat(text, '\n', 'added') AS later", "n")
     rows = {r.doc_id: r for r in fingerprints.compare_versions(versions, "text", {"later": "later"}).collect()}

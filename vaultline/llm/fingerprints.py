@@ -8,7 +8,9 @@ one digest. When peeling gets stuck, the tables were too small for the differenc
 made anew with twice the cells until it succeeds. From the digests recovered on either side
 follows the Jaccard likeness of the two sets of paragraphs.
 
-Paragraphs are lines, cut further after full stops, so that short texts also have several.
+Paragraphs are lines, cut further after sentences, so that short texts also have several. A piece
+that is still long is cut at places picked by a hash of the eight bytes before them, so an edit
+changes only the digests near it, whatever the text is made of.
 Null and empty texts have none; two texts without paragraphs are alike (1.0). Equal texts have
 equal fingerprints. Repeated rows and empty tables give as many rows.
 """
@@ -29,6 +31,15 @@ from vaultline.llm.common import texts
 PARTS = 3
 CELL = np.dtype([("count", "<i2"), ("digest", "<u8")])
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)  # odd constants
+SENTENCE_ENDS = [end.encode() for end in (". ", "! ", "? ", "。", "！", "？")]
+LONG = 128  # bytes above which a piece is cut by its content
+
+
+def cut_by_content(piece: bytes) -> list[bytes]:
+    """``piece`` cut behind every eight bytes with a certain hash, which one place in 32 has."""
+    window = np.ndarray(len(piece) - 7, "<u8", piece, strides=(1,))
+    cuts = (np.flatnonzero((window * MULTIPLIERS[1]) >> np.uint64(59) == 0) + 8).tolist()
+    return [piece[a:b] for a, b in zip([0, *cuts], [*cuts, len(piece)], strict=True)]
 
 
 def digests(text: str) -> np.ndarray:
@@ -36,7 +47,11 @@ def digests(text: str) -> np.ndarray:
 
     The low 16 bits check the others, so that a cell's content can be told to be one digest.
     """
-    parts = {p.strip() for p in text.encode().replace(b". ", b".\n").split(b"\n")} - {b""}
+    whole = text.encode()
+    for end in SENTENCE_ENDS:
+        whole = whole.replace(end, end + b"\n")
+    pieces = (cut_by_content(line) if len(line) > LONG else [line] for line in whole.split(b"\n"))
+    parts = {part.strip() for cut in pieces for part in cut} - {b""}
     high = np.fromiter(map(xxhash.xxh3_64_intdigest, parts), np.uint64, len(parts)) & ~np.uint64(0xFFFF)
     return np.unique(high | _check(high))
 
