@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultline.llm import (chat_tree, host_rules, language_id, near_dedup, packing, secrets, sharding, source_mix,
-                           url_filter)
+from vaultline.llm import (chat_tree, exact_dedup, host_rules, language_id, near_dedup, packing, secrets, sharding,
+                           source_mix, url_filter)
 from vaultline.llm.common import read_ranks
 from vaultline.sources.extracts import read_table
 
@@ -91,3 +91,8 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of the sources by weight takes."""
     taken = source_mix.times_taken(*source_mix.mix(read_table(spark, data_dir, "documents")))
     return taken.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def group_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document among those whose texts are equal but for blanks, and the one to keep."""
+    return exact_dedup.find_copies(read_table(spark, data_dir, "documents"))
