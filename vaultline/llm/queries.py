@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultline.llm import (chat_tree, exact_dedup, host_rules, language_id, near_dedup, packing, secrets, sharding,
-                           source_mix, url_filter)
+from vaultline.llm import (chat_tree, exact_dedup, host_rules, language_id, near_dedup, packing, phrases, secrets,
+                           sharding, source_mix, url_filter)
 from vaultline.llm.common import read_ranks
 from vaultline.sources.extracts import read_table
 
@@ -96,3 +96,9 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of each document among those whose texts are equal but for blanks, and the one to keep."""
     return exact_dedup.find_copies(read_table(spark, data_dir, "documents"))
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    found = phrases.mine_phrases(read_table(spark, data_dir, "documents"))
+    return found.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
