@@ -3,8 +3,12 @@
 Every sequence of one word up to ``longest`` words gets a Rabin-Karp fingerprint. Polynomials
 over all characters of many texts at once, and over the words they make, turn each fingerprint
 into a difference of two prefix sums, so numpy hashes every n-gram of a text in a few passes. The
-shuffle adds up fingerprints, not texts: each carries its count, a second fingerprint, and where
-one of its occurrences lies.
+shuffle adds up fingerprints, not texts.
+
+Most n-grams are rare, so single words and pairs are counted alone first. The frequent ones set
+bits in a map of fixed size. In a second pass only what consists of frequent pairs is counted with
+all it takes to find it again: a second fingerprint, and where one of its occurrences lies. A full
+map lets more through and changes no result.
 
 Only frequent phrases are then read from their texts, and each is hashed again to see that it is
 the phrase that was counted. Where the second fingerprints under one fingerprint differ, several
@@ -22,6 +26,7 @@ hashed at once, so it must fit into a task's memory.
 from __future__ import annotations
 
 import functools
+import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
@@ -38,6 +43,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LOWER_CASE = bytes.maketrans(UPPER.encode(), LOWER.encode())
 UNKNOWN = "und"
 CHUNK = 1 << 21  # bytes of text hashed together
+MAP_BITS, PART_BITS = 27, 15  # the map has 2^27 bits (16 MB) and is put together from parts of 2^15
 CLASHES = 1 << 20  # fingerprints are sorted into this many classes to find those that clash
 
 COUNTS = "lang STRING, size INT, mark BIGINT, n BIGINT, second BIGINT, doc_id BIGINT, start BIGINT, length BIGINT"
@@ -131,10 +137,40 @@ def _shorter(marks: np.ndarray, bits: int) -> np.ndarray:
     return (marks >> np.uint64(64 - bits)).astype(np.int64) if bits < 64 else marks.view(np.int64)
 
 
-def count_marks(docs: DataFrame, longest: int, bits: int) -> DataFrame:
+def keys_of(lang: str, size: int, marks: np.ndarray) -> np.ndarray:
+    """The fingerprints of all languages and sizes as one kind of number."""
+    return mixed(marks + np.uint64(zlib.crc32(lang.encode()) << 8 | size))
+
+
+def frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
+    """The map of words and pairs that occur ``least`` times or more in a language, as bytes."""
+
+    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, text, *_ in chunks_of(batches):
+            words = Words(text)
+            keys, n = np.unique(np.concatenate([keys_of(lang, size, words.sequences(size)[1]) for size in (1, 2)]),
+                                return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+
+    often = (docs.mapInArrow(tally, "key BIGINT, n BIGINT").groupBy("key").agg(F.sum("n").alias("n"))
+             .where(F.col("n") >= least).select(F.shiftrightunsigned("key", 64 - MAP_BITS).alias("bit")))
+    parts = often.groupBy(F.shiftright("bit", PART_BITS).alias("part")).agg(
+        F.bitmap_construct_agg(F.col("bit") % (1 << PART_BITS)).alias("bits"))
+    found = np.zeros((1 << MAP_BITS - PART_BITS, 1 << PART_BITS - 3), np.uint8)
+    for row in parts.collect():
+        found[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return found.ravel()
+
+
+def is_set(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    at = keys >> np.uint64(64 - MAP_BITS)
+    return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def count_marks(docs: DataFrame, longest: int, bits: int, often: np.ndarray) -> DataFrame:
     """How often each fingerprint occurs per language and size, with an occurrence, added up per chunk.
 
-    Rows of size 0 hold the number of words.
+    Only sequences of words and pairs in the map ``often`` count. Rows of size 0 hold the number of words.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,8 +178,16 @@ def count_marks(docs: DataFrame, longest: int, bits: int) -> DataFrame:
             words = Words(text)
             none = np.zeros(1, np.int64)
             rows = [(none, none, np.array([len(words.start)]), none, none, none, none)]
+            pairs = np.zeros(len(words.start), bool)  # whether a frequent pair begins here
             for size in range(1, longest + 1):
                 first, marks, seconds = words.sequences(size)
+                if size < 3:
+                    keep = is_set(often, keys_of(lang, size, marks))
+                else:
+                    keep = np.logical_and.reduce([pairs[first + k] for k in range(size - 1)])
+                first, marks, seconds = first[keep], marks[keep], seconds[keep]
+                if size == 2:
+                    pairs[first] = True
                 # Equal n-grams lie side by side once sorted by both fingerprints; one of each is kept.
                 order = np.lexsort((seconds, marks)) if bits < 64 else np.argsort(marks, kind="stable")
                 marks, seconds, first = marks[order], seconds[order], first[order]
@@ -218,7 +262,7 @@ def count_phrases(docs: DataFrame, longest: int, least: int, bits: int = 64) ->
     """Phrases of up to ``longest`` words that occur ``least`` times, and each language's number of words."""
     docs = docs.select("doc_id", F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN)).alias("lang"), "text")
     docs = docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(0)))
-    counted = stored(count_marks(docs, longest, bits).groupBy("lang", "size", "mark").agg(
+    counted = stored(count_marks(docs, longest, bits, frequent_pairs(docs, least)).groupBy("lang", "size", "mark").agg(
         F.sum("n").alias("n"), F.min("second").alias("second"), F.max("second").alias("other"),
         *[F.first(c).alias(c) for c in ("doc_id", "start", "length")]).where((F.col("n") >= least) | (F.col("size") == 0)),
         "phrase-marks")
