@@ -53,6 +53,7 @@ def made_up():
 
 @pytest.mark.parametrize("bits", [64, 6, 0])
 def test_phrases_equal_those_counted_by_text(spark, made_up, bits):
+    """Few bits make many phrases share a fingerprint."""
     docs = spark.createDataFrame([(*row, "", "") for row in made_up], DDL)
     assert sorted(map(tuple, phrases.mine_phrases(docs, bits=bits or 1).collect())) == plain([d[1:] for d in made_up])
 

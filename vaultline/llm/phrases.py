@@ -42,11 +42,13 @@ CUTS, GAPS = b".,;:!?\n\v\f\r", b" \t"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LOWER_CASE = bytes.maketrans(UPPER.encode(), LOWER.encode())
 UNKNOWN = "und"
-CHUNK = 1 << 21  # bytes of text hashed together
-MAP_BITS, PART_BITS = 27, 15  # the map has 2^27 bits (16 MB) and is put together from parts of 2^15
+CHUNK = 1 << 17  # bytes of text hashed together
+TOGETHER = 1 << 19  # n-grams added up in a task before they are sent on
+MAP_BITS, PART_BITS = 27, 12  # the map of frequent pairs has 2^27 bits (16 MB) and is made in 2^12 parts
 CLASHES = 1 << 20  # fingerprints are sorted into this many classes to find those that clash
 
 COUNTS = "lang STRING, size INT, mark BIGINT, n BIGINT, second BIGINT, doc_id BIGINT, start BIGINT, length BIGINT"
+NAMES = [c.split()[0] for c in COUNTS.split(", ")]
 
 # Per polynomial: its two bases, for characters and for words. Odd numbers have an inverse modulo 2^64.
 BASES = ((0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F), (0xD6E8FEB86659FD93, 0xA0761D6478BD642F))
@@ -73,17 +75,20 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return (values ^ (values >> np.uint64(32))) * np.uint64(0xE9846AF9B1A615D1)
 
 
+# Letters become 0, gaps 1 and cuts 2.
+KINDS = bytes(2 if i in CUTS else int(i in GAPS) for i in range(256))
+
+
 class Words:
     """The words of a piece of text, ready to be hashed in sequences."""
 
     def __init__(self, text: bytes):
-        data = np.frombuffer(text, np.uint8)
-        cut = np.isin(data, np.frombuffer(CUTS, np.uint8))
-        inside = np.concatenate([[False], ~(cut | np.isin(data, np.frombuffer(GAPS, np.uint8))), [False]])
-        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        kinds = np.frombuffer(text.translate(KINDS), np.uint8)
+        gaps = np.concatenate([[True], kinds > 0, [True]])
+        edges = np.flatnonzero(gaps[1:] != gaps[:-1])
         self.start, self.end = edges[::2], edges[1::2]
-        self.piece = np.cumsum(cut)[self.start]
-        letters = mixed(data.astype(np.uint64) + np.uint64(1))
+        self.piece = np.searchsorted(np.flatnonzero(kinds == 2), self.start)
+        letters = np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)
         self.hashes = [mixed(windows(letters, self.start, self.end, base)) for base, _ in BASES]
 
     def sequences(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -142,22 +147,66 @@ def keys_of(lang: str, size: int, marks: np.ndarray) -> np.ndarray:
     return mixed(marks + np.uint64(zlib.crc32(lang.encode()) << 8 | size))
 
 
+def at_most(keys: np.ndarray, least: int) -> np.ndarray:
+    """``keys`` sorted, each repeated ``least`` times at most."""
+    keys = np.sort(keys)
+    return keys[np.concatenate([np.ones(min(least, len(keys)), bool), keys[least:] != keys[:-least]])]
+
+
 def frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
-    """The map of words and pairs that occur ``least`` times or more in a language, as bytes."""
+    """The map of words and pairs that occur ``least`` times or more in a language, as bytes.
+
+    Keys are sent in parts of their range, many in one row, and each part gives its stretch of the map.
+    """
+    def in_parts(keys: list[np.ndarray]) -> pa.RecordBatch:
+        sent = at_most(np.concatenate(keys), least)
+        parts = sent >> np.uint64(64 - PART_BITS)
+        begins = np.flatnonzero(np.concatenate([[True], parts[1:] != parts[:-1]])[:len(parts)])
+        ends = pa.py_buffer((np.append(begins, len(sent)) * 8).astype(np.int32))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(parts[begins].astype(np.int32)),
+             pa.Array.from_buffers(pa.binary(), len(begins), [None, ends, pa.py_buffer(sent)])], ["part", "keys"])
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, n = [], 0
         for lang, text, *_ in chunks_of(batches):
             words = Words(text)
-            keys, n = np.unique(np.concatenate([keys_of(lang, size, words.sequences(size)[1]) for size in (1, 2)]),
-                                return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
-
-    often = (docs.mapInArrow(tally, "key BIGINT, n BIGINT").groupBy("key").agg(F.sum("n").alias("n"))
-             .where(F.col("n") >= least).select(F.shiftrightunsigned("key", 64 - MAP_BITS).alias("bit")))
-    parts = often.groupBy(F.shiftright("bit", PART_BITS).alias("part")).agg(
-        F.bitmap_construct_agg(F.col("bit") % (1 << PART_BITS)).alias("bits"))
-    found = np.zeros((1 << MAP_BITS - PART_BITS, 1 << PART_BITS - 3), np.uint8)
-    for row in parts.collect():
+            waiting += [keys_of(lang, size, words.sequences(size)[1]) for size in (1, 2)]
+            n += 2 * len(words.start)
+            if n >= TOGETHER:
+                yield in_parts(waiting)
+                waiting, n = [], 0
+        if waiting:
+            yield in_parts(waiting)
+
+    def frequent(part: int, keys: list[np.ndarray]) -> tuple[int, bytes]:
+        keys = at_most(np.concatenate(keys), least)
+        often = keys[least - 1:][keys[least - 1:] == keys[:max(len(keys) - least + 1, 0)]]
+        bits = np.zeros(1 << MAP_BITS - PART_BITS, np.uint8)
+        bits[(often >> np.uint64(64 - MAP_BITS)).astype(np.int64) % len(bits)] = 1
+        return part, np.packbits(bits, bitorder="little").tobytes()
+
+    def stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, keys, n, found = None, [], 0, []
+        for batch in batches:
+            for next_part, more in zip(batch.column("part").to_pylist(), batch.column("keys"), strict=True):
+                if next_part != part and keys:
+                    found.append(frequent(part, keys))
+                    keys, n = [], 0
+                part = next_part
+                keys.append(np.frombuffer(more.as_buffer(), np.uint64).copy())
+                n += len(keys[-1])
+                if n >= TOGETHER:
+                    keys = [at_most(np.concatenate(keys), least)]
+                    n = len(keys[0]) // 2
+        if keys:
+            found.append(frequent(part, keys))
+        yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.int32()),
+                                          pa.array([f[1] for f in found], pa.binary())], ["part", "bits"])
+
+    sent = docs.mapInArrow(tally, "part INT, keys BINARY").repartition("part").sortWithinPartitions("part")
+    found = np.zeros((1 << PART_BITS, 1 << MAP_BITS - PART_BITS - 3), np.uint8)
+    for row in sent.mapInArrow(stretches, "part INT, bits BINARY").collect():
         found[row["part"]] = np.frombuffer(row["bits"], np.uint8)
     return found.ravel()
 
@@ -168,49 +217,67 @@ def is_set(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def count_marks(docs: DataFrame, longest: int, bits: int, often: np.ndarray) -> DataFrame:
-    """How often each fingerprint occurs per language and size, with an occurrence, added up per chunk.
+    """How often each fingerprint occurs per language and size, with an occurrence, added up within tasks.
 
     Only sequences of words and pairs in the map ``often`` count. Rows of size 0 hold the number of words.
     """
 
+    def added_up(langs: list[str], rows: list[tuple]) -> pa.RecordBatch:
+        """Equal n-grams lie side by side once sorted; one of each stays, with their number."""
+        keys, lang, size, marks, seconds, *place = (np.concatenate(c) for c in zip(*rows, strict=True))
+        order = np.lexsort((seconds, keys)) if bits < 64 else np.argsort(keys)
+        keys, seconds = keys[order], seconds[order]
+        new = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (seconds[1:] != seconds[:-1])])[:len(keys)])
+        kept = order[new]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(langs, pa.string()).take(pa.array(lang[kept])), pa.array(size[kept], pa.int32()),
+             pa.array(_shorter(marks[kept], bits)), pa.array(np.diff(np.append(new, len(keys)))),
+             pa.array(seconds[new].view(np.int64)), *[pa.array(c[kept], pa.int64()) for c in place]], NAMES)
+
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        langs, rows, n, total = {}, [], 0, defaultdict(int)
         for lang, text, ids, places, shifts in chunks_of(batches):
             words = Words(text)
-            none = np.zeros(1, np.int64)
-            rows = [(none, none, np.array([len(words.start)]), none, none, none, none)]
+            number = langs.setdefault(lang, len(langs))
+            total[lang] += len(words.start)
             pairs = np.zeros(len(words.start), bool)  # whether a frequent pair begins here
             for size in range(1, longest + 1):
                 first, marks, seconds = words.sequences(size)
+                keys = keys_of(lang, size, marks)
                 if size < 3:
-                    keep = is_set(often, keys_of(lang, size, marks))
+                    keep = is_set(often, keys)
                 else:
                     keep = np.logical_and.reduce([pairs[first + k] for k in range(size - 1)])
-                first, marks, seconds = first[keep], marks[keep], seconds[keep]
+                first = first[keep]
                 if size == 2:
                     pairs[first] = True
-                # Equal n-grams lie side by side once sorted by both fingerprints; one of each is kept.
-                order = np.lexsort((seconds, marks)) if bits < 64 else np.argsort(marks, kind="stable")
-                marks, seconds, first = marks[order], seconds[order], first[order]
-                new = np.flatnonzero(np.concatenate([[True], (marks[1:] != marks[:-1]) | (seconds[1:] != seconds[:-1])])
-                                     [:len(marks)])
-                at = words.start[first[new]]
+                at = words.start[first]
                 part = np.searchsorted(places, at, side="right") - 1
-                rows.append((np.full(len(new), size), _shorter(marks[new], bits), np.diff(np.append(new, len(marks))),
-                             seconds[new].view(np.int64), ids[part], at + shifts[part],
-                             words.end[first[new] + size - 1] - at))
-            columns = [np.concatenate(c) for c in zip(*rows, strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(columns[0]), pa.string()), pa.array(columns[0], pa.int32()),
-                 *[pa.array(c, pa.int64()) for c in columns[1:]]], [c.split()[0] for c in COUNTS.split(", ")])
+                rows.append((keys[keep], np.full(len(first), number), np.full(len(first), size), marks[keep], seconds[keep],
+                             ids[part], at + shifts[part], words.end[first + size - 1] - at))
+                n += len(first)
+            if n >= TOGETHER:
+                yield added_up(list(langs), rows)
+                rows, n = [], 0
+        if rows:
+            yield added_up(list(langs), rows)
+        zeros = pa.array([0] * len(total), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.string()), zeros.cast(pa.int32()), zeros,
+                                          pa.array(list(total.values()), pa.int64()), *[zeros] * 4], NAMES)
 
     return docs.mapInArrow(count, COUNTS)
 
 
-def is_marked(said: bytes, mark: int, second: int, bits: int) -> bool:
-    """Whether the words of ``said`` are one sequence with these fingerprints."""
-    words = Words(said.translate(LOWER_CASE))
-    _, marks, seconds = words.sequences(max(len(words.start), 1))
-    return len(marks) == 1 and _shorter(marks, bits)[0] == mark and seconds.view(np.int64)[0] == second
+def are_marked(said: list[bytes], marks: np.ndarray, seconds: np.ndarray, bits: int) -> np.ndarray:
+    """Whether the words of each of ``said`` are one sequence with these fingerprints."""
+    # Line breaks part the texts; a text with a cut of its own has fewer words in its first piece than in all.
+    words = Words(b"\n".join(said).translate(LOWER_CASE))
+    ends = np.cumsum([len(s) + 1 for s in said])
+    first, last = np.searchsorted(words.start, ends - [len(s) + 1 for s in said]), np.searchsorted(words.start, ends)
+    whole = last > first
+    whole[whole] = words.piece[first[whole]] == words.piece[last[whole] - 1]
+    found = [mixed(windows(h, first, last, base)) for h, (_, base) in zip(words.hashes, BASES, strict=True)]
+    return whole & (_shorter(found[0], bits) == marks) & (found[1].view(np.int64) == seconds)
 
 
 def read_phrases(frequent: DataFrame, docs: DataFrame, bits: int) -> DataFrame:
@@ -218,17 +285,17 @@ def read_phrases(frequent: DataFrame, docs: DataFrame, bits: int) -> DataFrame:
 
     @F.pandas_udf("boolean")
     def right(said: pd.Series, mark: pd.Series, second: pd.Series) -> pd.Series:
-        return pd.Series([is_marked(*row, bits) for row in zip(said, mark, second, strict=True)], dtype=bool)
+        return pd.Series(are_marked(list(said), mark.to_numpy(), second.to_numpy(), bits))
 
     places = frequent.groupBy("doc_id").agg(F.collect_list(F.struct("lang", "size", "mark", "second", "n", "start", "length"))
                                             .alias("places"))
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    said = F.substring("text", F.col("p.start").cast("int") + 1, F.col("p.length").cast("int"))
-    found = texts.join(places, "doc_id").select("text", F.explode("places").alias("p")).select("p.*", said.alias("said"))
+    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    cut_out = F.transform("places", lambda p: F.struct(p.alias("p"), F.substring(
+        text, p["start"].cast("int") + 1, p["length"].cast("int")).alias("said")))
+    found = docs.join(places, "doc_id").select(F.explode(cut_out).alias("x")).select("x.p.*", "x.said")
     # Rows that repeat an id may hold other texts; the phrase that was counted has its fingerprints.
     phrase = F.translate(F.regexp_replace(F.col("said").cast("string"), r"[ \t]+", " "), UPPER, LOWER)
-    return (found.where("said IS NOT NULL").where(right("said", "mark", "second"))
-            .select("lang", "size", phrase.alias("phrase"), "n").distinct())
+    return found.where(right("said", "mark", "second")).select("lang", "size", phrase.alias("phrase"), "n").distinct()
 
 
 def count_by_text(docs: DataFrame, clashing: DataFrame, longest: int, bits: int) -> DataFrame:
