@@ -7,7 +7,9 @@ therefore repeatable: running one twice, or after a partial write, appends nothi
 * Hubs keep one row per business key (its earliest timestamp) and append unseen keys.
 * Links keep distinct id pairs whose ids both exist in their hubs and append unseen keys;
   unresolved pairs are reported separately instead of failing the load.
-* Descriptive satellites append each distinct (key, attributes) version not yet stored.
+* Descriptive satellites append a snapshot per load: each distinct (key, attributes) row of
+  staging, also one that an earlier load stored. So a value that comes back is the latest one
+  again. Only rows that the same load has stored already are left out.
 * The membership history satellite keeps every log row, repeats included, and appends the
   multiset difference against what is stored.
 
@@ -20,7 +22,7 @@ against the link table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultline.functions.keys import hash_key, link_key, stamp_audit_columns
@@ -131,10 +133,10 @@ def new_versions(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return new.join(old, cond, "left_anti")
 
 
-def new_satellite_rows(staging: DataFrame, satellite: DataFrame, spec: SatelliteSpec,
+def new_satellite_rows(staging: DataFrame, this_load: DataFrame, spec: SatelliteSpec,
                        run: Run) -> DataFrame:
-    """Versions not stored yet, stamped for this run."""
-    fresh = new_versions(satellite_rows(staging, spec), satellite, spec.parent.hash_key)
+    """This run's snapshot, without the rows that ``this_load`` already holds of it."""
+    fresh = new_versions(satellite_rows(staging, spec), this_load, spec.parent.hash_key)
     return stamp_audit_columns(fresh, run)
 
 
@@ -147,12 +149,30 @@ def admin_satellite_rows(l_admins: DataFrame, h_groups: DataFrame) -> DataFrame:
                     F.lit(True).alias("is_admin"), "admin_from"))
 
 
-def new_admin_satellite_rows(l_admins: DataFrame, h_groups: DataFrame, satellite: DataFrame,
+def new_admin_satellite_rows(l_admins: DataFrame, h_groups: DataFrame, this_load: DataFrame,
                              run: Run) -> DataFrame:
-    fresh = new_versions(admin_satellite_rows(l_admins, h_groups).distinct(), satellite, "hk_admin_id")
+    fresh = new_versions(admin_satellite_rows(l_admins, h_groups).distinct(), this_load, "hk_admin_id")
     return stamp_audit_columns(fresh, run)
 
 
+def changed_snapshots(satellite: DataFrame) -> DataFrame:
+    """``satellite`` without the snapshots of a key that say what the load before said of it.
+
+    A key's rows in one load are its state, whatever their order; NULLs are equal and text is
+    compared exactly. States are compared by their size and a 128-bit digest, so no key's rows are
+    collected. Kept rows stay as they are.
+    """
+    key, *attributes = satellite.columns[:-2]
+    said = [*attributes, *[F.col(a).isNull() for a in attributes]]
+    states = satellite.select(key, "load_dt", *attributes).distinct().groupBy(key, "load_dt").agg(F.struct(
+        F.count("*").alias("rows"), F.bit_xor(F.xxhash64(*said)).alias("a"),
+        F.bit_xor(F.xxhash64(F.lit(1), *said)).alias("b")).alias("state"))
+    before = F.lag("state").over(Window.partitionBy(key).orderBy("load_dt"))
+    changed = (states.withColumn("before", before).where(~F.col("state").eqNullSafe(F.col("before")))
+               .select(key, "load_dt"))
+    return satellite.join(changed, [key, "load_dt"], "left_semi").select(*satellite.columns)
+
+
 def auth_history_rows(group_log: DataFrame, h_users: DataFrame, h_groups: DataFrame) -> DataFrame:
     """One row per log row of a known user in a known group, repeats kept, under its link key."""
     keyed = (group_log.where(F.col("group_id").isNotNull() & F.col("user_id").isNotNull())

@@ -1,7 +1,6 @@
 """Point-in-time user profile: satellite values current at a given load time.
 
-The user satellites keep every version of a user's attributes with the ``load_dt`` that
-brought it. This job loads them twice into a new warehouse: from the users extract
+The user satellites keep a snapshot of each user's attributes per load, with its ``load_dt``. This job loads them twice into a new warehouse: from the users extract
 (2025-01-02) and again after the landing users batch is appended to staging (2025-01-03).
 It then reads, per user key, the versions of the latest load at or before ``as_of``. When
 one load brought several versions of a key (conflicting re-deliveries), the greatest is
@@ -15,6 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vaultline.operators.vault import changed_snapshots
 from vaultline.plans import vault_load
 from vaultline.plans.ingest import load_landing, staging_view
 from vaultline.sinks.warehouse import Warehouse, fresh_location
@@ -73,4 +73,4 @@ def user_profile_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     vault_load.load_step(staging_view(spark, data_dir, wh), wh, "s_user_socdem", FIRST_LOAD)
     load_landing(read_landing_lines(spark, data_dir), wh, ("users",), SECOND_LOAD.tag)
     vault_load.load_satellite(staging_view(spark, data_dir, wh), wh, S_USER_SOCDEM, SECOND_LOAD)
-    return effective_versions(wh.vault("s_user_socdem"), "hk_user_id", ["country", "age"])
+    return effective_versions(changed_snapshots(wh.vault("s_user_socdem")), "hk_user_id", ["country", "age"])

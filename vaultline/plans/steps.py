@@ -7,8 +7,11 @@ idle; each step is still its own job with its own commit.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable
+
+from vaultline.functions.concurrent import run_concurrently
+
+__all__ = ["VAULT_WAVES", "run_concurrently", "waves_for"]
 
 # Vault tables in dependency waves: hubs; what needs only hubs (or nothing); what needs a link.
 VAULT_WAVES: tuple[tuple[str, ...], ...] = (
@@ -19,25 +22,6 @@ VAULT_WAVES: tuple[tuple[str, ...], ...] = (
 )
 
 
-def run_concurrently(tasks: dict[str, Callable[[], None]], max_workers: int = 8,
-                     on_done: Callable[[str], None] | None = None) -> None:
-    """Run the tasks as concurrent jobs; re-raise the first failure once all have ended."""
-    if not tasks:
-        return
-    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
-        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
-        errors = []
-        for name, future in futures.items():
-            try:
-                future.result()
-                if on_done is not None:
-                    on_done(name)
-            except Exception as err:
-                errors.append(err)
-        if errors:
-            raise errors[0]
-
-
 def waves_for(tables: Iterable[str]) -> list[tuple[str, ...]]:
     """The dependency waves restricted to ``tables``."""
     wanted = set(tables)

@@ -43,12 +43,13 @@ def load_link(staging: dict[str, DataFrame], wh: Warehouse, spec: LinkSpec, run:
 
 
 def load_satellite(staging: dict[str, DataFrame], wh: Warehouse, spec: SatelliteSpec, run: Run) -> None:
-    rows = vault.new_satellite_rows(staging[spec.source], wh.vault(spec.table), spec, run)
+    rows = vault.new_satellite_rows(staging[spec.source], wh.vault_load(spec.table, run.load_dt_text), spec, run)
     wh.append_vault(spec.table, rows)
 
 
 def load_admin_satellite(wh: Warehouse, run: Run) -> None:
-    rows = vault.new_admin_satellite_rows(wh.vault("l_admins"), wh.vault("h_groups"), wh.vault("s_admins"), run)
+    rows = vault.new_admin_satellite_rows(wh.vault("l_admins"), wh.vault("h_groups"),
+                                          wh.vault_load("s_admins", run.load_dt_text), run)
     wh.append_vault("s_admins", rows)
 
 

@@ -12,6 +12,11 @@ Staging, reject and other batch tables are plain partitioned Parquet folders. Ap
 through Spark's file commit protocol: a failed or lost task leaves no rows, and a failed
 job commits nothing, so a load can simply be run again.
 
+A table can be started over or replaced without deleting anything: its rows go to a new folder,
+and a small table of versions then names that folder as the current one. All tables of one
+change are named in one write, so readers see either all old or all new versions. Old versions
+stay readable by their number.
+
 Locations for new warehouses are made under the shared folder named by the session's
 ``spark.checkpoint.dir``. Only when that is unset, in a local session, is a folder of the
 local machine used.
@@ -23,14 +28,17 @@ import hashlib
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultline.functions.concurrent import run_concurrently
 from vaultline.specs import AUDIT_DDL, VAULT_DDL, vault_columns
 
 PARTITION = "load_date"
+VERSIONS = "table STRING, version INT, folder STRING"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -65,9 +73,59 @@ class Warehouse:
         self._prefix = "vaultline_" + hashlib.sha1(self.root.encode()).hexdigest()[:12]
         self._registered: set[str] = set()
         self._lock = threading.Lock()
+        self._folders: dict[str, dict[int, str]] | None = None
+
+    def versions(self, table: str) -> dict[int, str]:
+        """The folders of a table by version; the first one is named like the table."""
+        if self._folders is None:
+            found: dict[str, dict[int, str]] = {}
+            stored = None if self._missing("_versions") else self.spark.read.schema(VERSIONS).parquet(f"{self.root}/_versions")
+            for row in stored.collect() if stored else []:  # a row per table and change
+                found.setdefault(row["table"], {0: row["table"]})[row["version"]] = row["folder"]
+            self._folders = found
+        return self._folders.get(table, {0: table})
+
+    def version(self, table: str) -> int:
+        return max(self.versions(table))
+
+    def path(self, table: str, version: int | None = None) -> str:
+        if table.startswith("_"):
+            return f"{self.root}/{table}"
+        folders = self.versions(table)
+        return f"{self.root}/{folders[max(folders) if version is None else version]}"
+
+    def _missing(self, folder: str) -> bool:
+        try:
+            self.spark.read.schema("x INT").parquet(f"{self.root}/{folder}")
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return True
+            raise
+        return False
+
+    def replace(self, writers: dict[str, Callable[[str], None]]) -> None:
+        """Give each table a new version: its writer fills a new folder, then all of them become current."""
+        change = uuid.uuid4().hex[:8]
+        rows = [(table, self.version(table) + 1, f"{table}-v{self.version(table) + 1}-{change}") for table in writers]
+        run_concurrently({table: (lambda t=table, f=folder: writers[t](f)) for table, _, folder in rows})
+        self.spark.createDataFrame(rows, VERSIONS).coalesce(1).write.mode("append").parquet(f"{self.root}/_versions")
+        self._folders = None
+
+    def replace_vault(self, tables: dict[str, DataFrame]) -> None:
+        """New versions of vault tables with these rows."""
+        self.replace({t: (lambda folder, t=t, rows=rows: self._insert(t, folder, rows)) for t, rows in tables.items()})
+
+    def start_over(self, staging: dict[str, str], vault: Iterable[str]) -> None:
+        """New, empty versions of batch tables (name to columns) and vault tables."""
+        def empty_batches(ddl: str) -> Callable[[str], None]:
+            rows = self.spark.createDataFrame([], f"{ddl}, batch STRING")
+            return lambda folder: rows.write.partitionBy("batch").parquet(f"{self.root}/{folder}")
 
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        def empty_vault(table: str) -> Callable[[str], None]:
+            rows = self.spark.createDataFrame([], f"{VAULT_DDL[table]}, {AUDIT_DDL}")
+            return lambda folder: self._insert(table, folder, rows)
+
+        self.replace({t: empty_batches(ddl) for t, ddl in staging.items()} | {t: empty_vault(t) for t in vault})
 
     @property
     def buckets(self) -> int:
@@ -81,9 +139,9 @@ class Warehouse:
             self._buckets, self._layout_known = layout.first()[0], True
         return self._buckets
 
-    def _read(self, table: str, ddl: str) -> DataFrame | None:
+    def _read(self, table: str, ddl: str, version: int | None = None) -> DataFrame | None:
         try:
-            return self.spark.read.schema(ddl).parquet(self.path(table))
+            return self.spark.read.schema(ddl).parquet(self.path(table, version))
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return None
@@ -94,28 +152,38 @@ class Warehouse:
 
     # ------------------------------------------------------------ vault tables
 
-    def catalog_name(self, table: str) -> str:
-        return f"{self._prefix}_{table}"
+    def catalog_name(self, folder: str) -> str:
+        return f"{self._prefix}_{folder.replace('-', '_')}"
 
-    def _register(self, table: str) -> str:
-        """Declare the vault table in the session catalog at its location (once per session)."""
-        name = self.catalog_name(table)
+    def _register(self, table: str, folder: str) -> str:
+        """Declare a version of the vault table in the session catalog at its location (once per session)."""
+        name = self.catalog_name(folder)
         with self._lock:
-            if table not in self._registered:
-                on_disk = self.exists(table)
+            if name not in self._registered:
+                on_disk = not self._missing(folder)
                 key = vault_columns(table)[0]
                 self.spark.sql(
                     f"CREATE TABLE IF NOT EXISTS {name} ({VAULT_DDL[table]}, {AUDIT_DDL}, {PARTITION} DATE) "
                     f"USING parquet PARTITIONED BY ({PARTITION}) CLUSTERED BY ({key}) SORTED BY ({key}) "
-                    f"INTO {self.buckets} BUCKETS LOCATION '{self.path(table)}'")
+                    f"INTO {self.buckets} BUCKETS LOCATION '{self.root}/{folder}'")
                 if on_disk:
                     self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-                self._registered.add(table)
+                self._registered.add(name)
         return name
 
-    def vault(self, table: str) -> DataFrame:
+    def vault(self, table: str, version: int | None = None) -> DataFrame:
         """A vault table's rows (empty if never written), audit columns included."""
-        return self.spark.table(self._register(table)).select(*vault_columns(table))
+        return self._table(table, version).select(*vault_columns(table))
+
+    def _table(self, table: str, version: int | None = None) -> DataFrame:
+        folders = self.versions(table)
+        return self.spark.table(self._register(table, folders[max(folders) if version is None else version]))
+
+    def vault_load(self, table: str, load_dt: str) -> DataFrame:
+        """The rows that the load at ``load_dt`` stored; only its partition is read."""
+        at = F.lit(load_dt).cast("timestamp_ntz")
+        return (self._table(table).where((F.col(PARTITION) == F.to_date(at)) & (F.col("load_dt") == at))
+                .select(*vault_columns(table)))
 
     def vault_files(self, table: str) -> DataFrame:
         """The same rows without their buckets, for joins in which one key may have very many rows.
@@ -127,9 +195,11 @@ class Warehouse:
 
     def append_vault(self, table: str, rows: DataFrame) -> None:
         """Append rows to a vault table, in the partition of their load date and the bucket of their key."""
-        name = self._register(table)
-        (rows.select(*vault_columns(table)).withColumn(PARTITION, F.to_date("load_dt"))
-         .write.insertInto(name))
+        self._insert(table, self.versions(table)[self.version(table)], rows)
+
+    def _insert(self, table: str, folder: str, rows: DataFrame) -> None:
+        name = self._register(table, folder)
+        rows.select(*vault_columns(table)).withColumn(PARTITION, F.to_date("load_dt")).write.insertInto(name)
 
     def create_vault_tables(self, tables=None) -> list[str]:
         """Create each missing vault table as an empty table of its declared schema.
@@ -146,13 +216,10 @@ class Warehouse:
 
     # ------------------------------------------------------------ batch tables
 
-    def batch_table(self, table: str, ddl: str) -> DataFrame:
+    def batch_table(self, table: str, ddl: str, version: int | None = None) -> DataFrame:
         """Rows of a table written in batches (staging, rejects), without the batch column."""
-        df = self._read(table, f"{ddl}, batch STRING")
-        if df is None:
-            df = self.spark.createDataFrame([], ddl)
-            return df
-        return df.drop("batch")
+        df = self._read(table, f"{ddl}, batch STRING", version)
+        return self.spark.createDataFrame([], ddl) if df is None else df.drop("batch")
 
     def write_batch(self, table: str, rows: DataFrame, batch: str) -> None:
         """Write one batch into its own partition, replacing that partition if it exists.
@@ -182,7 +249,7 @@ class Warehouse:
     def _register_keyed(self, table: str, ddl: str, key: str) -> str:
         name = self.catalog_name(table)
         with self._lock:
-            if table not in self._registered:
+            if name not in self._registered:
                 on_disk = self.exists(table)
                 self.spark.sql(
                     f"CREATE TABLE IF NOT EXISTS {name} ({ddl}, batch STRING) USING parquet PARTITIONED BY (batch) "
@@ -190,7 +257,7 @@ class Warehouse:
                     f"LOCATION '{self.path(table)}'")
                 if on_disk:
                     self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-                self._registered.add(table)
+                self._registered.add(name)
         return name
 
     def keyed_batches_before(self, table: str, ddl: str, key: str, batch: str) -> DataFrame:
