@@ -36,14 +36,17 @@ def test_texts_hold_exactly_the_scheduled_words(spark):
     docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, source STRING")
     documents, scheduled = source_mix.mix(docs, block=64)
     taken = {r.doc_id: r.taken for r in source_mix.times_taken(documents, scheduled).collect()}
-    texts = source_mix.scheduled_texts(docs, scheduled)
+    texts = source_mix.scheduled_texts(docs, scheduled).collect()
     words = Counter()
-    for r in texts.collect():
+    for r in texts:
         words.update((r.doc_id, w) for w in r.text.split())
     for doc_id, n in taken.items():
         assert sum(k for (d, _), k in words.items() if d == doc_id) == n
     assert max(words.values()) <= 2 and 0 < taken[1] < 18000 and taken[1] % 9000
-    assert texts.select("slot").distinct().count() == scheduled.select("slot").distinct().count()
+    # A document is one text each time it is taken, and only the last one of a source ends early.
+    assert all(any(r.text == t[:len(r.text)] for i, t, _ in rows if i == r.doc_id) for r in texts)
+    assert sorted(r.doc_id for r in texts) == sorted(
+        i for i, _ in {(r.doc_id, r["round"]) for r in scheduled.collect()} for _ in range(1 + (i == 2)))
 
 
 def test_excess_goes_to_the_others():

@@ -3,7 +3,8 @@
 Every document is measured and held against a few rules. Failures are then counted per host and
 rule, and each host's failure rate is shrunk towards the rate of all hosts: the rates of a rule
 over all hosts give a beta prior by its mean and variance, which counts like that many further
-documents of the host. A host that fails a rule at a shrunk rate above ``host_limit`` is
+documents of the host, four at least. Hosts count by their size, and the spread that chance alone
+would give them is no part of the variance. A host that fails a rule at a shrunk rate above ``host_limit`` is
 rejected, and its verdict is joined back to its documents. A small host is so never condemned
 for one bad page, nor a large one by chance.
 
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from vaultline.llm.common import stored, texts
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_lines", "n_repeat_words")
+LEAST, MOST = 4.0, 1000.0  # how many documents the prior counts like
 BLANKS, SYMBOLS = b" \t\n\v\f\r", b"#*$%&|<>"
 
 
@@ -73,12 +75,17 @@ def host_rates(judged: DataFrame, names: list[str]) -> DataFrame:
     rates = counts.select("host", "n", F.explode(F.array(*[
         F.struct(F.lit(r).alias("rule"), F.col(r).alias("failed")) for r in names])).alias("x"))
     rates = rates.select("host", "n", "x.rule", "x.failed")
-    rate = F.col("failed") / F.col("n")
-    over = rates.groupBy("rule").agg((F.sum("failed") / F.sum("n")).alias("mean"), F.var_pop(rate).alias("var"))
-    # A beta distribution with this mean and variance; without variance the prior counts like
-    # a thousand documents.
-    weight = F.when(F.col("var") > 0, F.greatest(F.col("mean") * (1 - F.col("mean")) / F.col("var") - 1, F.lit(1.0)))
-    prior = over.select("rule", "mean", F.least(F.coalesce(weight, F.lit(1000.0)), F.lit(1000.0)).alias("weight"))
+    n, failed = F.col("n"), F.col("failed")
+    over = rates.groupBy("rule").agg(
+        (F.sum("failed") / F.sum("n")).alias("mean"), F.sum(failed * failed / n).alias("squares"), F.sum("n").alias("docs"),
+        F.sum(n.cast("double") * n).alias("sizes"), F.count("*").alias("hosts"))
+    by_chance = F.col("mean") * (1 - F.col("mean"))
+    spread = F.col("squares") - F.col("docs") * F.col("mean") * F.col("mean") - (F.col("hosts") - 1) * by_chance
+    between = spread / (F.col("docs") - F.col("sizes") / F.col("docs"))
+    # A beta distribution with this mean and variance. Hosts that differ no more than by chance
+    # give a prior that counts like a thousand documents.
+    weight = F.when((F.col("hosts") > 1) & (spread > 0), by_chance / between - 1).otherwise(MOST)
+    prior = over.select("rule", "mean", F.greatest(F.least(weight, F.lit(MOST)), F.lit(LEAST)).alias("weight"))
     return (rates.join(prior, "rule")
             .select("host", "rule", "n", "failed", ((F.col("failed") + F.col("mean") * F.col("weight"))
                                                     / (F.col("n") + F.col("weight"))).alias("rate")))

@@ -143,7 +143,7 @@ def in_known_language(docs: DataFrame, held_out: int = 10) -> DataFrame:
     characters, as short texts score lower. A text is dropped when it scores far below those of its
     length that were named rightly: as far below their lowest hundredth as that lies below their
     lowest twentieth.
-    Lengths with fewer than 20 such texts drop none. With nothing to learn from, every text that
+    Lengths with fewer than 20 such texts take the limit of the nearest length that has enough. With nothing to learn from, every text that
     has a letter stays.
     """
     apart = F.pmod(F.xxhash64("doc_id", F.lit("held out")), F.lit(held_out)) == 0
@@ -157,8 +157,7 @@ def in_known_language(docs: DataFrame, held_out: int = 10) -> DataFrame:
     limits = {r.length: 2 * r.lowest[0] - r.lowest[1] for r in
               identify(short, classifier, ("lang", "length")).where("lang = lang_pred").groupBy("length")
               .agg(lowest.alias("lowest"), F.count("*").alias("n")).where("n >= 20").collect()}
-    least = F.lit(0.0)
-    for length, limit in limits.items():
-        least = F.when(F.col("length") == length, limit).otherwise(least)
+    nearest = [limits[min(limits, key=lambda known: (abs(known - length), known))] for length in range(32)] if limits else [0.0] * 32
+    least = F.element_at(F.array(*map(F.lit, nearest)), F.col("length") + 1)
     found = identify(docs.select("doc_id", "text", length_class(F.col("text")).alias("length")), classifier, ("length",))
     return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least)).select("doc_id")

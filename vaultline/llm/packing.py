@@ -38,7 +38,7 @@ K1, B = 1.2, 0.75  # the usual BM25 constants
 KEY_TERMS = 8  # how many of its terms say which documents a document lies next to
 
 PIECES = ("doc_id BIGINT, start BIGINT, length BIGINT, ids BINARY, doc_tokens BIGINT, "
-          "sequence_id BIGINT, offset BIGINT")
+          "sequence_id BIGINT, offset BIGINT, copy BIGINT")
 
 
 def terms_of(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -83,7 +83,7 @@ def term_weights(terms: np.ndarray, counts: np.ndarray, words, idf: np.ndarray,
 
 
 def beside_similar(docs: DataFrame, idf: np.ndarray, mean_words: float) -> DataFrame:
-    """``docs`` (doc_id, text) in an order over all tasks in which similar documents are neighbours.
+    """``docs`` (doc_id, text, copy) in an order over all tasks in which similar documents are neighbours.
 
     Documents with equal keys are ordered by id, so many copies of one text spread over tasks.
     """
@@ -108,7 +108,7 @@ def beside_similar(docs: DataFrame, idf: np.ndarray, mean_words: float) -> DataF
         return heaviest.map(lambda terms: terms[np.lexsort((terms, -shared[terms]))])
 
     return (keyed.withColumn("key", most_shared_first("heaviest")).repartitionByRange("key", "doc_id")
-            .sortWithinPartitions("key", "doc_id", "text").select("doc_id", "text"))
+            .sortWithinPartitions("key", "doc_id", "text").select("doc_id", "text", "copy"))
 
 
 class Shard:
@@ -164,7 +164,7 @@ class Sequences:
 
     def __init__(self, length: int, task: int):
         self.length, self.id = length, task << 40
-        self.open: list[tuple] = []  # (doc_id, start, ids, doc_tokens)
+        self.open: list[tuple] = []  # (doc_id, start, ids, doc_tokens, copy)
         self.room = length
         self.seed = None
         self.rows: list[tuple] = []
@@ -175,7 +175,7 @@ class Sequences:
             if not self.open:
                 self.seed = doc[2]
             piece = ids[start:start + self.room]
-            self.open.append((doc_id, start, piece, len(ids)))
+            self.open.append((doc_id, start, piece, len(ids), doc[4]))
             start, self.room = start + len(piece), self.room - len(piece)
             if not self.room:
                 self.close([self.length])
@@ -183,10 +183,10 @@ class Sequences:
     def close(self, sizes: list[int]) -> None:
         """Write the open pieces as sequences of the given sizes, which add up to theirs."""
         offset, sizes = 0, list(sizes)
-        for doc_id, start, ids, total in self.open:
+        for doc_id, start, ids, total, copy in self.open:
             while len(ids):
                 part = ids[:sizes[0] - offset]
-                self.rows.append((doc_id, start, len(part), part.astype("<u4").tobytes(), total, self.id, offset))
+                self.rows.append((doc_id, start, len(part), part.astype("<u4").tobytes(), total, self.id, offset, copy))
                 start, ids, offset = start + len(part), ids[len(part):], offset + len(part)
                 if offset == sizes[0]:
                     sizes.pop(0)
@@ -199,7 +199,7 @@ class Sequences:
         self.close([1 << bit for bit in range(used.bit_length() - 1, -1, -1) if used >> bit & 1])
 
     def batch(self) -> pa.RecordBatch:
-        columns = list(zip(*self.rows, strict=True)) or [()] * 7
+        columns = list(zip(*self.rows, strict=True)) or [()] * 8
         self.rows = []
         return pa.RecordBatch.from_arrays(
             [pa.array(c, pa.binary() if i == 3 else pa.int64()) for i, c in enumerate(columns)],
@@ -210,10 +210,12 @@ def pack(docs: DataFrame, ranks: str, length: int = 2048, end_id: int = 1,
          shard_tokens: int = 2_000_000) -> DataFrame:
     """Pack every document of ``docs`` (doc_id, text); one row per piece of a document.
 
+    A number ``copy`` in ``docs`` tells apart rows that repeat an id, and comes back with each piece.
+
     A piece has its document's id, its first token's place there, the tokens as little-endian
     unsigned 32-bit numbers, and its sequence and offset. ``ranks`` is a BPE rank file's text.
     """
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text", F.col("copy").cast("bigint") if "copy" in docs.columns else F.lit(None).cast("bigint").alias("copy"))
     idf, mean_words = corpus_weights(docs)
 
     def fill(shard: Shard, out: Sequences) -> Iterator[pa.RecordBatch]:
@@ -238,9 +240,10 @@ def pack(docs: DataFrame, ranks: str, length: int = 2048, end_id: int = 1,
         bpe, out = encoding(ranks), Sequences(length, TaskContext.get().partitionId())
         waiting, tokens = [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts(batch.column("text")), strict=True):
+            for doc_id, text, copy in zip(batch.column("doc_id").to_pylist(), texts(batch.column("text")),
+                                          batch.column("copy").to_pylist(), strict=True):
                 ids = np.array([*encode_document(bpe, text), end_id], np.uint32)
-                waiting.append((doc_id, ids, *terms_of(text)))
+                waiting.append((doc_id, ids, *terms_of(text), copy))
                 tokens += len(ids)
                 if tokens >= shard_tokens:
                     yield from fill(Shard(waiting, idf, mean_words), out)

@@ -17,11 +17,9 @@ import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from vaultline.llm.common import stored, texts
 from vaultline.sinks.warehouse import fresh_location
@@ -128,23 +126,24 @@ def find_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES)
             .select("doc_id", "blob", F.coalesce("found", nothing).alias("found")))
 
 
-@F.pandas_udf(StringType())
-def _without(text: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
-    def cut(text: str | None, starts, ends) -> str | None:
-        if starts is None or not len(starts):
-            return text
-        parts, at = [], 0
-        for start, end in zip(starts, ends, strict=True):
-            if start >= at:
-                parts += [text[at:start], REDACTED]
-            at = max(at, end)
-        return "".join([*parts, text[at:]])
+def _without(text: Column, spans: Column) -> Column:
+    """``text`` with what lies in sorted ``spans`` replaced; spans that overlap are replaced once."""
+    def cut(done: Column, span: Column) -> Column:
+        before = F.substring(text, done["at"] + 1, span["start"] - done["at"])
+        return F.struct(
+            F.when(span["start"] >= done["at"], F.concat(done["text"], before, F.lit(REDACTED))).otherwise(done["text"]).alias("text"),
+            F.greatest(done["at"], span["end"]).alias("at"))
 
-    return pd.Series([cut(*x) for x in zip(text, starts, ends, strict=True)], dtype=object)
+    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
+    return F.aggregate(spans, start, cut, lambda done: F.concat(
+        done["text"], F.substring(text, done["at"] + 1, F.char_length(text))))
 
 
 def redact(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """``docs`` with every secret in ``found`` (doc_id, found) replaced; all other text stays."""
-    some = found.where(F.size("found") > 0).select("doc_id", "found").dropDuplicates(["doc_id"])
-    cut = _without("text", F.col("found.start"), F.col("found.end"))
-    return docs.join(some, "doc_id", "left").withColumn("text", cut).select(*[F.col(f"`{c}`") for c in docs.columns])
+    """``docs`` with every secret in ``found`` (doc_id, blob, found) replaced; all other text stays."""
+    some = found.where(F.size("found") > 0).select("doc_id", "blob", F.col("found").alias("spans")).dropDuplicates(["doc_id", "blob"])
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.sha2("text", 256).alias("blob"))
+    text = F.col("row.text")
+    clean = F.when(F.col("spans").isNull(), text).otherwise(_without(text, F.col("spans")))
+    return rows.join(some, ["doc_id", "blob"], "left").select(
+        *[clean.alias("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])

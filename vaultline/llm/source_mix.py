@@ -115,7 +115,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
 
     Sources in order of their names weigh as ``weights`` repeats, and share ``share`` times all
     words. The documents have their size, source_size and target; the schedule has one row per
-    stretch of a document to take: its slot, doc_id, first word and number of words.
+    stretch of a document to take: its slot, doc_id, how manieth time it is taken (``round``, from
+    0), first word and number of words.
     """
     spark = docs.sparkSession
     counted = docs.select("doc_id", F.col("source").cast("string").alias("source"), count_words("text").alias("size"))
@@ -136,7 +137,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
                  .withColumn("from", F.greatest("begin", F.col("rank") * block))
                  .withColumn("to", F.least("end", (F.col("rank") + 1) * block)))
     scheduled = (schedule(sources, plan["take"].to_numpy(), block).join(stretches, ["number", "rank"])
-                 .select("slot", "doc_id", (F.col("from") - F.col("begin")).alias("start"),
+                 .select("slot", "doc_id", "round", (F.col("from") - F.col("begin")).alias("start"),
                          (F.col("to") - F.col("from")).alias("words")))
     return documents.select("doc_id", "source", "size", "source_size", "target"), scheduled
 
@@ -160,14 +161,20 @@ def _cut(text: pd.Series, before: pd.Series, stretches: pd.Series) -> pd.Series:
 
 
 def scheduled_texts(docs: DataFrame, scheduled: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text, ...) as the schedule takes them: one row per stretch, with its text and ``slot``."""
-    wanted = scheduled.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("slot", "start", "words"))).alias("taken"))
+    """``docs`` (doc_id, text, ...) as the schedule takes them: a row each time a document is taken.
+
+    All its stretches of one round are one text again, whole but for the last document of a source.
+    ``slot`` is that of the first of them.
+    """
+    once = scheduled.groupBy("doc_id", "round").agg(F.min("slot").alias("slot"), F.min("start").alias("start"),
+                                                    F.sum("words").alias("words"))
+    wanted = once.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("slot", "start", "words"))).alias("wanted"))
     own = Window.partitionBy("doc_id").orderBy("text").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sized = docs.withColumn("size_", count_words("text"))
-    placed = sized.withColumn("before_", F.sum("size_").over(own) - F.col("size_"))
-    cut = placed.join(wanted, "doc_id").withColumn("piece_", F.explode(_cut("text", "before_", "taken")))
-    return cut.select(*[F.col("piece_.text").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns],
-                      F.col("piece_.slot").alias("slot"))
+    sized = docs.select(F.struct("*").alias("row"), "doc_id", "text", count_words("text").alias("size"))
+    placed = sized.withColumn("before", F.sum("size").over(own) - F.col("size"))
+    cut = placed.join(wanted, "doc_id").withColumn("piece", F.explode(_cut("text", "before", "wanted")))
+    return cut.select(*[F.col("piece.text").alias("text") if c == "text" else F.col(f"row.`{c}`")
+                        for c in docs.columns if c != "slot"], F.col("piece.slot").alias("slot"))
 
 
 def times_taken(documents: DataFrame, scheduled: DataFrame) -> DataFrame:

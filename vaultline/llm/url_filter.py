@@ -1,30 +1,36 @@
 """Allow or block URLs by rules and, where no rule fits, by how they read.
 
 Two character models are learned from the URLs that rules decide, one from the allowed and one
-from the blocked. Each predicts a character from none, one and two characters before it: the
-estimate from a shorter context is the prior of the next longer one, so a context that was
-seldom seen counts little. A URL's score is the difference of its log-likelihoods under both
-models, divided by its length. The threshold is calibrated on labelled URLs that the models did
-not learn from: it lies between the mean scores of both kinds, weighted by their spread.
+from the blocked. Each predicts a character from up to five before it: the estimate from a
+shorter context is the prior of the next longer one, so a context that was seldom seen counts
+little. A URL's score is the difference of its log-likelihoods under both models, divided by its
+length. The threshold is calibrated on labelled URLs that the models did not learn from: it lies
+between the mean scores of both kinds, weighted by their spread.
 
-Everything runs in DataFrame functions. Characters are mapped to 32 symbols, so a model has
-exactly 32,768 rows however many URLs there are, and can be broadcast.
+The models are one table with a row per sequence of characters seen, which grows with the URLs.
+A row's weight is what its sequence adds to the score beyond what the shorter ones inside it do.
+So scoring is one join with a URL's sequences and one sum, at any order. Everything runs in
+DataFrame functions.
 
 Null URLs and URLs without "://" have an empty host and path, match no rule and are scored like
-any other; null and empty ones score 0. When one kind has no labelled URL, all unruled URLs are
-allowed. Repeated rows each get their verdict. An empty table gives no rows.
+any other; null ones score 0. When one kind has no labelled URL, all unruled URLs are allowed.
+Repeated rows each get their verdict. An empty table gives no rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultline.llm.common import stored
 
-SYMBOLS = "abcdefghijklmnopqrstuvwxyz0/.-:"  # digits all count as 0; any other character is symbol 0
-SIZE = len(SYMBOLS) + 1
+LONGEST = 6  # characters in a sequence: the one predicted, and its context
 PRIOR = 4.0  # how many sightings the estimate from a shorter context weighs
+LETTERS = 256  # an unseen character counts as one of so many
+END = "\n"
 HELD_BACK = 5  # one labelled URL in so many calibrates the threshold
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -52,48 +58,64 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> t
     return F.coalesce(*fits), F.coalesce(*verdict)
 
 
-def triples(urls: DataFrame) -> DataFrame:
-    """One row per character of each URL: its symbol with the two before it as one number."""
-    plain = F.translate(F.lower("url"), "123456789", "000000000")
-    padded = urls.withColumn("padded", F.concat(F.lit("  "), plain)).where(F.length("url") > 0)
-    place = padded.select("*", F.explode(F.sequence(F.lit(3), F.length("padded"))).alias("at"))
-    symbols = [F.position(F.substring("padded", F.col("at") - back, F.lit(1)), F.lit(SYMBOLS)) for back in (2, 1, 0)]
-    code = symbols[0] * SIZE * SIZE + symbols[1] * SIZE + symbols[2]
-    return place.withColumn("triple", code).drop("padded", "at")
+def sequences(urls: DataFrame, *columns: str) -> DataFrame:
+    """One row per sequence of up to ``LONGEST`` characters in each URL, which ends with a mark, with ``columns``."""
+    chars = F.regexp_extract_all(F.concat("url", F.lit(END)), F.lit("(?s)."), 0)
+    ending = F.transform(F.sequence(F.lit(1), F.size("chars")), lambda at: F.transform(
+        F.sequence(F.lit(1), F.least(at, F.lit(LONGEST))), lambda n: F.array_join(F.slice("chars", at - n + 1, n), "")))
+    return (urls.where("url IS NOT NULL").select(*columns, chars.alias("chars"))
+            .select(*columns, F.explode(F.flatten(ending)).alias("seen")))
 
 
-def learn(labelled: DataFrame) -> DataFrame:
-    """The difference of both models' log-probabilities for every triple of symbols.
+def learn(labelled: DataFrame) -> tuple[DataFrame, float]:
+    """The weight of every sequence in ``labelled`` (url, allowed), and that of any character at all.
 
-    ``labelled`` has (url, allowed).
+    An unseen sequence leaves a context's prior to the next shorter one, which has a price: ``spare``,
+    the log-ratio of what both models keep for it.
     """
-    seen = triples(labelled).groupBy("triple").agg(F.count_if("allowed").alias("allowed"),
-                                                   F.count_if(~F.col("allowed")).alias("blocked"))
-    grid = labelled.sparkSession.range(SIZE ** 3).select(
-        F.col("id").cast("int").alias("triple"), F.floor(F.col("id") / SIZE ** 2).alias("a"),
-        F.floor(F.col("id") / SIZE % SIZE).alias("b"), (F.col("id") % SIZE).alias("c"))
-
-    def log_chance(kind: str) -> Column:
-        count = F.coalesce(kind, F.lit(0))
-
-        def total(*by: str) -> Column:
-            return F.sum(count).over(Window.partitionBy(*by))
-
-        chance = (total("c") + PRIOR / SIZE) / (total(F.lit(0)) + PRIOR)
-        chance = (total("b", "c") + PRIOR * chance) / (total("b") + PRIOR)
-        return F.log((count + PRIOR * chance) / (total("a", "b") + PRIOR))
-
-    return grid.join(seen, "triple", "left").select(
-        "triple", (log_chance("allowed") - log_chance("blocked")).alias("ratio"))
-
-
-def scores(urls: DataFrame, model: DataFrame) -> DataFrame:
-    """The mean log-ratio of each distinct URL's characters."""
-    read = triples(urls.select("url").distinct())
-    return read.join(F.broadcast(model), "triple").groupBy("url").agg(F.avg("ratio").alias("score"))
-
-
-def calibrated_threshold(labelled: DataFrame, model: DataFrame) -> float | None:
+    counts = stored(sequences(labelled, "allowed").groupBy("seen").agg(
+        F.count_if("allowed").alias("good"), F.count_if(~F.col("allowed")).alias("bad"))
+        .withColumn("size", F.char_length("seen")), "url-sequences")
+    total = counts.where("size = 1").agg(F.coalesce(F.sum("good"), F.lit(0)).alias("good"),
+                                         F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")).first()
+
+    def spare(good: Column, bad: Column) -> Column:
+        return F.log((bad + PRIOR) / (good + PRIOR))
+
+    # What a sequence adds as the context of the next character; nothing follows the end.
+    follows = F.when(F.col("seen").endswith(END), 0.0).otherwise(spare(F.col("good"), F.col("bad")))
+
+    any_character = math.log((total.bad + PRIOR) / (total.good + PRIOR))
+    level = counts.where("size = 1").select(
+        "seen", "good", "bad", *[((F.col(kind) + PRIOR / LETTERS) / (total[kind] + PRIOR)).alias(f"p_{kind}")
+                                 for kind in ("good", "bad")])
+    level = level.withColumn("weight", F.log(F.col("p_good") / F.col("p_bad")) - any_character + follows)
+    levels = [level]
+    for size in range(2, LONGEST + 1):
+        shorter = level.select(F.col("seen").alias("rest"), "p_good", "p_bad")
+        context = level.select(F.col("seen").alias("context"), F.col("good").alias("c_good"), F.col("bad").alias("c_bad"))
+        joined = (counts.where(F.col("size") == size)
+                  .withColumns({"context": F.substring("seen", 1, size - 1), "rest": F.substring("seen", 2, size - 1)})
+                  .join(shorter, "rest").join(context, "context"))
+        before = F.log(F.col("p_good") / F.col("p_bad"))
+        chances = [((F.col(kind) + PRIOR * F.col(f"p_{kind}")) / (F.col(f"c_{kind}") + PRIOR)).alias(f"p_{kind}")
+                   for kind in ("good", "bad")]
+        own = F.log(chances[0] / chances[1]) - before - spare(F.col("c_good"), F.col("c_bad"))
+        level = stored(joined.select("seen", "good", "bad", *chances, (own + (follows if size < LONGEST else 0.0)).alias("weight")), "url-model")
+        levels.append(level)
+    return reduce(DataFrame.unionByName, levels).select("seen", "weight"), any_character
+
+
+def scores(urls: DataFrame, model: tuple[DataFrame, float]) -> DataFrame:
+    """The mean log-ratio of each distinct URL's characters, the end included."""
+    weights, any_character = model
+    named = urls.where("url IS NOT NULL").select("url", F.sha2("url", 256).alias("name")).distinct()
+    sums = sequences(named, "name").join(weights, "seen").groupBy("name").agg(F.sum("weight").alias("sum"))
+    mean = F.coalesce("sum", F.lit(0.0)) / (F.char_length("url") + 1) + any_character
+    return named.join(sums, "name", "left").select("url", mean.alias("score"))
+
+
+def calibrated_threshold(labelled: DataFrame, model: tuple[DataFrame, float]) -> float | None:
     """Where as many standard deviations part the threshold from the mean score of either kind."""
     scored = labelled.join(scores(labelled, model), "url")
     kinds = {r.allowed: r for r in scored.groupBy("allowed").agg(
@@ -118,7 +140,7 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
     ruled = parts.select("*", rule.alias("rule"), decision.alias("decision"))
     labelled = ruled.where("decision IS NOT NULL").select("url", (F.col("decision") == "allow").alias("allowed"))
     held_back = F.pmod(F.xxhash64("url"), F.lit(HELD_BACK)) == 0
-    model = stored(learn(labelled.where(~held_back)), "url-model")
+    model = learn(labelled.where(~held_back))
     threshold = calibrated_threshold(labelled.where(held_back), model)
     scored = ruled.join(scores(ruled.where("decision IS NULL"), model), "url", "left")
     if threshold is None:
