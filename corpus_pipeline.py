@@ -2,8 +2,9 @@
 secrets, sources mixed by weight, packed into sequences.
 
 Each stage takes (spark, docs, data_dir), where ``docs`` are the documents the stage before it
-kept, and returns a DataFrame with the columns of ``docs``. The mix of sources returns stretches
-of documents and adds their ``slot``; the last stage returns packed pieces.
+kept, and returns a DataFrame with the columns of ``docs``. The mix of sources returns a document
+once for each time it is taken and adds its ``slot`` in the schedule; the last stage returns packed
+pieces, with that slot as their ``copy``.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The stretches of text that the mix of sources takes, each with its slot in the schedule."""
+    """The documents as often as the mix of sources takes them, each time with its slot in the schedule."""
     _, scheduled = source_mix.mix(docs)
     taken = source_mix.scheduled_texts(docs, scheduled)
     return taken.withColumn("n_chars", F.char_length("text").cast("bigint"))
@@ -42,7 +43,7 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Training sequences of 2048 tokens, as pieces of documents with their tokens."""
-    return packing.pack(docs, read_ranks())
+    return packing.pack(docs.withColumnRenamed("slot", "copy"), read_ranks())
 
 
 STAGES = [
