@@ -5,7 +5,7 @@ import datetime as dt
 from vaultline.operators.vault import changed_snapshots
 from vaultline.plans import profile_history, vault_load, versions
 from vaultline.sinks.warehouse import Warehouse, fresh_location
-from vaultline.specs import STAGING, VAULT_TABLES, Run
+from vaultline.specs import REJECT_DDL, STAGING, VAULT_TABLES, Run
 
 USERS = STAGING["users"].ddl
 LOADS = [Run(dt.datetime(2025, 1, day)) for day in (2, 3, 4)]
@@ -62,3 +62,13 @@ def test_audit_trail_adds_up(spark, odd):
     assert len(trail) == 2 * len(VAULT_TABLES)
     for table in VAULT_TABLES:
         assert sum(r.rows for r in trail if r["table"] == table) == wh.vault(table).count()
+
+
+def test_a_batch_without_rows_clears_what_it_had(spark):
+    """Made-up rejects, of which a corrected rerun of one batch has none."""
+    wh = Warehouse(spark, fresh_location(spark, "batches"))
+    rows = spark.createDataFrame([("a.csv", 1, "x", "field_count")], REJECT_DDL)
+    for batch, kept in (("1", rows), ("2", rows), ("1", rows.limit(0))):
+        wh.write_batch("users_rej", kept, batch)
+    assert wh.batch_rows("users_rej", REJECT_DDL, "1").count() == 0
+    assert wh.batch_table("users_rej", REJECT_DDL).collect() == rows.collect()

@@ -1,4 +1,5 @@
-"""Jobs that give a warehouse's tables new versions: start it over, shrink its satellites.
+"""Jobs that give a warehouse's tables new versions: start it over, shrink its satellites,
+erase users.
 
 Nothing is deleted. New rows go to new folders, all tables of one job become current together,
 and the old versions stay readable (see ``sinks.warehouse``).
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.functions.concurrent import run_concurrently
+from vaultline.operators.erasure import erase_users
 from vaultline.operators.vault import changed_snapshots
 from vaultline.plans import vault_load
 from vaultline.plans.ingest import load_landing
@@ -88,3 +90,14 @@ def compact_satellites(wh: Warehouse, tables=SNAPSHOT_SATELLITES) -> DataFrame:
     before = vault_load.count_rows([(t, wh.vault(t, wh.version(t))) for t in tables], "rows_before")
     wh.replace_vault({t: changed_snapshots(wh.vault(t)) for t in tables})
     return before.join(vault_load.count_rows([(t, wh.vault(t)) for t in tables], "rows_after"), "table")
+
+
+def erase_from_vault(wh: Warehouse, users: DataFrame) -> DataFrame:
+    """New versions of all vault tables without ``users`` (user_id); rows before, after, and with an id made null."""
+    tables = {t: wh.vault(t, wh.version(t)) for t in VAULT_TABLES}
+    kept, blanked = erase_users(tables, users)
+    counts = vault_load.count_rows([(t, tables[t]) for t in VAULT_TABLES], "rows_before").join(
+        vault_load.count_rows([(t, blanked.get(t, tables[t].limit(0))) for t in VAULT_TABLES], "blanked"), "table")
+    wh.replace_vault(kept)
+    after = vault_load.count_rows([(t, wh.vault(t)) for t in VAULT_TABLES], "rows_after")
+    return counts.join(after, "table").select("table", "rows_before", "rows_after", "blanked")

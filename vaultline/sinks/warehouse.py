@@ -224,11 +224,10 @@ class Warehouse:
     def write_batch(self, table: str, rows: DataFrame, batch: str) -> None:
         """Write one batch into its own partition, replacing that partition if it exists.
 
-        Re-running a batch therefore replaces its rows instead of adding them twice.
+        Re-running a batch therefore replaces its rows instead of adding them twice, also where
+        no rows are left.
         """
-        (rows.withColumn("batch", F.lit(batch))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(self.path(table)))
+        rows.write.mode("overwrite").parquet(f"{self.path(table)}/batch={batch}")
 
     def batch_rows(self, table: str, ddl: str, batch: str) -> DataFrame:
         """Rows of one batch of a batch table (empty if none)."""
