@@ -44,6 +44,7 @@ LOWER_CASE = bytes.maketrans(UPPER.encode(), LOWER.encode())
 UNKNOWN = "und"
 CHUNK = 1 << 17  # bytes of text hashed together
 TOGETHER = 1 << 19  # n-grams added up in a task before they are sent on
+PAIRS_TOGETHER = 1 << 21  # the same for words and pairs that are only counted
 MAP_BITS, PART_BITS = 27, 12  # the map of frequent pairs has 2^27 bits (16 MB) and is made in 2^12 parts
 CLASHES = 1 << 20  # fingerprints are sorted into this many classes to find those that clash
 
@@ -157,12 +158,15 @@ def frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
     """The map of words and pairs that occur ``least`` times or more in a language, as bytes.
 
     Keys are sent in parts of their range, many in one row, and each part gives its stretch of the map.
+    A key's part and the 32 bits after it are all that is sent; keys that share them are counted as one,
+    which only lets more through.
     """
     def in_parts(keys: list[np.ndarray]) -> pa.RecordBatch:
         sent = at_most(np.concatenate(keys), least)
         parts = sent >> np.uint64(64 - PART_BITS)
         begins = np.flatnonzero(np.concatenate([[True], parts[1:] != parts[:-1]])[:len(parts)])
-        ends = pa.py_buffer((np.append(begins, len(sent)) * 8).astype(np.int32))
+        ends = pa.py_buffer((np.append(begins, len(sent)) * 4).astype(np.int32))
+        sent = (sent >> np.uint64(32 - PART_BITS)).astype(np.uint32)
         return pa.RecordBatch.from_arrays(
             [pa.array(parts[begins].astype(np.int32)),
              pa.Array.from_buffers(pa.binary(), len(begins), [None, ends, pa.py_buffer(sent)])], ["part", "keys"])
@@ -173,7 +177,7 @@ def frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
             words = Words(text)
             waiting += [keys_of(lang, size, words.sequences(size)[1]) for size in (1, 2)]
             n += 2 * len(words.start)
-            if n >= TOGETHER:
+            if n >= PAIRS_TOGETHER:
                 yield in_parts(waiting)
                 waiting, n = [], 0
         if waiting:
@@ -183,7 +187,7 @@ def frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
         keys = at_most(np.concatenate(keys), least)
         often = keys[least - 1:][keys[least - 1:] == keys[:max(len(keys) - least + 1, 0)]]
         bits = np.zeros(1 << MAP_BITS - PART_BITS, np.uint8)
-        bits[(often >> np.uint64(64 - MAP_BITS)).astype(np.int64) % len(bits)] = 1
+        bits[often >> np.uint32(32 - MAP_BITS + PART_BITS)] = 1
         return part, np.packbits(bits, bitorder="little").tobytes()
 
     def stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,7 +198,7 @@ def frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
                     found.append(frequent(part, keys))
                     keys, n = [], 0
                 part = next_part
-                keys.append(np.frombuffer(more.as_buffer(), np.uint64).copy())
+                keys.append(np.frombuffer(more.as_buffer(), np.uint32).copy())
                 n += len(keys[-1])
                 if n >= TOGETHER:
                     keys = [at_most(np.concatenate(keys), least)]
