@@ -171,7 +171,10 @@ FROM w JOIN a USING (group_id) JOIN p USING (group_id) GROUP BY 1
 
 
 def monthly_group_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per group and calendar month: distinct writers and added users that month, and their ratio."""
+    """Per group and calendar month: distinct writers and added users that month, and their ratio.
+
+    A month with any add has a row; only known users count as added.
+    """
     s = read_extracts(spark, data_dir)
     users = conv.id_keys(s["users"]).withColumnRenamed("id", "user_id")
     groups = conv.id_keys(s["groups"]).withColumnRenamed("id", "group_id")
@@ -180,10 +183,10 @@ def monthly_group_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.trunc("message_ts", "month").alias("month")).distinct()
             .join(users, "user_id", "left_semi").join(groups, "group_id", "left_semi")
             .groupBy("group_id", "month").agg(F.count(F.lit(1)).alias("writers")))
-    adds = (s["group_log"].where((F.col("event") == conv.ADD_EVENT) & F.col("user_id").isNotNull())
+    adds = (s["group_log"].where(F.col("event") == conv.ADD_EVENT)
             .select("group_id", "user_id", F.trunc("datetime", "month").alias("month")).distinct()
-            .join(users, "user_id", "left_semi").join(groups, "group_id", "left_semi")
-            .groupBy("group_id", "month").agg(F.count(F.lit(1)).alias("added")))
+            .join(users.distinct().withColumn("known", F.lit(1)), "user_id", "left").join(groups, "group_id", "left_semi")
+            .groupBy("group_id", "month").agg(F.count("known").alias("added")))
     joined = msgs.alias("m").join(
         adds.alias("a"),
         (F.col("m.group_id") == F.col("a.group_id")) & F.col("m.month").eqNullSafe(F.col("a.month")),
@@ -205,9 +208,10 @@ WITH m AS (
   WHERE message_type IN (SELECT id FROM chat_groups) AND message_from IN (SELECT id FROM chat_users)
   GROUP BY 1, 2),
 a AS (
-  SELECT group_id, date_trunc('month', datetime)::DATE AS month, count(DISTINCT user_id) AS added
+  SELECT group_id, date_trunc('month', datetime)::DATE AS month,
+         count(DISTINCT user_id) FILTER (WHERE user_id IN (SELECT id FROM chat_users)) AS added
   FROM group_log
-  WHERE event = 'add' AND group_id IN (SELECT id FROM chat_groups) AND user_id IN (SELECT id FROM chat_users)
+  WHERE event = 'add' AND group_id IN (SELECT id FROM chat_groups)
   GROUP BY 1, 2)
 SELECT coalesce(m.group_id, a.group_id) AS group_id,
        CASE WHEN m.group_id IS NOT NULL THEN m.month ELSE a.month END AS month,

@@ -48,14 +48,16 @@ def load_landing(lines: DataFrame, wh: Warehouse, entities: Sequence[str], batch
     return file_results(mine, wh, entities, batch)
 
 
-def file_results(lines: DataFrame, wh: Warehouse, entities: Sequence[str], batch: str) -> DataFrame:
-    """(file, target, loaded, rejected) from what a batch wrote; every file appears."""
+def file_results(lines: DataFrame, wh: Warehouse, entities: Sequence[str], batch: str | None = None) -> DataFrame:
+    """(file, target, loaded, rejected) from what a batch wrote, or all of them; every file appears."""
+    def rows_of(table: str) -> DataFrame:
+        return wh.batch_table(table, "file STRING") if batch is None else wh.batch_rows(table, "file STRING", batch)
+
     files = lines.select("file", landing.entity_of().alias("target")).distinct()
     counts = []
     for name in entities:
-        ok = wh.batch_rows(name, "file STRING", batch).groupBy("file").agg(F.count(F.lit(1)).alias("loaded"))
-        bad = (wh.batch_rows(f"{name}_rej", "file STRING", batch).groupBy("file")
-               .agg(F.count(F.lit(1)).alias("rejected")))
+        ok = rows_of(name).groupBy("file").agg(F.count(F.lit(1)).alias("loaded"))
+        bad = rows_of(f"{name}_rej").groupBy("file").agg(F.count(F.lit(1)).alias("rejected"))
         counts.append(ok.join(bad, "file", "full"))
     merged = reduce(DataFrame.unionByName, counts)
     return (files.join(merged, "file", "left")

@@ -1,5 +1,5 @@
 """Jobs that give a warehouse's tables new versions: start it over, shrink its satellites,
-erase users.
+erase users, take over a vault that has other keys.
 
 Nothing is deleted. New rows go to new folders, all tables of one job become current together,
 and the old versions stay readable (see ``sinks.warehouse``).
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vaultline.functions.concurrent import run_concurrently
 from vaultline.operators.erasure import erase_users
+from vaultline.operators.takeover import translate_keys
 from vaultline.operators.vault import changed_snapshots
 from vaultline.plans import vault_load
 from vaultline.plans.ingest import load_landing
@@ -101,3 +102,11 @@ def erase_from_vault(wh: Warehouse, users: DataFrame) -> DataFrame:
     wh.replace_vault(kept)
     after = vault_load.count_rows([(t, wh.vault(t)) for t in VAULT_TABLES], "rows_after")
     return counts.join(after, "table").select("table", "rows_before", "rows_after", "blanked")
+
+
+def take_over_vault(old: Warehouse, wh: Warehouse) -> None:
+    """Fill ``wh`` with the vault of ``old`` under this library's keys; ``old`` is only read.
+
+    All tables become current together, and doing it again replaces them.
+    """
+    wh.replace_vault(translate_keys({t: old.vault(t) for t in VAULT_TABLES}))

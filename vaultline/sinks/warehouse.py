@@ -127,6 +127,16 @@ class Warehouse:
 
         self.replace({t: empty_batches(ddl) for t, ddl in staging.items()} | {t: empty_vault(t) for t in vault})
 
+    def replace_batches(self, tables: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]]) -> None:
+        """New versions of batch tables: name to columns and to a change of the rows, which have their ``batch``."""
+        def changed(table: str) -> Callable[[str], None]:
+            ddl, change = tables[table]
+            held = self._read(table, f"{ddl}, batch STRING")
+            rows = change(self.spark.createDataFrame([], f"{ddl}, batch STRING") if held is None else held)
+            return lambda folder: rows.write.partitionBy("batch").parquet(f"{self.root}/{folder}")
+
+        self.replace({table: changed(table) for table in tables})
+
     @property
     def buckets(self) -> int:
         """The bucket count stored with the warehouse; chosen and stored on first use."""

@@ -17,8 +17,8 @@ DATE_PATTERN = r"(?:^|/)landing/(\d{4}-\d{2}-\d{2})/"
 BLANK_PATTERN = r"^\s*$"
 
 
-def scan_landing_folder(spark: SparkSession, uri: str, root_marker: str = "landing/") -> DataFrame:
-    """(file, line_no, line) for every line of every ``*.csv`` file below ``uri``.
+def scan_landing_folder(spark: SparkSession, uri: str | list[str], root_marker: str = "landing/") -> DataFrame:
+    """(file, line_no, line) for every line of every ``*.csv`` file below ``uri``, or of the files it lists.
 
     ``file`` is the path from ``root_marker`` on (for example ``landing/2024-12-29/s000/users.csv``).
     """

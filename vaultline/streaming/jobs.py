@@ -14,10 +14,12 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from vaultline.operators import vault
 from vaultline.operators.conversion import ADD_EVENT
@@ -121,22 +123,69 @@ def conversion_from_counts(counts: DataFrame) -> DataFrame:
                     (F.col("writers") / F.col("added")).alias("conversion")))
 
 
-def stream_group_conversion(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+CONVERSION = "group_id BIGINT, writers BIGINT, added BIGINT, conversion DOUBLE"
+
+
+def conversion_stream(spark: SparkSession, data_dir: str, wh: Warehouse, max_files: int | None = None,
+                      published: Callable[[int], None] | None = None) -> StreamingQuery:
     """Group conversion kept current while messages and membership events stream in.
 
     Distinct (kind, group, user) pairs are kept in the streaming state store and counted per
     group; after every micro-batch the complete counts are turned into the report and
-    published as a new version; readers take the latest complete one.
+    published as a new version; readers take the latest complete one. ``published`` is told of
+    every such micro-batch.
     """
-    wh = Warehouse(spark, fresh_location(spark, "conversion_stream"))
     counts = (known_pair_stream(spark, data_dir, max_files).dropDuplicates(["kind", "group_id", "user_id"])
               .groupBy("kind", "group_id").agg(F.count(F.lit(1)).alias("users")))
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
         publish_version(wh, "group_conversion", conversion_from_counts(batch), epoch_id)
+        if published:
+            published(epoch_id)
+
+    query = run_each_batch(counts, publish, f"{wh.root}/_checkpoints/conversion", "complete")
+    query.awaitTermination()
+    return query
+
+
+def stream_group_conversion(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+    """Group conversion once the streams of messages and membership events are drained."""
+    wh = Warehouse(spark, fresh_location(spark, "conversion_stream"))
+    conversion_stream(spark, data_dir, wh, max_files)
+    return latest_version(wh, "group_conversion", CONVERSION)
+
+
+CHANGES = "micro_batch BIGINT, changed_groups BIGINT"
+PROGRESS = "micro_batch BIGINT, input_rows BIGINT, processing_ms BIGINT"
+
+
+def conversion_latency(spark: SparkSession, data_dir: str, wh: Warehouse, max_files: int | None = None) -> DataFrame:
+    """Drain the conversion stream of ``wh`` and report all its micro-batches, also those of earlier runs.
+
+    Changed groups are those whose report row is new or differs from the version before. They are
+    stored with each micro-batch, Spark's own progress records at the end of a run: micro-batches of a
+    run that was killed have no rows and time.
+    """
+    def count_changes(epoch_id: int) -> None:
+        now = latest_version(wh, "group_conversion", CONVERSION)
+        before = latest_version(wh, "group_conversion", CONVERSION, batch_name(epoch_id))
+        changed = now.join(before, now.columns, "left_anti").agg(F.lit(epoch_id).cast("bigint").alias("micro_batch"),
+                                                                 F.count("*").alias("changed_groups"))
+        wh.write_batch("conversion_changes", changed, batch_name(epoch_id))
+
+    query = conversion_stream(spark, data_dir, wh, max_files, count_changes)
+    records = {p.batchId: (p.batchId, p.numInputRows, p.durationMs["triggerExecution"]) for p in query.recentProgress}
+    if records:
+        wh.write_batch("conversion_progress", spark.createDataFrame(list(records.values()), PROGRESS), batch_name(min(records)))
+    progress = wh.batch_table("conversion_progress", PROGRESS).groupBy("micro_batch").agg(
+        F.max("input_rows").alias("input_rows"), F.max("processing_ms").alias("processing_ms"))
+    return (wh.batch_table("conversion_changes", CHANGES).join(progress, "micro_batch", "left")
+            .select("micro_batch", "input_rows", "changed_groups", "processing_ms"))
+
 
-    run_each_batch(counts, publish, f"{wh.root}/_checkpoints/conversion", "complete").awaitTermination()
-    return latest_version(wh, "group_conversion", "group_id BIGINT, writers BIGINT, added BIGINT, conversion DOUBLE")
+def stream_conversion_latency(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+    """Per micro-batch of the conversion stream: input rows, changed groups and processing time."""
+    return conversion_latency(spark, data_dir, Warehouse(spark, fresh_location(spark, "conversion_latency")), max_files)
 
 
 def publish_version(wh: Warehouse, name: str, rows: DataFrame, epoch_id: int) -> None:
@@ -149,9 +198,9 @@ def publish_version(wh: Warehouse, name: str, rows: DataFrame, epoch_id: int) ->
     wh.mark_done(name, version)
 
 
-def latest_version(wh: Warehouse, name: str, ddl: str) -> DataFrame:
-    """The rows of the newest published version of a result."""
-    published = wh.done_steps(name)
+def latest_version(wh: Warehouse, name: str, ddl: str, before: str | None = None) -> DataFrame:
+    """The rows of the newest published version of a result, or of the newest from before a micro-batch."""
+    published = {v for v in wh.done_steps(name) if before is None or v < before}
     if not published:
         return wh.spark.createDataFrame([], ddl)
     return wh.spark.read.schema(ddl).parquet(f"{wh.path(name)}/{max(published)}")
