@@ -109,7 +109,8 @@ def learn(labelled: DataFrame) -> tuple[DataFrame, float]:
 def scores(urls: DataFrame, model: tuple[DataFrame, float]) -> DataFrame:
     """The mean log-ratio of each distinct URL's characters, the end included."""
     weights, any_character = model
-    named = urls.where("url IS NOT NULL").select("url", F.sha2("url", 256).alias("name")).distinct()
+    name = F.unhex(F.substring(F.sha2("url", 256), 1, 32))  # 128 bits; each sequence is sent with it
+    named = urls.where("url IS NOT NULL").select("url", name.alias("name")).distinct()
     sums = sequences(named, "name").join(weights, "seen").groupBy("name").agg(F.sum("weight").alias("sum"))
     mean = F.coalesce("sum", F.lit(0.0)) / (F.char_length("url") + 1) + any_character
     return named.join(sums, "name", "left").select("url", mean.alias("score"))
