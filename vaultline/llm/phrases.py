@@ -8,7 +8,7 @@ shuffle adds up fingerprints, not texts.
 Most n-grams are rare, so single words and pairs are counted alone first. The frequent ones set
 bits in a map of fixed size. In a second pass only what consists of frequent pairs is counted with
 all it takes to find it again: a second fingerprint, and where one of its occurrences lies. A full
-map lets more through and changes no result.
+map lets more through and changes no result. These n-grams too are sent many in one row.
 
 Only frequent phrases are then read from their texts, and each is hashed again to see that it is
 the phrase that was counted. Where the second fingerprints under one fingerprint differ, several
@@ -26,7 +26,7 @@ hashed at once, so it must fit into a task's memory.
 from __future__ import annotations
 
 import functools
-import zlib
+import hashlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
@@ -43,13 +43,13 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LOWER_CASE = bytes.maketrans(UPPER.encode(), LOWER.encode())
 UNKNOWN = "und"
 CHUNK = 1 << 17  # bytes of text hashed together
-TOGETHER = 1 << 19  # n-grams added up in a task before they are sent on
+TOGETHER = 1 << 20  # n-grams added up in a task before they are sent on
 PAIRS_TOGETHER = 1 << 21  # the same for words and pairs that are only counted
 MAP_BITS, PART_BITS = 27, 12  # the map of frequent pairs has 2^27 bits (16 MB) and is made in 2^12 parts
 CLASHES = 1 << 20  # fingerprints are sorted into this many classes to find those that clash
 
-COUNTS = "lang STRING, size INT, mark BIGINT, n BIGINT, second BIGINT, doc_id BIGINT, start BIGINT, length BIGINT"
-NAMES = [c.split()[0] for c in COUNTS.split(", ")]
+# What is known of a counted n-gram: its fingerprints, its number, and where one of its occurrences lies.
+FIELDS = ["mark", "second", "n", "doc_id", "start", "length"]
 
 # Per polynomial: its two bases, for characters and for words. Odd numbers have an inverse modulo 2^64.
 BASES = ((0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F), (0xD6E8FEB86659FD93, 0xA0761D6478BD642F))
@@ -139,13 +139,15 @@ def next_cut(data: bytes, begin: int) -> int:
     return min(found) + 1 if found else len(data)
 
 
-def _shorter(marks: np.ndarray, bits: int) -> np.ndarray:
-    return (marks >> np.uint64(64 - bits)).astype(np.int64) if bits < 64 else marks.view(np.int64)
+@functools.lru_cache(maxsize=4096)
+def _salt(lang: str) -> int:
+    return int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest())
 
 
-def keys_of(lang: str, size: int, marks: np.ndarray) -> np.ndarray:
+def keys_of(langs: str | list[str], size: int | np.ndarray, marks: np.ndarray) -> np.ndarray:
     """The fingerprints of all languages and sizes as one kind of number."""
-    return mixed(marks + np.uint64(zlib.crc32(lang.encode()) << 8 | size))
+    salt = _salt(langs) if isinstance(langs, str) else np.array([_salt(lang) for lang in langs], np.uint64)
+    return mixed(marks + np.uint64(salt) + np.asarray(size).astype(np.uint64))
 
 
 def at_most(keys: np.ndarray, least: int) -> np.ndarray:
@@ -220,36 +222,59 @@ def is_set(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def count_marks(docs: DataFrame, longest: int, bits: int, often: np.ndarray) -> DataFrame:
-    """How often each fingerprint occurs per language and size, with an occurrence, added up within tasks.
+def in_columns(*found: np.ndarray) -> np.ndarray:
+    """``FIELDS`` of some n-grams as one array of 64-bit numbers."""
+    return np.stack([c.view(np.uint64) for c in found])
 
-    Only sequences of words and pairs in the map ``often`` count. Rows of size 0 hold the number of words.
+
+def sent_together(columns: np.ndarray, bits: int) -> pa.RecordBatch:
+    """Counted n-grams (``FIELDS`` by n-gram, as 64-bit numbers), in one row per part of the range of marks.
+
+    Bytes of equal weight lie side by side, so those that are all zero take next to no room once compressed.
     """
+    parts = columns[0] >> np.uint64(max(bits - PART_BITS, 0))
+    begins = np.flatnonzero(np.concatenate([[True], parts[1:] != parts[:-1]])[:len(parts)])
+    planes = columns.view(np.uint8).reshape(len(FIELDS), -1, 8)
+    rows = [planes[:, begin:end].transpose(0, 2, 1).tobytes() for begin, end in zip(begins, [*begins[1:], len(parts)], strict=True)]
+    return pa.RecordBatch.from_arrays([pa.array(parts[begins].astype(np.int32)), pa.array(rows, pa.binary())], ["part", "counts"])
+
+
+def taken_apart(row: pa.Scalar) -> np.ndarray:
+    """The columns of one row of ``sent_together``."""
+    planes = np.frombuffer(row.as_buffer(), np.uint8).reshape(len(FIELDS), 8, -1)
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.uint64)[..., 0]
 
-    def added_up(langs: list[str], rows: list[tuple]) -> pa.RecordBatch:
-        """Equal n-grams lie side by side once sorted; one of each stays, with their number."""
-        keys, lang, size, marks, seconds, *place = (np.concatenate(c) for c in zip(*rows, strict=True))
-        order = np.lexsort((seconds, keys)) if bits < 64 else np.argsort(keys)
-        keys, seconds = keys[order], seconds[order]
-        new = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (seconds[1:] != seconds[:-1])])[:len(keys)])
-        kept = order[new]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(langs, pa.string()).take(pa.array(lang[kept])), pa.array(size[kept], pa.int32()),
-             pa.array(_shorter(marks[kept], bits)), pa.array(np.diff(np.append(new, len(keys)))),
-             pa.array(seconds[new].view(np.int64)), *[pa.array(c[kept], pa.int64()) for c in place]], NAMES)
 
+def added_up(rows: list[np.ndarray]) -> np.ndarray:
+    """Equal n-grams lie side by side once sorted; one of each stays, with their number."""
+    columns = np.concatenate(rows, axis=1)
+    columns = columns.take(np.argsort(columns[0]), axis=1)
+    mark, second, n = columns[:3]
+    new = np.flatnonzero(np.concatenate([[True], (mark[1:] != mark[:-1]) | (second[1:] != second[:-1])])[:len(mark)])
+    kept = columns.take(new, axis=1)
+    if len(new):
+        kept[2] = np.add.reduceat(n, new)
+    return kept
+
+
+def count_marks(docs: DataFrame, longest: int, least: int, bits: int, often: np.ndarray) -> DataFrame:
+    """Fingerprints that occur ``least`` times or more, with an occurrence; ``clash`` if phrases share one.
+
+    Only sequences of words and pairs in the map ``often`` count. The empty phrase of a language
+    occurs once per word.
+    """
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        langs, rows, n, total = {}, [], 0, defaultdict(int)
+        rows, n = [], 0
         for lang, text, ids, places, shifts in chunks_of(batches):
             words = Words(text)
-            number = langs.setdefault(lang, len(langs))
-            total[lang] += len(words.start)
+            none = np.zeros(1, np.uint64)
+            rows.append(in_columns(*marked(lang, 0, none, none, bits), np.array([len(words.start)]), ids[:1],
+                                   places[:1] + shifts[:1], np.array([0])))
             pairs = np.zeros(len(words.start), bool)  # whether a frequent pair begins here
             for size in range(1, longest + 1):
                 first, marks, seconds = words.sequences(size)
-                keys = keys_of(lang, size, marks)
                 if size < 3:
-                    keep = is_set(often, keys)
+                    keep = is_set(often, keys_of(lang, size, marks))
                 else:
                     keep = np.logical_and.reduce([pairs[first + k] for k in range(size - 1)])
                 first = first[keep]
@@ -257,92 +282,127 @@ def count_marks(docs: DataFrame, longest: int, bits: int, often: np.ndarray) ->
                     pairs[first] = True
                 at = words.start[first]
                 part = np.searchsorted(places, at, side="right") - 1
-                rows.append((keys[keep], np.full(len(first), number), np.full(len(first), size), marks[keep], seconds[keep],
-                             ids[part], at + shifts[part], words.end[first + size - 1] - at))
+                rows.append(in_columns(*marked(lang, size, marks[keep], seconds[keep], bits), np.ones(len(first), np.int64),
+                                       ids[part], at + shifts[part], words.end[first + size - 1] - at))
                 n += len(first)
             if n >= TOGETHER:
-                yield added_up(list(langs), rows)
+                yield sent_together(added_up(rows), bits)
                 rows, n = [], 0
         if rows:
-            yield added_up(list(langs), rows)
-        zeros = pa.array([0] * len(total), pa.int64())
-        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.string()), zeros.cast(pa.int32()), zeros,
-                                          pa.array(list(total.values()), pa.int64()), *[zeros] * 4], NAMES)
+            yield sent_together(added_up(rows), bits)
+
+    def frequent(rows: list[np.ndarray]) -> pa.RecordBatch:
+        columns = added_up(rows)
+        mark, second, n = columns[:3]
+        new = np.flatnonzero(np.concatenate([[True], mark[1:] != mark[:-1]]))
+        total = np.add.reduceat(n, new)
+        clash = np.minimum.reduceat(second, new) != np.maximum.reduceat(second, new)
+        columns = columns.take(new, axis=1)
+        columns[2] = total
+        keep = total >= least
+        return pa.RecordBatch.from_arrays([*[pa.array(c[keep].view(np.int64)) for c in columns], pa.array(clash[keep])],
+                                          [*FIELDS, "clash"])
+
+    def totals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, rows, n = None, [], 0
+        for batch in batches:
+            for next_part, more in zip(batch.column("part").to_pylist(), batch.column("counts"), strict=True):
+                if next_part != part and rows:
+                    yield frequent(rows)
+                    rows, n = [], 0
+                part = next_part
+                rows.append(taken_apart(more))
+                n += rows[-1].shape[1]
+                if n >= TOGETHER:
+                    rows = [added_up(rows)]
+                    n = rows[0].shape[1] // 2
+        if rows:
+            yield frequent(rows)
+
+    sent = docs.mapInArrow(count, "part INT, counts BINARY").repartition("part").sortWithinPartitions("part")
+    return sent.mapInArrow(totals, ", ".join([*(f"{c} BIGINT" for c in FIELDS), "clash BOOLEAN"]))
 
-    return docs.mapInArrow(count, COUNTS)
 
+def marked(langs: str | list[str], size: int | np.ndarray, marks: np.ndarray, seconds: np.ndarray,
+           bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Both fingerprints of phrases as they are counted, the first with its upper ``bits`` only."""
+    return keys_of(langs, size, marks) >> np.uint64(64 - bits), keys_of(langs, size, seconds)
 
-def are_marked(said: list[bytes], marks: np.ndarray, seconds: np.ndarray, bits: int) -> np.ndarray:
+
+def are_marked(langs: list[str], said: list[bytes], marks: np.ndarray, seconds: np.ndarray, bits: int) -> np.ndarray:
     """Whether the words of each of ``said`` are one sequence with these fingerprints."""
     # Line breaks part the texts; a text with a cut of its own has fewer words in its first piece than in all.
     words = Words(b"\n".join(said).translate(LOWER_CASE))
     ends = np.cumsum([len(s) + 1 for s in said])
     first, last = np.searchsorted(words.start, ends - [len(s) + 1 for s in said]), np.searchsorted(words.start, ends)
-    whole = last > first
-    whole[whole] = words.piece[first[whole]] == words.piece[last[whole] - 1]
-    found = [mixed(windows(h, first, last, base)) for h, (_, base) in zip(words.hashes, BASES, strict=True)]
-    return whole & (_shorter(found[0], bits) == marks) & (found[1].view(np.int64) == seconds)
+    whole = np.ones(len(said), bool)
+    some = last > first
+    whole[some] = words.piece[first[some]] == words.piece[last[some] - 1]
+    found = marked(langs, last - first, *[mixed(windows(h, first, last, base))
+                                          for h, (_, base) in zip(words.hashes, BASES, strict=True)], bits)
+    return whole & (found[0].view(np.int64) == marks) & (found[1].view(np.int64) == seconds)
 
 
 def read_phrases(frequent: DataFrame, docs: DataFrame, bits: int) -> DataFrame:
     """The text of each frequent fingerprint, read where it occurs: (lang, size, phrase, n)."""
 
     @F.pandas_udf("boolean")
-    def right(said: pd.Series, mark: pd.Series, second: pd.Series) -> pd.Series:
-        return pd.Series(are_marked(list(said), mark.to_numpy(), second.to_numpy(), bits))
+    def right(lang: pd.Series, said: pd.Series, mark: pd.Series, second: pd.Series) -> pd.Series:
+        return pd.Series(are_marked(list(lang), list(said), mark.to_numpy(), second.to_numpy(), bits))
 
-    places = frequent.groupBy("doc_id").agg(F.collect_list(F.struct("lang", "size", "mark", "second", "n", "start", "length"))
-                                            .alias("places"))
+    places = frequent.groupBy("doc_id").agg(F.collect_list(F.struct("mark", "second", "n", "start", "length")).alias("places"))
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     cut_out = F.transform("places", lambda p: F.struct(p.alias("p"), F.substring(
         text, p["start"].cast("int") + 1, p["length"].cast("int")).alias("said")))
-    found = docs.join(places, "doc_id").select(F.explode(cut_out).alias("x")).select("x.p.*", "x.said")
+    found = docs.join(places, "doc_id").select("lang", F.explode(cut_out).alias("x")).select("lang", "x.p.*", "x.said")
     # Rows that repeat an id may hold other texts; the phrase that was counted has its fingerprints.
     phrase = F.translate(F.regexp_replace(F.col("said").cast("string"), r"[ \t]+", " "), UPPER, LOWER)
-    return found.where(right("said", "mark", "second")).select("lang", "size", phrase.alias("phrase"), "n").distinct()
+    size = F.when(F.length("said") == 0, 0).otherwise(F.size(F.split("phrase", " ", -1)))
+    return (found.where(right("lang", "said", "mark", "second")).withColumn("phrase", phrase)
+            .select("lang", size.alias("size"), "phrase", "n").distinct())
 
 
 def count_by_text(docs: DataFrame, clashing: DataFrame, longest: int, bits: int) -> DataFrame:
-    """(lang, size, phrase, n) of all phrases whose fingerprints are ``clashing`` (lang, size, mark)."""
+    """(lang, size, phrase, n) of all phrases whose fingerprints are ``clashing`` (mark)."""
     classes = np.zeros(CLASHES, bool)
     classes[[r.c for r in clashing.select(F.pmod("mark", F.lit(CLASHES)).cast("int").alias("c")).distinct().collect()]] = True
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, text, *_ in chunks_of(batches):
             words = Words(text)
+            none = np.zeros(1, np.uint64)
             found: dict[tuple, int] = defaultdict(int)
+            found[0, int(marked(lang, 0, none, none, bits)[0].view(np.int64)[0]), ""] = len(words.start)
             for size in range(1, longest + 1):
-                first, marks, _ = words.sequences(size)
-                marks = _shorter(marks, bits)
+                first, marks, seconds = words.sequences(size)
+                marks = marked(lang, size, marks, seconds, bits)[0].view(np.int64)
                 hit = np.flatnonzero(classes[marks % CLASHES])
                 for i, mark in zip(first[hit].tolist(), marks[hit].tolist(), strict=True):
                     phrase = b" ".join(text[words.start[k]:words.end[k]] for k in range(i, i + size))
                     found[size, mark, phrase.decode()] += 1
-            columns = list(zip(*[(*key, n) for key, n in found.items()], strict=True)) or [()] * 4
+            columns = list(zip(*[(*key, n) for key, n in found.items()], strict=True))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([lang] * len(found), pa.string()), pa.array(columns[0], pa.int32()),
                  pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.string()), pa.array(columns[3], pa.int64())],
                 ["lang", "size", "mark", "phrase", "n"])
 
     counted = docs.mapInArrow(count, "lang STRING, size INT, mark BIGINT, phrase STRING, n BIGINT")
-    return (counted.join(clashing, ["lang", "size", "mark"], "left_semi")
-            .groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n")))
+    return counted.join(clashing, "mark", "left_semi").groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
 
 
-def count_phrases(docs: DataFrame, longest: int, least: int, bits: int = 64) -> tuple[DataFrame, DataFrame]:
-    """Phrases of up to ``longest`` words that occur ``least`` times, and each language's number of words."""
+def count_phrases(docs: DataFrame, longest: int, least: int, bits: int = 64) -> DataFrame:
+    """Phrases of up to ``longest`` words that occur ``least`` times: (lang, size, phrase, n).
+
+    The empty phrase holds its language's number of words.
+    """
     docs = docs.select("doc_id", F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN)).alias("lang"), "text")
     docs = docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(0)))
-    counted = stored(count_marks(docs, longest, bits, frequent_pairs(docs, least)).groupBy("lang", "size", "mark").agg(
-        F.sum("n").alias("n"), F.min("second").alias("second"), F.max("second").alias("other"),
-        *[F.first(c).alias(c) for c in ("doc_id", "start", "length")]).where((F.col("n") >= least) | (F.col("size") == 0)),
-        "phrase-marks")
-    marks = counted.where("size > 0")
-    clashing = marks.where("second != other").select("lang", "size", "mark")
-    phrases = read_phrases(marks.where("second = other"), docs, bits)
+    marks = stored(count_marks(docs, longest, least, bits, frequent_pairs(docs, least)), "phrase-marks")
+    phrases = read_phrases(marks.where("NOT clash"), docs, bits)
+    clashing = marks.where("clash").select("mark")
     if not clashing.isEmpty():
         phrases = phrases.unionByName(count_by_text(docs, clashing, longest, bits).where(F.col("n") >= least))
-    return stored(phrases, "phrases"), counted.where("size = 0").select("lang", F.col("n").alias("words"))
+    return stored(phrases, "phrases")
 
 
 def lowest_scores(phrases: DataFrame) -> DataFrame:
@@ -382,7 +442,8 @@ def mine_phrases(docs: DataFrame, longest: int = 3, least: int = 10, share: int
     ``a`` is how often a phrase occurs, ``l`` and ``r`` how often its two parts do, ``n`` the
     number of words in its language. ``bits`` is the length of the first fingerprint.
     """
-    phrases, words = count_phrases(docs, longest, least, bits)
+    phrases = count_phrases(docs, longest, least, bits)
+    words = phrases.where("size = 0").select("lang", F.col("n").alias("words"))
     scored = stored(lowest_scores(phrases), "scored-phrases")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = outside_longer(scored, share).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
