@@ -1,4 +1,4 @@
-from vaultline.llm import url_filter
+from vaultline.llm import queries, url_filter
 
 RULES = [("org/", "allow"), ("bad.org/", "block"), ("bad.org/good", "allow"), ("com/shop", "block")]
 
@@ -28,3 +28,13 @@ def test_nothing_to_learn_from_and_empty_table(spark):
     pages = spark.createDataFrame([(1, "http://a.net/")], "page_id BIGINT, url STRING")
     assert [r.verdict for r in url_filter.filter_urls(pages, RULES).collect()] == ["allow"]
     assert url_filter.filter_urls(pages.where("page_id = 2"), RULES).count() == 0
+
+
+def test_the_rules_for_pages_block_and_allow_as_listed(spark, tmp_path):
+    # Made-up URLs, one or two for each rule.
+    verdicts = {"https://a.org/x": "allow", "https://example.org/es/x": "block", "https://example.org/en/1": "block",
+                "https://www.example.org/en/12": "block", "https://example.org/en/2": "allow", "https://a.com/fr/x": "allow",
+                "https://a.com/de/x": "block"}
+    spark.createDataFrame(list(enumerate(verdicts)), "page_id BIGINT, url STRING").write.parquet(f"{tmp_path}/pages.parquet")
+    found = queries.filter_page_urls(spark, str(tmp_path)).where("rule IS NOT NULL").collect()
+    assert {r.page_id: r.verdict for r in found} == dict(enumerate(verdicts.values()))

@@ -10,7 +10,7 @@ from vaultline.llm import (chat_tree, exact_dedup, host_rules, language_id, near
 from vaultline.llm.common import read_ranks
 from vaultline.sources.extracts import read_table
 
-URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "allow"),
+URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"),
              ("com/fr/", "allow"), ("com/de/", "block")]
 
 
