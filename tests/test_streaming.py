@@ -4,6 +4,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows, normalized
@@ -96,6 +97,14 @@ def test_hourly_counts_close_hours(spark):
     assert early <= got.keys()
 
 
+def test_hourly_writers_are_counted_exactly(spark, tmp_path):
+    # Made-up messages: 3000 writers and some without one in an hour, then one that closes it.
+    rows = [(i, "2024-01-01 10:30:00", i % 3000 if i < 6000 else None, 7) for i in range(6010)] + [(9999, "2024-02-01 00:00:00", 1, 7)]
+    frame = spark.createDataFrame(rows, "message_id BIGINT, ts STRING, message_from BIGINT, message_type BIGINT")
+    frame.withColumn("message_ts", F.col("ts").cast("timestamp_ntz")).write.parquet(str(tmp_path / "dialogs.parquet"))
+    assert [(r.messages, r.writers) for r in jobs.stream_hourly_group_messages(spark, str(tmp_path)).collect()] == [(6010, 3000)]
+
+
 def test_tables_stored_as_folders_and_small_micro_batches(spark, tmp_path):
     data_dir = os.path.join(data_root(), "sf0.001")
     for name in ("chat_users", "chat_groups", "dialogs", "group_log", "landing_lines"):

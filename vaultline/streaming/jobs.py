@@ -245,8 +245,10 @@ def stream_dedup_dialogs(spark: SparkSession, data_dir: str, max_files: int | No
 
 # ---------------------------------------------------------------- hourly counts
 
-def hourly_group_messages(messages: DataFrame, lateness: str = "3 days", writers_rsd: float = 0.01) -> DataFrame:
-    """Per group and hour: messages and (estimated) distinct writers, emitted once the hour closes.
+def hourly_group_messages(messages: DataFrame, lateness: str = "3 days") -> DataFrame:
+    """Per group and hour: messages and distinct writers, emitted once the hour closes.
+
+    Messages are counted per writer first, so an open hour holds one small row for each writer.
 
     An hour closes when the watermark, the latest message time seen minus ``lateness``,
     passes its end; re-delivered message ids within the lateness are counted once.
@@ -255,9 +257,10 @@ def hourly_group_messages(messages: DataFrame, lateness: str = "3 days", writers
              .withColumn("event_time", event_time("message_ts"))
              .withWatermark("event_time", lateness)
              .dropDuplicatesWithinWatermark(["message_id"]))
-    hourly = (timed.groupBy(F.window("event_time", "1 hour"), F.col("message_type").alias("group_id"))
-              .agg(F.count(F.lit(1)).alias("messages"),
-                   F.approx_count_distinct("message_from", writers_rsd).alias("writers")))
+    by_writer = (timed.groupBy(F.window("event_time", "1 hour"), F.col("message_type").alias("group_id"), "message_from")
+                 .agg(F.count(F.lit(1)).alias("sent")))
+    hourly = by_writer.groupBy("window", "group_id").agg(F.sum("sent").alias("messages"),
+                                                         F.count("message_from").alias("writers"))
     return hourly.select("group_id", wall_clock(F.col("window.start")).alias("hour_start"),
                          wall_clock(F.col("window.end")).alias("hour_end"), "messages", "writers")
 
