@@ -37,3 +37,10 @@ def test_scores_equal_those_of_a_plain_model(spark):
     for url in asked:
         assert found[url] == pytest.approx(plain_score(url), abs=1e-9)
     assert len({round(found[x], 12) for x in asked[:3]}) == 3
+
+
+def test_no_table_of_the_model_is_broadcast(spark):
+    labelled = spark.createDataFrame([(x, True) for x in GOOD] + [(x, False) for x in BAD], "url STRING, allowed BOOLEAN")
+    found = u.scores(labelled, u.learn(labelled))
+    found.collect()
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()

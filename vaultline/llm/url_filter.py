@@ -10,7 +10,8 @@ between the mean scores of both kinds, weighted by their spread.
 The models are one table with a row per sequence of characters seen, which grows with the URLs.
 A row's weight is what its sequence adds to the score beyond what the shorter ones inside it do.
 So scoring is one join with a URL's sequences and one sum, at any order. Everything runs in
-DataFrame functions.
+DataFrame functions. These tables are small as files and many times larger in memory, so they are
+merged, never broadcast: a broadcast table passes whole through Spark's driver.
 
 Null URLs and URLs without "://" have an empty host and path, match no rule and are scored like
 any other; null ones score 0. When one kind has no labelled URL, all unruled URLs are allowed.
@@ -96,7 +97,7 @@ def learn(labelled: DataFrame) -> tuple[DataFrame, float]:
         context = level.select(F.col("seen").alias("context"), F.col("good").alias("c_good"), F.col("bad").alias("c_bad"))
         joined = (counts.where(F.col("size") == size)
                   .withColumns({"context": F.substring("seen", 1, size - 1), "rest": F.substring("seen", 2, size - 1)})
-                  .join(shorter, "rest").join(context, "context"))
+                  .join(shorter.hint("merge"), "rest").join(context.hint("merge"), "context"))
         before = F.log(F.col("p_good") / F.col("p_bad"))
         chances = [((F.col(kind) + PRIOR * F.col(f"p_{kind}")) / (F.col(f"c_{kind}") + PRIOR)).alias(f"p_{kind}")
                    for kind in ("good", "bad")]
@@ -111,14 +112,14 @@ def scores(urls: DataFrame, model: tuple[DataFrame, float]) -> DataFrame:
     weights, any_character = model
     name = F.unhex(F.substring(F.sha2("url", 256), 1, 32))  # 128 bits; each sequence is sent with it
     named = urls.where("url IS NOT NULL").select("url", name.alias("name")).distinct()
-    sums = sequences(named, "name").join(weights, "seen").groupBy("name").agg(F.sum("weight").alias("sum"))
+    sums = sequences(named, "name").join(weights.hint("merge"), "seen").groupBy("name").agg(F.sum("weight").alias("sum"))
     mean = F.coalesce("sum", F.lit(0.0)) / (F.char_length("url") + 1) + any_character
-    return named.join(sums, "name", "left").select("url", mean.alias("score"))
+    return named.join(sums.hint("merge"), "name", "left").select("url", mean.alias("score"))
 
 
 def calibrated_threshold(labelled: DataFrame, model: tuple[DataFrame, float]) -> float | None:
     """Where as many standard deviations part the threshold from the mean score of either kind."""
-    scored = labelled.join(scores(labelled, model), "url")
+    scored = labelled.join(scores(labelled, model).hint("merge"), "url")
     kinds = {r.allowed: r for r in scored.groupBy("allowed").agg(
         F.avg("score").alias("mean"), F.stddev_pop("score").alias("spread")).collect()}
     if len(kinds) < 2:
@@ -143,7 +144,7 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
     held_back = F.pmod(F.xxhash64("url"), F.lit(HELD_BACK)) == 0
     model = learn(labelled.where(~held_back))
     threshold = calibrated_threshold(labelled.where(held_back), model)
-    scored = ruled.join(scores(ruled.where("decision IS NULL"), model), "url", "left")
+    scored = ruled.join(scores(ruled.where("decision IS NULL"), model).hint("merge"), "url", "left")
     if threshold is None:
         by_score = F.lit("allow")
     else:
