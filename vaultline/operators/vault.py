@@ -13,11 +13,10 @@ therefore repeatable: running one twice, or after a partial write, appends nothi
 * The membership history satellite keeps every log row, repeats included, and appends the
   multiset difference against what is stored.
 
-Scale notes: hub and satellite rows are deduplicated with partial (map-side)
-aggregation before any shuffle; links deduplicate id pairs before they are resolved, so
-the joins against hubs see each pair once; link and hub keys are computed from the ids
-themselves, so the history satellite needs existence checks (semi joins) but no join
-against the link table.
+Scale notes: rows are dealt once by the key of their table, by which stored tables are
+bucketed. Removing repeats, comparing with the stored rows and writing the buckets then need
+no further shuffle. Link and hub keys are computed from the ids themselves, so links and the
+history satellite need existence checks (semi joins) but no join for keys.
 """
 
 from __future__ import annotations
@@ -39,9 +38,10 @@ def _payload(table: str) -> list[str]:
 def hub_rows(staging: DataFrame, spec: HubSpec) -> DataFrame:
     """One row per distinct non-null business key, with its earliest non-null timestamp."""
     return (staging.where(F.col(spec.source_key).isNotNull())
-            .groupBy(F.col(spec.source_key).alias(spec.business_key))
-            .agg(F.min(spec.timestamp).alias(spec.timestamp))
-            .select(hash_key(spec.business_key).alias(spec.hash_key), spec.business_key, spec.timestamp))
+            .select(hash_key(spec.source_key).alias(spec.hash_key), F.col(spec.source_key).alias(spec.business_key),
+                    spec.timestamp)
+            .repartition(spec.hash_key).groupBy(spec.hash_key, spec.business_key)
+            .agg(F.min(spec.timestamp).alias(spec.timestamp)))
 
 
 def new_hub_rows(staging: DataFrame, hub: DataFrame, spec: HubSpec, run: Run) -> DataFrame:
@@ -80,16 +80,15 @@ def link_rows(staging: DataFrame, hubs: dict[str, DataFrame], spec: LinkSpec) ->
     Hubs are best given without buckets: a small one is then broadcast, and an id that holds a
     large share of all rows is split over several tasks.
     """
-    first_hk, second_hk = spec.first.hash_key, spec.second.hash_key
-    keyed = link_pairs(staging, spec).select(
-        link_key("first_id", "second_id").alias(spec.hash_key),
-        hash_key("first_id").alias(first_hk), hash_key("second_id").alias(second_hk))
-    resolved = keyed
-    for hub in (spec.first, spec.second):
+    pairs = staging.select(F.col(spec.first_column).alias("first_id"), F.col(spec.second_column).alias("second_id")).dropna()
+    for hub, side in ((spec.first, "first_id"), (spec.second, "second_id")):
         # A hub loaded from the link's own source holds every id the source has.
         if hub.source != spec.source:
-            resolved = resolved.join(hubs[hub.table].select(hub.hash_key), hub.hash_key, "left_semi")
-    return resolved.select(*spec.columns)
+            pairs = pairs.join(hubs[hub.table].select(F.col(hub.business_key).alias(side)), side, "left_semi")
+    keyed = pairs.select(link_key("first_id", "second_id").alias(spec.hash_key), "first_id", "second_id")
+    return keyed.repartition(spec.hash_key).distinct().select(
+        spec.hash_key, hash_key("first_id").alias(spec.first.hash_key),
+        hash_key("second_id").alias(spec.second.hash_key)).select(*spec.columns)
 
 
 def new_link_rows(staging: DataFrame, hubs: dict[str, DataFrame], link: DataFrame,
@@ -117,7 +116,7 @@ def satellite_rows(staging: DataFrame, spec: SatelliteSpec) -> DataFrame:
     key = spec.parent.source_key
     return (staging.where(F.col(key).isNotNull())
             .select(hash_key(key).alias(spec.parent.hash_key), *spec.attributes)
-            .distinct())
+            .repartition(spec.parent.hash_key).distinct())
 
 
 def new_versions(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
@@ -195,21 +194,22 @@ def new_auth_history_rows(group_log: DataFrame, h_users: DataFrame, h_groups: Da
 def multiset_difference(rows: DataFrame, stored: DataFrame, chunk: int = 100_000) -> DataFrame:
     """Copies of each distinct row of ``rows`` beyond those already in ``stored`` (NULLs equal).
 
-    Copies are counted with partial aggregation, and the missing copies of a row are
-    generated in chunks of at most ``chunk`` rows that are spread over tasks, so a row
-    repeated a very large number of times never lands in a single task.
+    Both sides are counted together, dealt by their first column, by which the stored side is
+    bucketed. Copies are made where their row was counted. Only those of a row that lacks more than
+    ``chunk`` are made in parts of so many that are spread over tasks, so a row repeated a very
+    large number of times never lands in a single task.
     """
     cols = rows.columns
-    wanted = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_wanted"))
-    have = stored.groupBy(*cols).agg(F.count(F.lit(1)).alias("_have"))
-    same = [wanted[c].eqNullSafe(have[c]) for c in cols]
-    missing = (wanted.join(have, same, "left")
-               .select(*[wanted[c] for c in cols],
-                       (F.col("_wanted") - F.coalesce(F.col("_have"), F.lit(0))).alias("_missing"))
-               .where(F.col("_missing") > 0))
-    parts = missing.select(*cols, "_missing", F.explode(F.sequence(
+    counted = (rows.repartition(cols[0]).withColumn("_n", F.lit(1))
+               .unionByName(stored.select(*cols, F.lit(-1).alias("_n"))))
+    missing = counted.groupBy(*cols).agg(F.sum("_n").alias("_missing")).where(F.col("_missing") > 0)
+    few = missing.where(F.col("_missing") <= chunk)
+    parts = missing.where(F.col("_missing") > chunk).select(*cols, "_missing", F.explode(F.sequence(
         F.lit(0), ((F.col("_missing") - 1) / F.lit(chunk)).cast("bigint"))).alias("_part"))
-    sized = parts.withColumn("_n", F.least(F.lit(chunk), F.col("_missing") - F.col("_part") * F.lit(chunk)))
-    spread = sized.repartition(*cols, "_part")
-    return spread.select(*cols, F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int"))).alias("_copy")) \
-        .select(*cols)
+    spread = parts.repartition(*cols, "_part").withColumn(
+        "_missing", F.least(F.lit(chunk), F.col("_missing") - F.col("_part") * F.lit(chunk))).drop("_part")
+
+    def copies(of: DataFrame) -> DataFrame:
+        return of.select(*cols, F.explode(F.array_repeat(F.lit(1), F.col("_missing").cast("int"))).alias("_copy")).select(*cols)
+
+    return copies(few).unionByName(copies(spread))
