@@ -159,7 +159,8 @@ def changed_snapshots(satellite: DataFrame) -> DataFrame:
 
     A key's rows in one load are its state, whatever their order; NULLs are equal and text is
     compared exactly. States are compared by their size and a 128-bit digest, so no key's rows are
-    collected. Kept rows stay as they are.
+    collected. Kept rows stay as they are. Everything is joined and grouped by the satellite's first
+    column, by which it is bucketed, so its rows are not shuffled.
     """
     key, *attributes = satellite.columns[:-2]
     said = [*attributes, *[F.col(a).isNull() for a in attributes]]
@@ -168,8 +169,8 @@ def changed_snapshots(satellite: DataFrame) -> DataFrame:
         F.bit_xor(F.xxhash64(F.lit(1), *said)).alias("b")).alias("state"))
     before = F.lag("state").over(Window.partitionBy(key).orderBy("load_dt"))
     changed = (states.withColumn("before", before).where(~F.col("state").eqNullSafe(F.col("before")))
-               .select(key, "load_dt"))
-    return satellite.join(changed, [key, "load_dt"], "left_semi").select(*satellite.columns)
+               .groupBy(key).agg(F.collect_list("load_dt").alias("changed")))  # at most one entry per load
+    return satellite.join(changed, key).where(F.array_contains("changed", F.col("load_dt"))).select(*satellite.columns)
 
 
 def auth_history_rows(group_log: DataFrame, h_users: DataFrame, h_groups: DataFrame) -> DataFrame:
