@@ -29,6 +29,15 @@ def test_one_file_per_bucket(spark):
     assert len([f for f in os.listdir(path) if f.endswith(".parquet")]) == 6
 
 
+def test_a_load_writes_one_file_per_bucket(spark):
+    wh = Warehouse(spark, fresh_location(spark, "vault_files"), buckets=6)
+    rows = spark.range(0, 5000, 1, 7).select(F.col("id").alias("hk_user_id"), F.lit("x").alias("chat_name"),
+                                             F.lit("2025-01-02").cast("timestamp_ntz").alias("load_dt"), F.lit("s3").alias("load_src"))
+    wh.append_vault("s_user_chatinfo", rows)
+    assert len(wh.vault("s_user_chatinfo").inputFiles()) == 6
+    assert wh.vault("s_user_chatinfo").count() == 5000
+
+
 def test_reports_on_a_stored_warehouse(spark, sf0001):
     root = fresh_location(spark, "stored")
     refresh_warehouse_at(spark, sf0001, root)

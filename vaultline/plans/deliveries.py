@@ -95,7 +95,7 @@ def refresh_unseen(wh: Warehouse, files: DataFrame, lines_of: Callable[[list[str
     def load_history() -> None:
         this_load = wh.vault_load("s_auth_history", run.load_dt_text)
         wh.append_vault("s_auth_history", vault.new_auth_history_rows(
-            waiting["group_log"], hubs["h_users"], hubs["h_groups"], this_load, run))
+            waiting["group_log"], hubs["h_users"], hubs["h_groups"], this_load, run), dealt=True)
 
     def keep_waiting(name: str) -> None:
         rows = rows_to_retry(waiting[name], hubs, [link for link in LINKS if link.source == name])

@@ -56,7 +56,7 @@ def load_admin_satellite(wh: Warehouse, run: Run) -> None:
 def load_auth_history(staging: dict[str, DataFrame], wh: Warehouse, run: Run) -> None:
     rows = vault.new_auth_history_rows(staging["group_log"], wh.vault_files("h_users"), wh.vault_files("h_groups"),
                                        wh.vault("s_auth_history"), run)
-    wh.append_vault("s_auth_history", rows)
+    wh.append_vault("s_auth_history", rows, dealt=True)
 
 
 def unresolved_links(staging: dict[str, DataFrame], hubs: dict[str, DataFrame], links=CORE_LINKS) -> DataFrame:

@@ -203,13 +203,24 @@ class Warehouse:
         found = self._read(table, f"{VAULT_DDL[table]}, {AUDIT_DDL}")
         return self.vault(table) if found is None else found.select(*vault_columns(table))
 
-    def append_vault(self, table: str, rows: DataFrame) -> None:
-        """Append rows to a vault table, in the partition of their load date and the bucket of their key."""
-        self._insert(table, self.versions(table)[self.version(table)], rows)
+    def append_vault(self, table: str, rows: DataFrame, dealt: bool = False) -> None:
+        """Append rows to a vault table, in the partition of their load date and the bucket of their key.
 
-    def _insert(self, table: str, folder: str, rows: DataFrame) -> None:
-        name = self._register(table, folder)
-        rows.select(*vault_columns(table)).withColumn(PARTITION, F.to_date("load_dt")).write.insertInto(name)
+        ``dealt`` rows are written by the tasks that have them: they lie by key, save what was spread on purpose.
+        """
+        self._insert(table, self.versions(table)[self.version(table)], rows, dealt)
+
+    def _insert(self, table: str, folder: str, rows: DataFrame, dealt: bool = False) -> None:
+        """Every bucket of a load is written by one task, so it is one file, not one for every task.
+
+        Rows that lie by the table's key already are not shuffled again.
+        """
+        name, columns = self._register(table, folder), vault_columns(table)
+        usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        # Without a number, adaptive execution may give one task several small buckets.
+        number = [] if self.buckets == usual else [self.buckets]
+        placed = rows if dealt else rows.select(*columns).repartition(*number, columns[0])
+        placed.select(*columns, F.to_date("load_dt").alias(PARTITION)).write.insertInto(name)
 
     def create_vault_tables(self, tables=None) -> list[str]:
         """Create each missing vault table as an empty table of its declared schema.
