@@ -16,12 +16,19 @@ from vaultline.functions.keys import hash_key
 MENTIONS = {"s_dialog_info": "message_to", "s_auth_history": "user_id_from"}
 
 
-def erase_users(vault: dict[str, DataFrame], users: DataFrame) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
-    """The fourteen tables of ``vault`` without ``users`` (user_id), and the rows in which an id became null."""
-    ids = users.where("user_id IS NOT NULL").select("user_id").distinct()
-    user_keys = ids.select(hash_key("user_id").alias("hk_user_id"))
-    sent = (vault["s_dialog_info"].join(ids.withColumnRenamed("user_id", "message_from"), "message_from", "left_semi")
+def sent_messages(dialog_info: DataFrame, ids: DataFrame) -> DataFrame:
+    """The keys (hk_message_id) of all messages sent by users ``ids`` (user_id)."""
+    return (dialog_info.join(ids.withColumnRenamed("user_id", "message_from"), "message_from", "left_semi")
             .select("hk_message_id").distinct())
+
+
+def erase_users(vault: dict[str, DataFrame], ids: DataFrame, sent: DataFrame) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """The fourteen tables of ``vault`` without the users ``ids``, and the rows in which an id became null.
+
+    ``ids`` (user_id) has each id once and no null; ``sent`` is what ``sent_messages`` gives for them. Both
+    are used many times, so they are best computed before: Spark then knows whether they are few.
+    """
+    user_keys = ids.select(hash_key("user_id").alias("hk_user_id"))
     gone = {"hk_user_id": user_keys, "hk_message_id": sent}
 
     def left_of(table: str) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.functions.concurrent import run_concurrently
-from vaultline.operators.erasure import erase_users
+from vaultline.functions.holding import held
+from vaultline.operators.erasure import erase_users, sent_messages
 from vaultline.operators.takeover import translate_keys
 from vaultline.operators.vault import changed_snapshots
 from vaultline.plans import vault_load
@@ -96,10 +97,14 @@ def compact_satellites(wh: Warehouse, tables=SNAPSHOT_SATELLITES) -> DataFrame:
 def erase_from_vault(wh: Warehouse, users: DataFrame) -> DataFrame:
     """New versions of all vault tables without ``users`` (user_id); rows before, after, and with an id made null."""
     tables = {t: wh.vault(t, wh.version(t)) for t in VAULT_TABLES}
-    kept, blanked = erase_users(tables, users)
-    counts = vault_load.count_rows([(t, tables[t]) for t in VAULT_TABLES], "rows_before").join(
-        vault_load.count_rows([(t, blanked.get(t, tables[t].limit(0))) for t in VAULT_TABLES], "blanked"), "table")
-    wh.replace_vault(kept)
+    with held(users.where("user_id IS NOT NULL").select("user_id").distinct()) as ids, \
+            held(sent_messages(tables["s_dialog_info"], ids)) as sent:
+        kept, blanked = erase_users(tables, ids, sent)
+        # Counted now: afterwards the ids are forgotten.
+        named = {t: rows.count() for t, rows in blanked.items()}
+        wh.replace_vault(kept)
+    blanks = wh.spark.createDataFrame([(t, named.get(t, 0)) for t in VAULT_TABLES], "table STRING, blanked BIGINT")
+    counts = vault_load.count_rows([(t, tables[t]) for t in VAULT_TABLES], "rows_before").join(blanks, "table")
     after = vault_load.count_rows([(t, wh.vault(t)) for t in VAULT_TABLES], "rows_after")
     return counts.join(after, "table").select("table", "rows_before", "rows_after", "blanked")
 
