@@ -174,7 +174,7 @@ class Warehouse:
                 key = vault_columns(table)[0]
                 self.spark.sql(
                     f"CREATE TABLE IF NOT EXISTS {name} ({VAULT_DDL[table]}, {AUDIT_DDL}, {PARTITION} DATE) "
-                    f"USING parquet PARTITIONED BY ({PARTITION}) CLUSTERED BY ({key}) SORTED BY ({key}) "
+                    f"USING parquet OPTIONS (compression 'zstd') PARTITIONED BY ({PARTITION}) CLUSTERED BY ({key}) SORTED BY ({key}) "
                     f"INTO {self.buckets} BUCKETS LOCATION '{self.root}/{folder}'")
                 if on_disk:
                     self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
