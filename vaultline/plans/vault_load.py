@@ -266,9 +266,11 @@ def vault_integrity(wh: Warehouse) -> DataFrame:
             dup = (df.groupBy(first).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
                    .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violations")))
             checks.append(dup.select(F.lit(f"pk:{table}").alias("check_name"), "violations"))
-        for column in (c for c in df.columns if c.startswith("hk_")):
-            checks.append(df.agg(F.count(F.when(F.col(column).isNull(), 1)).alias("violations"))
-                          .select(F.lit(f"null:{table}.{column}").alias("check_name"), "violations"))
+        # One pass over the table counts the nulls of all its keys.
+        keys = [c for c in df.columns if c.startswith("hk_")]
+        nulls = df.agg(*[F.count(F.when(F.col(c).isNull(), 1)).alias(c) for c in keys])
+        checks.append(nulls.select(F.inline(F.array(*[
+            F.struct(F.lit(f"null:{table}.{c}").alias("check_name"), F.col(c).alias("violations")) for c in keys]))))
     parents = [(t, c, p, c) for t, c, p in _LINK_REFERENCES] + list(_SATELLITE_PARENTS)
     for table, column, parent, parent_column in parents:
         child = wh.vault(table).where(F.col(column).isNotNull()).select(column)
