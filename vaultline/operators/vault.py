@@ -15,17 +15,21 @@ therefore repeatable: running one twice, or after a partial write, appends nothi
 
 Scale notes: rows are dealt once by the key of their table, by which stored tables are
 bucketed. Removing repeats, comparing with the stored rows and writing the buckets then need
-no further shuffle. Link and hub keys are computed from the ids themselves, so links and the
-history satellite need existence checks (semi joins) but no join for keys.
+no further shuffle. Link and hub keys are computed from the ids themselves, so no join is needed
+for keys. Links and the history satellite leave out the ids that a hub lacks. These are few and
+found first, so that no row is shuffled by user to be compared with a large hub.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultline.functions.keys import hash_key, link_key, stamp_audit_columns
-from vaultline.specs import (H_GROUPS, H_USERS, HubSpec, LinkSpec, Run, SatelliteSpec,
+from vaultline.specs import (L_USER_GROUP_ACTIVITY, HubSpec, LinkSpec, Run, SatelliteSpec,
                              vault_columns)
 
 
@@ -52,61 +56,66 @@ def new_hub_rows(staging: DataFrame, hub: DataFrame, spec: HubSpec, run: Run) ->
 
 # ---------------------------------------------------------------- links
 
-def link_pairs(staging: DataFrame, spec: LinkSpec) -> DataFrame:
-    """Distinct non-null (first, second) id pairs with the number of source rows carrying each."""
-    first, second = F.col(spec.first_column), F.col(spec.second_column)
-    return (staging.where(first.isNotNull() & second.isNotNull())
-            .groupBy(first.alias("first_id"), second.alias("second_id"))
-            .agg(F.count(F.lit(1)).alias("rows")))
+def checked_sides(spec: LinkSpec) -> list[tuple[HubSpec, str]]:
+    """The hubs, with their column of the link source, that may lack an id of it.
 
+    A hub loaded from the link's own source holds every id the source has.
+    """
+    return [(hub, column) for hub, column in ((spec.first, spec.first_column), (spec.second, spec.second_column))
+            if hub.source != spec.source]
 
-def _known(pairs: DataFrame, side: str, hub: DataFrame, hub_spec: HubSpec) -> DataFrame:
-    keys = hub.select(F.col(hub_spec.business_key).alias(f"{side}_id"),
-                      F.lit(True).alias(f"{side}_known"))
-    return (pairs.join(keys, f"{side}_id", "left")
-            .withColumn(f"{side}_known", F.coalesce(F.col(f"{side}_known"), F.lit(False))))
 
+def unknown_ids(staging: DataFrame, hubs: dict[str, DataFrame], spec: LinkSpec) -> DataFrame:
+    """(column, id) of the ids in a link source that their hub lacks.
 
-def resolve_pairs(staging: DataFrame, hubs: dict[str, DataFrame], spec: LinkSpec) -> DataFrame:
-    """Id pairs of a link source with flags telling whether each id exists in its hub."""
-    pairs = link_pairs(staging, spec)
-    pairs = _known(pairs, "first", hubs[spec.first.table], spec.first)
-    return _known(pairs, "second", hubs[spec.second.table], spec.second)
+    Hubs are best given without buckets, so that a small one is broadcast.
+    """
+    return reduce(DataFrame.unionByName, [
+        staging.select(F.col(column).alias("id")).dropna().distinct()
+        .join(hubs[hub.table].select(F.col(hub.business_key).alias("id")), "id", "left_anti")
+        .select(F.lit(column).alias("column"), "id") for hub, column in checked_sides(spec)])
 
 
-def link_rows(staging: DataFrame, hubs: dict[str, DataFrame], spec: LinkSpec) -> DataFrame:
-    """Link rows of every resolvable pair (both ids present in their hubs).
+def mark_unknown(rows: DataFrame, unknown: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """``rows`` with a column ``no_<column>`` for each of ``columns``: whether its id is in ``unknown``."""
+    for column in columns:
+        ids = unknown.where(F.col("column") == column).select(F.col("id").alias(column), F.lit(True).alias(f"no_{column}"))
+        rows = rows.join(ids, column, "left").withColumn(f"no_{column}", F.col(f"no_{column}").isNotNull())
+    return rows
 
-    Hubs are best given without buckets: a small one is then broadcast, and an id that holds a
-    large share of all rows is split over several tasks.
-    """
-    pairs = staging.select(F.col(spec.first_column).alias("first_id"), F.col(spec.second_column).alias("second_id")).dropna()
-    for hub, side in ((spec.first, "first_id"), (spec.second, "second_id")):
-        # A hub loaded from the link's own source holds every id the source has.
-        if hub.source != spec.source:
-            pairs = pairs.join(hubs[hub.table].select(F.col(hub.business_key).alias(side)), side, "left_semi")
-    keyed = pairs.select(link_key("first_id", "second_id").alias(spec.hash_key), "first_id", "second_id")
-    return keyed.repartition(spec.hash_key).distinct().select(
-        spec.hash_key, hash_key("first_id").alias(spec.first.hash_key),
-        hash_key("second_id").alias(spec.second.hash_key)).select(*spec.columns)
-
-
-def new_link_rows(staging: DataFrame, hubs: dict[str, DataFrame], link: DataFrame,
+
+def known_rows(rows: DataFrame, unknown: DataFrame, spec: LinkSpec) -> DataFrame:
+    """Rows of a link source that have no id of ``unknown``."""
+    for _, column in checked_sides(spec):
+        rows = rows.join(unknown.where(F.col("column") == column).select(F.col("id").alias(column)), column, "left_anti")
+    return rows
+
+
+def link_rows(staging: DataFrame, unknown: DataFrame, spec: LinkSpec) -> DataFrame:
+    """Link rows of every pair of ids that has none of the source's ``unknown_ids``."""
+    pairs = known_rows(staging.select(spec.first_column, spec.second_column).dropna(), unknown, spec)
+    hubs = pairs.select(hash_key(spec.first_column).alias("first"), hash_key(spec.second_column).alias("second"))
+    keyed = hubs.select(hash_key("first", "second").alias(spec.hash_key), F.col("first").alias(spec.first.hash_key),
+                        F.col("second").alias(spec.second.hash_key))
+    return keyed.repartition(spec.hash_key).distinct().select(*spec.columns)
+
+
+def new_link_rows(staging: DataFrame, unknown: DataFrame, link: DataFrame,
                   spec: LinkSpec, run: Run) -> DataFrame:
-    fresh = link_rows(staging, hubs, spec).join(link.select(spec.hash_key), spec.hash_key, "left_anti")
+    fresh = link_rows(staging, unknown, spec).join(link.select(spec.hash_key), spec.hash_key, "left_anti")
     return stamp_audit_columns(fresh, run)
 
 
-def unresolved_link_rows(staging: DataFrame, hubs: dict[str, DataFrame], spec: LinkSpec) -> DataFrame:
+def unresolved_link_rows(staging: DataFrame, unknown: DataFrame, spec: LinkSpec) -> DataFrame:
     """Pairs a link load leaves out: (link, left_id, right_id, missing, rows)."""
-    pairs = resolve_pairs(staging, hubs, spec)
-    missing = (F.when(~F.col("first_known") & ~F.col("second_known"), F.lit("both"))
-               .when(~F.col("first_known"), F.lit("left"))
-               .otherwise(F.lit("right")))
-    return (pairs.where(~(F.col("first_known") & F.col("second_known")))
-            .select(F.lit(spec.table).alias("link"), F.col("first_id").alias("left_id"),
-                    F.col("second_id").alias("right_id"), missing.alias("missing"),
-                    F.col("rows").cast("bigint").alias("rows")))
+    checked = [column for _, column in checked_sides(spec)]
+    rows = mark_unknown(staging.select(spec.first_column, spec.second_column).dropna(), unknown, checked)
+    no_first, no_second = (F.col(f"no_{c}") if c in checked else F.lit(False) for c in (spec.first_column, spec.second_column))
+    missing = F.when(no_first & no_second, "both").when(no_first, "left").otherwise("right")
+    return (rows.where(no_first | no_second)
+            .groupBy(F.lit(spec.table).alias("link"), F.col(spec.first_column).alias("left_id"),
+                     F.col(spec.second_column).alias("right_id"), missing.alias("missing"))
+            .agg(F.count(F.lit(1)).alias("rows")))
 
 
 # ---------------------------------------------------------------- satellites
@@ -173,22 +182,19 @@ def changed_snapshots(satellite: DataFrame) -> DataFrame:
     return satellite.join(changed, key).where(F.array_contains("changed", F.col("load_dt"))).select(*satellite.columns)
 
 
-def auth_history_rows(group_log: DataFrame, h_users: DataFrame, h_groups: DataFrame) -> DataFrame:
-    """One row per log row of a known user in a known group, repeats kept, under its link key."""
-    keyed = (group_log.where(F.col("group_id").isNotNull() & F.col("user_id").isNotNull())
-             .select(hash_key("user_id").alias(H_USERS.hash_key), hash_key("group_id").alias(H_GROUPS.hash_key),
-                     "user_id_from", "event", F.col("datetime").alias("event_dt")))
-    known = (keyed.join(h_users.select(H_USERS.hash_key), H_USERS.hash_key, "left_semi")
-             .join(h_groups.select(H_GROUPS.hash_key), H_GROUPS.hash_key, "left_semi"))
-    return known.select(hash_key(H_GROUPS.hash_key, H_USERS.hash_key).alias("hk_l_user_group_activity"),
-                        "user_id_from", "event", "event_dt")
+def auth_history_rows(group_log: DataFrame, unknown: DataFrame) -> DataFrame:
+    """One row per log row of a known user in a known group, repeats kept, under its link key.
+
+    ``unknown`` has the log's ``unknown_ids``.
+    """
+    return known_rows(group_log.dropna(subset=["group_id", "user_id"]), unknown, L_USER_GROUP_ACTIVITY).select(
+        link_key("group_id", "user_id").alias("hk_l_user_group_activity"), "user_id_from", "event",
+        F.col("datetime").alias("event_dt"))
 
 
-def new_auth_history_rows(group_log: DataFrame, h_users: DataFrame, h_groups: DataFrame,
-                          satellite: DataFrame, run: Run) -> DataFrame:
+def new_auth_history_rows(group_log: DataFrame, unknown: DataFrame, satellite: DataFrame, run: Run) -> DataFrame:
     """Log rows beyond those already stored, counting repeats (a multiset difference)."""
-    rows = auth_history_rows(group_log, h_users, h_groups)
-    fresh = multiset_difference(rows, satellite.select(*_payload("s_auth_history")))
+    fresh = multiset_difference(auth_history_rows(group_log, unknown), satellite.select(*_payload("s_auth_history")))
     return stamp_audit_columns(fresh, run)
 
 

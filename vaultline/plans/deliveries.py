@@ -14,10 +14,11 @@ from collections.abc import Callable, Iterable
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.functions.concurrent import run_concurrently
+from vaultline.functions.holding import held
 from vaultline.operators import vault
 from vaultline.plans import vault_load
 from vaultline.plans.ingest import file_counts_sql, load_landing
@@ -56,16 +57,11 @@ def replace_files(wh: Warehouse, lines: DataFrame, files: DataFrame, batch: str)
 
 # ---------------------------------------------------------------- new files
 
-def rows_to_retry(rows: DataFrame, hubs: dict[str, DataFrame], links: Iterable[LinkSpec]) -> DataFrame:
-    """Rows of a link source with an id that its hub lacks."""
-    columns, missing = rows.columns, F.lit(False)
-    sides = {column: hub for link in links for hub, column in ((link.first, link.first_column), (link.second, link.second_column))
-             if hub.source != link.source}
-    for column, hub in sides.items():
-        known = hubs[hub.table].select(F.col(hub.business_key).alias(column), F.lit(True).alias(f"known_{column}"))
-        rows = rows.join(known, column, "left")
-        missing |= F.col(column).isNotNull() & F.col(f"known_{column}").isNull()
-    return rows.where(missing).select(*columns)
+def rows_to_retry(rows: DataFrame, unknown: DataFrame, links: Iterable[LinkSpec]) -> DataFrame:
+    """Rows of a link source with an id that its hub lacks, as ``unknown`` (column, id) names them."""
+    checked = list(dict.fromkeys(column for link in links for _, column in vault.checked_sides(link)))
+    missing = reduce(Column.__or__, [F.col(f"no_{column}") for column in checked])
+    return vault.mark_unknown(rows, unknown, checked).where(missing).select(*rows.columns)
 
 
 def refresh_unseen(wh: Warehouse, files: DataFrame, lines_of: Callable[[list[str]], DataFrame], run: Run,
@@ -94,12 +90,13 @@ def refresh_unseen(wh: Warehouse, files: DataFrame, lines_of: Callable[[list[str
 
     def load_history() -> None:
         this_load = wh.vault_load("s_auth_history", run.load_dt_text)
-        wh.append_vault("s_auth_history", vault.new_auth_history_rows(
-            waiting["group_log"], hubs["h_users"], hubs["h_groups"], this_load, run), dealt=True)
+        vault_load.append_auth_history(waiting["group_log"], wh, this_load, run)
 
     def keep_waiting(name: str) -> None:
-        rows = rows_to_retry(waiting[name], hubs, [link for link in LINKS if link.source == name])
-        wh.write_batch(f"{name}_waiting", rows, run.tag)
+        links = [link for link in LINKS if link.source == name]
+        ids = reduce(DataFrame.unionByName, [vault.unknown_ids(waiting[name], hubs, link) for link in links])
+        with held(ids.distinct()) as unknown:
+            wh.write_batch(f"{name}_waiting", rows_to_retry(waiting[name], unknown, links), run.tag)
 
     run_concurrently({link.table: (lambda link=link: vault_load.load_link(waiting, wh, link, run)) for link in LINKS}
                      | {s.table: (lambda s=s: vault_load.load_satellite(fresh, wh, s, run)) for s in DESCRIPTIVE_SATELLITES}

@@ -10,12 +10,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultline.functions.holding import held
 from vaultline.operators import vault
 from vaultline.plans.vault_load import LOAD_LINK_GROUPS_DIALOGS_SQL, LOAD_LINK_USER_MESSAGE_SQL
 from vaultline.sinks import layout
 from vaultline.sinks.warehouse import fresh_location
 from vaultline.sources.extracts import read_extract, read_extracts
-from vaultline.specs import HUBS, L_GROUPS_DIALOGS, L_USER_MESSAGE, STAGING
+from vaultline.specs import HUBS, L_GROUPS_DIALOGS, L_USER_MESSAGE, STAGING, LinkSpec
 
 TIER_AS_OF = date(2025, 1, 15)
 
@@ -45,10 +46,13 @@ def write_bucketed_links(spark: SparkSession, data_dir: str, buckets: int | None
     staging = read_extracts(spark, data_dir)
     hubs = {h.table: vault.hub_rows(staging[h.source], h) for h in HUBS}
     root = fresh_location(spark, "bucketed_links")
-    senders = layout.write_bucketed(vault.link_rows(staging["dialogs"], hubs, L_USER_MESSAGE),
-                                    "hk_message_id", n, f"{root}/l_user_message", "l_user_message")
-    groups = layout.write_bucketed(vault.link_rows(staging["dialogs"], hubs, L_GROUPS_DIALOGS),
-                                   "hk_message_id", n, f"{root}/l_groups_dialogs", "l_groups_dialogs")
+
+    def write(spec: LinkSpec) -> str:
+        with held(vault.unknown_ids(staging["dialogs"], hubs, spec)) as unknown:
+            return layout.write_bucketed(vault.link_rows(staging["dialogs"], unknown, spec), "hk_message_id", n,
+                                         f"{root}/{spec.table}", spec.table)
+
+    senders, groups = write(L_USER_MESSAGE), write(L_GROUPS_DIALOGS)
     joined = layout.co_located_join(spark, senders, groups, "hk_message_id")
     return joined.select("hk_message_id", "hk_user_id", "hk_group_id")
 

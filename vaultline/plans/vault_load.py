@@ -10,11 +10,13 @@ a new warehouse under the shared folder and return what the table holds afterwar
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultline.functions.holding import held
 from vaultline.operators import audits, vault
 from vaultline.operators import conversion as conv
 from vaultline.plans.sql import hk, link_hk
@@ -38,8 +40,9 @@ def hubs_of(wh: Warehouse) -> dict[str, DataFrame]:
 
 
 def load_link(staging: dict[str, DataFrame], wh: Warehouse, spec: LinkSpec, run: Run) -> None:
-    rows = vault.new_link_rows(staging[spec.source], hubs_of(wh), wh.vault(spec.table), spec, run)
-    wh.append_vault(spec.table, rows)
+    source = staging[spec.source]
+    with held(vault.unknown_ids(source, hubs_of(wh), spec)) as unknown:
+        wh.append_vault(spec.table, vault.new_link_rows(source, unknown, wh.vault(spec.table), spec, run))
 
 
 def load_satellite(staging: dict[str, DataFrame], wh: Warehouse, spec: SatelliteSpec, run: Run) -> None:
@@ -54,13 +57,22 @@ def load_admin_satellite(wh: Warehouse, run: Run) -> None:
 
 
 def load_auth_history(staging: dict[str, DataFrame], wh: Warehouse, run: Run) -> None:
-    rows = vault.new_auth_history_rows(staging["group_log"], wh.vault_files("h_users"), wh.vault_files("h_groups"),
-                                       wh.vault("s_auth_history"), run)
-    wh.append_vault("s_auth_history", rows, dealt=True)
+    append_auth_history(staging["group_log"], wh, wh.vault("s_auth_history"), run)
+
+
+def append_auth_history(log: DataFrame, wh: Warehouse, stored: DataFrame, run: Run) -> None:
+    """Append the log rows of known users in known groups that ``stored`` lacks.
+
+    The unknown ids go to a table, not to the cache: only then does Spark shuffle the log once for
+    both of its uses, the rows repeated a few times and those repeated very often.
+    """
+    wh.write_batch("unknown_members", vault.unknown_ids(log, hubs_of(wh), L_USER_GROUP_ACTIVITY), run.tag)
+    unknown = wh.batch_rows("unknown_members", "column STRING, id BIGINT", run.tag)
+    wh.append_vault("s_auth_history", vault.new_auth_history_rows(log, unknown, stored, run), dealt=True)
 
 
-def unresolved_links(staging: dict[str, DataFrame], hubs: dict[str, DataFrame], links=CORE_LINKS) -> DataFrame:
-    return audits.union_all(vault.unresolved_link_rows(staging[s.source], hubs, s) for s in links)
+def unresolved_links(staging: dict[str, DataFrame], unknown: dict[str, DataFrame], links=CORE_LINKS) -> DataFrame:
+    return audits.union_all(vault.unresolved_link_rows(staging[s.source], unknown[s.table], s) for s in links)
 
 
 # ---------------------------------------------------------------- whole loads
@@ -111,9 +123,12 @@ def load_activity_vault(staging: dict[str, DataFrame], wh: Warehouse, run: Run)
 
 
 def write_unresolved(staging: dict[str, DataFrame], wh: Warehouse, run: Run, links) -> None:
-    rows = unresolved_links(staging, hubs_of(wh), links)
-    wh.write_batch("unresolved_link_rows", rows.withColumn("load_dt", F.lit(run.load_dt_text).cast("timestamp_ntz")),
-                   f"{run.tag}-{'-'.join(s.table for s in links)}")
+    hubs = hubs_of(wh)
+    with ExitStack() as stack:
+        unknown = {s.table: stack.enter_context(held(vault.unknown_ids(staging[s.source], hubs, s))) for s in links}
+        rows = unresolved_links(staging, unknown, links)
+        wh.write_batch("unresolved_link_rows", rows.withColumn("load_dt", F.lit(run.load_dt_text).cast("timestamp_ntz")),
+                       f"{run.tag}-{'-'.join(s.table for s in links)}")
 
 
 def count_rows(frames, name: str = "rows") -> DataFrame:
@@ -219,7 +234,8 @@ def unresolved_link_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link source pairs whose user or group id has no hub row, with the side that is missing."""
     staging = read_extracts(spark, data_dir)
     hubs = {h.table: vault.hub_rows(staging[h.source], h) for h in HUBS}
-    return unresolved_links(staging, hubs, CORE_LINKS + (L_USER_GROUP_ACTIVITY,))
+    links = CORE_LINKS + (L_USER_GROUP_ACTIVITY,)
+    return unresolved_links(staging, {s.table: vault.unknown_ids(staging[s.source], hubs, s) for s in links}, links)
 
 
 def build_core_vault(spark: SparkSession, data_dir: str) -> DataFrame:

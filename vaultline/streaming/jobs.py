@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vaultline.functions.holding import held
 from vaultline.operators import vault
 from vaultline.operators.conversion import ADD_EVENT
 from vaultline.plans import vault_load
@@ -80,8 +81,9 @@ def history_stream(spark: SparkSession, log: DataFrame, wh: Warehouse, checkpoin
         rows = batch.select(*STAGING["group_log"].columns)
         vault_load.load_link({"group_log": rows}, wh, L_USER_GROUP_ACTIVITY, run)
         if wh.vault_files("s_auth_history").where(F.col("load_src") == run.load_src).isEmpty():
-            history = vault.auth_history_rows(rows, wh.vault_files("h_users"), wh.vault_files("h_groups"))
-            wh.append_vault("s_auth_history", vault.stamp_audit_columns(history, run))
+            with held(vault.unknown_ids(rows, vault_load.hubs_of(wh), L_USER_GROUP_ACTIVITY)) as unknown:
+                history = vault.auth_history_rows(rows, unknown)
+                wh.append_vault("s_auth_history", vault.stamp_audit_columns(history, run))
     run_each_batch(log, each, checkpoint).awaitTermination()
 
 
