@@ -79,9 +79,10 @@ def history_stream(spark: SparkSession, log: DataFrame, wh: Warehouse, checkpoin
     def each(batch: DataFrame, epoch_id: int) -> None:
         run = Run(datetime.now(), f"{load_src}:{stream}:{epoch_id}")
         rows = batch.select(*STAGING["group_log"].columns)
-        vault_load.load_link({"group_log": rows}, wh, L_USER_GROUP_ACTIVITY, run)
-        if wh.vault_files("s_auth_history").where(F.col("load_src") == run.load_src).isEmpty():
-            with held(vault.unknown_ids(rows, vault_load.hubs_of(wh), L_USER_GROUP_ACTIVITY)) as unknown:
+        link = L_USER_GROUP_ACTIVITY
+        with held(vault.unknown_ids(rows, vault_load.hubs_of(wh), link)) as unknown:
+            wh.append_vault(link.table, vault.new_link_rows(rows, unknown, wh.vault(link.table), link, run))
+            if wh.vault_files("s_auth_history").where(F.col("load_src") == run.load_src).isEmpty():
                 history = vault.auth_history_rows(rows, unknown)
                 wh.append_vault("s_auth_history", vault.stamp_audit_columns(history, run))
     run_each_batch(log, each, checkpoint).awaitTermination()
