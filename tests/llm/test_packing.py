@@ -4,7 +4,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from vaultline.llm import packing
-from vaultline.llm.common import encoding, read_ranks
+from vaultline.llm.common import encode_document, encoding, read_ranks
 
 
 def test_pieces_tile_documents_and_fill_sequences(odd_docs, odd_texts):
@@ -34,6 +34,15 @@ def test_special_token_in_a_text_is_one_token(spark):
     assert 50256 in ids[0] and 50256 not in encoding(read_ranks()).encode_ordinary(texts[0])
 
 
+def test_texts_are_cut_as_the_vocabulary_says():
+    """Made-up texts that mix blanks, contractions, digits and symbols in every order."""
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    bpe, random = encoding(read_ranks()), np.random.default_rng(5)
+    parts = [" ", "  ", "\n", "\t", "\r\n", "\u00a0", "\u3000", "a", "é", "'s", "'", "'ll", "'S", "1", "٣", "日", "😀", ".", "#"]
+    for text in ("".join(random.choice(parts, random.integers(1, 12))) for _ in range(5000)):
+        assert encode_document(bpe, text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_a_seed_gets_its_nearest_unused_neighbour():
     texts = ["red apple pie", "blue sea wave", "green hill top", "apple pie crust", "grey sky rain"]
     docs = [(i, np.array([i]), *packing.terms_of(t)) for i, t in enumerate(texts)]

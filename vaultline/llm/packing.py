@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import zlib
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -41,21 +41,24 @@ PIECES = ("doc_id BIGINT, start BIGINT, length BIGINT, ids BINARY, doc_tokens BI
           "sequence_id BIGINT, offset BIGINT, copy BIGINT")
 
 
+def hashed(words: Collection[bytes]) -> np.ndarray:
+    """The term of each word."""
+    return np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % TERMS
+
+
 def terms_of(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The distinct terms of a text and how often each occurs."""
-    words = text.encode().split()
-    hashes = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % TERMS
-    return np.unique(hashes, return_counts=True)
+    return np.unique(hashed(text.encode().split()), return_counts=True)
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     found, docs, words = np.zeros(TERMS, np.int64), 0, 0
     for batch in batches:
         for text in texts(batch.column("text")):
-            terms, counts = terms_of(text)
-            found[terms] += 1
+            split = text.encode().split()
+            found[hashed(set(split))] += 1  # once for a term, however many of the words share it
             docs += 1
-            words += int(counts.sum())
+            words += len(split)
     used = np.flatnonzero(found)
     # Terms -1 and -2 carry the number of documents and of words.
     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([used, [-1, -2]])),
@@ -103,9 +106,11 @@ def beside_similar(docs: DataFrame, idf: np.ndarray, mean_words: float) -> DataF
     for row in keyed.select(F.explode("heaviest").alias("term")).groupBy("term").count().collect():
         shared[row["term"]] = row["count"]
 
-    @F.pandas_udf("array<int>")
-    def most_shared_first(heaviest: pd.Series) -> pd.Series:
-        return heaviest.map(lambda terms: terms[np.lexsort((terms, -shared[terms]))])
+    @F.arrow_udf("array<int>")
+    def most_shared_first(heaviest: pa.Array) -> pa.Array:
+        sizes, terms = heaviest.value_lengths().to_numpy(), heaviest.flatten().to_numpy()
+        order = np.lexsort((terms, -shared[terms], np.repeat(np.arange(len(sizes)), sizes)))
+        return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), terms[order])
 
     return (keyed.withColumn("key", most_shared_first("heaviest")).repartitionByRange("key", "doc_id")
             .sortWithinPartitions("key", "doc_id", "text").select("doc_id", "text", "copy"))
@@ -242,7 +247,7 @@ def pack(docs: DataFrame, ranks: str, length: int = 2048, end_id: int = 1,
         for batch in batches:
             for doc_id, text, copy in zip(batch.column("doc_id").to_pylist(), texts(batch.column("text")),
                                           batch.column("copy").to_pylist(), strict=True):
-                ids = np.array([*encode_document(bpe, text), end_id], np.uint32)
+                ids = np.append(encode_document(bpe, text), np.uint32(end_id))
                 waiting.append((doc_id, ids, *terms_of(text), copy))
                 tokens += len(ids)
                 if tokens >= shard_tokens:
