@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from vaultline.plans import stored_reports
@@ -47,3 +48,11 @@ def test_reports_on_a_stored_warehouse(spark, sf0001):
     most = [r.writers for r in rows if r.report == "group_active_writers"]
     assert most and len(most) <= 10 and min(most) >= max([0, *(w for w, _ in conversion.values() if w not in most)])
     assert all(r.added > 0 and r.writers is None for r in rows if r.report == "group_added_users")
+
+
+def test_batches_are_stored_compressed_with_zstd(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.write_batch("users", spark.range(10), "first")
+    files = list((tmp_path / "wh" / "users" / "batch=first").glob("*.parquet"))
+    assert files and all(pq.ParquetFile(f).metadata.row_group(0).column(0).compression == "ZSTD"
+                         for f in files if pq.ParquetFile(f).metadata.num_rows)

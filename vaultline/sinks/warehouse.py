@@ -248,7 +248,7 @@ class Warehouse:
         Re-running a batch therefore replaces its rows instead of adding them twice, also where
         no rows are left.
         """
-        rows.write.mode("overwrite").parquet(f"{self.path(table)}/batch={batch}")
+        rows.write.mode("overwrite").option("compression", "zstd").parquet(f"{self.path(table)}/batch={batch}")
 
     def batch_rows(self, table: str, ddl: str, batch: str) -> DataFrame:
         """Rows of one batch of a batch table (empty if none)."""
