@@ -1,10 +1,11 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from vaultline.llm import packing
-from vaultline.llm.common import encode_document, encoding, read_ranks
+from vaultline.llm.common import encode_document, encode_documents, encoding, read_ranks
 
 
 def test_pieces_tile_documents_and_fill_sequences(odd_docs, odd_texts):
@@ -80,3 +81,16 @@ def test_copies_of_a_document_lie_in_different_sequences(spark):
 
 def test_empty_table(no_docs):
     assert packing.pack(no_docs, read_ranks()).count() == 0
+
+
+def test_texts_of_a_batch_get_the_vocabularys_tokens():
+    """Made-up texts with blanks of every kind, alone and in runs, before words, special tokens and ends."""
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    random = np.random.default_rng(6)
+    parts = [" ", " ", "  ", "\n", "\t", "\v", "\x1c", "\x1f", "\x85", "\u00a0", "\u2003", "\u3000", "a", "é", "'s", "1", "日", ".",
+             "<|endoftext|>"]
+    texts = ["".join(random.choice(parts, random.integers(0, 12))) for _ in range(5000)]
+    found = list(encode_documents(read_ranks(), pa.array([*texts, None])))
+    assert found.pop().tolist() == []
+    for text, ids in zip(texts, found, strict=True):
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)

@@ -31,7 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultline.llm.common import encode_document, encoding, stored, texts
+from vaultline.llm.common import encode_documents, stored, texts
 
 TERMS = 1 << 17  # words are hashed to this many terms, which bounds the frequency table
 K1, B = 1.2, 0.75  # the usual BM25 constants
@@ -56,7 +56,7 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for text in texts(batch.column("text")):
             split = text.encode().split()
-            found[hashed(set(split))] += 1  # once for a term, however many of the words share it
+            found[hashed(split)] += 1  # once for a term, however often it is listed
             docs += 1
             words += len(split)
     used = np.flatnonzero(found)
@@ -242,12 +242,13 @@ def pack(docs: DataFrame, ranks: str, length: int = 2048, end_id: int = 1,
                 yield out.batch()
 
     def pack_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe, out = encoding(ranks), Sequences(length, TaskContext.get().partitionId())
+        out = Sequences(length, TaskContext.get().partitionId())
         waiting, tokens = [], 0
         for batch in batches:
-            for doc_id, text, copy in zip(batch.column("doc_id").to_pylist(), texts(batch.column("text")),
-                                          batch.column("copy").to_pylist(), strict=True):
-                ids = np.append(encode_document(bpe, text), np.uint32(end_id))
+            column = batch.column("text")
+            for doc_id, text, found, copy in zip(batch.column("doc_id").to_pylist(), texts(column), encode_documents(ranks, column),
+                                                 batch.column("copy").to_pylist(), strict=True):
+                ids = np.append(found, np.uint32(end_id))
                 waiting.append((doc_id, ids, *terms_of(text), copy))
                 tokens += len(ids)
                 if tokens >= shard_tokens:
